@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealscope.plans import models, staging
+from dealscope.operators import checks
+from dealscope.plans import audits, models, quality, staging
+from dealscope.sources.schemas import SCHEMAS
 from dealscope.sources.tables import CrmTables
 
 
@@ -107,3 +109,121 @@ def sales_funnel_monthly(spark: SparkSession, root: str) -> DataFrame:
                                        staging.stg_activity_types(t.activity_types),
                                        staging.stg_deal_changes(t.deal_changes),
                                        staging.stg_deal_stages(t.stages))
+
+
+# -------------------------------------------------------------------- audits
+
+def orphan_activities(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return audits.orphan_activities(t.activity, t.users)
+
+
+def orphan_owner_changes(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return audits.orphan_owner_changes(t.deal_changes, t.users)
+
+
+def duplicate_user_names(spark: SparkSession, root: str) -> DataFrame:
+    return audits.duplicate_user_names(_t(spark, root).users)
+
+
+def duplicate_user_emails(spark: SparkSession, root: str) -> DataFrame:
+    return audits.duplicate_user_emails(_t(spark, root).users)
+
+
+def distinct_deals_in_changes(spark: SparkSession, root: str) -> DataFrame:
+    return audits.distinct_deals(staging.stg_deal_changes(_t(spark, root).deal_changes))
+
+
+def distinct_deals_in_activities(spark: SparkSession, root: str) -> DataFrame:
+    return audits.distinct_deals(staging.stg_activities(_t(spark, root).activity))
+
+
+def deal_overlap(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return audits.deal_overlap(staging.stg_activities(t.activity), staging.stg_deal_changes(t.deal_changes))
+
+
+def user_overlap(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return audits.user_overlap(staging.stg_activities(t.activity), staging.stg_deal_changes(t.deal_changes))
+
+
+def stage_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return audits.stage_coverage(staging.stg_deal_changes(_t(spark, root).deal_changes))
+
+
+def initial_stage_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return audits.initial_stage_distribution(staging.stg_deal_changes(_t(spark, root).deal_changes))
+
+
+def lost_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return audits.lost_coverage(staging.stg_deal_changes(_t(spark, root).deal_changes))
+
+
+def last_change_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return audits.last_change_distribution(staging.stg_deal_changes(_t(spark, root).deal_changes))
+
+
+def recreated_deals(spark: SparkSession, root: str) -> DataFrame:
+    return audits.recreated_deals(staging.stg_deal_changes(_t(spark, root).deal_changes))
+
+
+def stage_regressions(spark: SparkSession, root: str) -> DataFrame:
+    return audits.stage_regressions(staging.stg_deal_changes(_t(spark, root).deal_changes))
+
+
+def late_owner_assignments(spark: SparkSession, root: str) -> DataFrame:
+    return audits.late_owner_assignments(staging.stg_deal_changes(_t(spark, root).deal_changes))
+
+
+# -------------------------------------------------------------------- checks
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """The stated instance: change-log rows without a change time."""
+    return checks.check_not_null(_t(spark, root).deal_changes, "change_time")
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """The stated instance: repeated activity ids."""
+    return checks.check_unique(_t(spark, root).activity, "activity_id")
+
+
+def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """The stated instance: activity-type flags other than yes/no after lower-casing."""
+    return checks.check_accepted_values(_t(spark, root).activity_types, "active", ["yes", "no"], lower=True)
+
+
+def check_relationship(spark: SparkSession, root: str) -> DataFrame:
+    """The stated instance: activities assigned to an id missing from the user directory."""
+    t = _t(spark, root)
+    return checks.check_relationship(t.activity, "assigned_to_user", t.users, "id")
+
+
+def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    """The stated instance: activity keyed by activity_id."""
+    return checks.check_primary_key(_t(spark, root).activity, ["activity_id"])
+
+
+def check_column_types(spark: SparkSession, root: str) -> DataFrame:
+    """Over-length text and invalid JSON option lists in the change log, users and fields."""
+    t = _t(spark, root)
+    return checks.check_column_types(
+        {"deal_changes": t.deal_changes, "users": t.users, "deal_fields": t.deal_fields},
+        {"deal_changes": {"changed_field_key": 50, "new_value": 255},
+         "users": {"name": 255, "email": 255},
+         "deal_fields": {"field_key": 50, "name": 255}},
+        {"deal_fields": ["field_value_options"]})
+
+
+def _sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    t = _t(spark, root)
+    return {name: getattr(t, name) for name in SCHEMAS}
+
+
+def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.data_quality_report(_sources(spark, root))
+
+
+def model_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.model_quality_report(quality.build_models(_sources(spark, root)))
