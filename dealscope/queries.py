@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dealscope.operators import checks
-from dealscope.plans import audits, models, quality, staging
+from dealscope.plans import analytics, audits, models, quality, staging
 from dealscope.sources.schemas import SCHEMAS
 from dealscope.sources.tables import CrmTables
 
@@ -227,3 +227,110 @@ def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def model_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.model_quality_report(quality.build_models(_sources(spark, root)))
+
+
+# ----------------------------------------------------------------- analytics
+
+def _stg(spark: SparkSession, root: str):
+    t = _t(spark, root)
+    return t, staging.stg_deal_changes(t.deal_changes)
+
+
+def deal_current_state(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.deal_current_state(_stg(spark, root)[1])
+
+
+def stage_durations(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.stage_durations(_stg(spark, root)[1])
+
+
+def stage_transition_counts(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.stage_transition_counts(_stg(spark, root)[1])
+
+
+def stage_reach_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    t, changes = _stg(spark, root)
+    return analytics.stage_reach_probabilities(changes, t.stages)
+
+
+def owner_at_stage_entry(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.owner_at_stage_entry(_stg(spark, root)[1])
+
+
+def funnel_by_owner_monthly(spark: SparkSession, root: str) -> DataFrame:
+    t, changes = _stg(spark, root)
+    return analytics.funnel_by_owner_monthly(changes, t.stages)
+
+
+def cohort_funnel_by_created_month(spark: SparkSession, root: str) -> DataFrame:
+    t, changes = _stg(spark, root)
+    return analytics.cohort_funnel_by_created_month(changes, t.stages)
+
+
+def monthly_lost_reasons(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.monthly_lost_reasons(_stg(spark, root)[1])
+
+
+def deal_lifecycle_summary(spark: SparkSession, root: str) -> DataFrame:
+    t, changes = _stg(spark, root)
+    return analytics.deal_lifecycle_summary(changes, staging.stg_activities(t.activity), t.stages)
+
+
+def activity_completion_by_user_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.activity_completion_by_user_monthly(_t(spark, root).activity)
+
+
+def field_change_volume_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.field_change_volume_monthly(_t(spark, root).deal_changes)
+
+
+def open_deals_per_owner_month_end(spark: SparkSession, root: str) -> DataFrame:
+    t, changes = _stg(spark, root)
+    return analytics.open_deals_per_owner_month_end(changes, staging.stg_activities(t.activity))
+
+
+def deal_generations(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.deal_generations(_stg(spark, root)[1])
+
+
+def time_to_first_call(spark: SparkSession, root: str) -> DataFrame:
+    t, changes = _stg(spark, root)
+    return analytics.time_to_first_call(changes, completed_calls(spark, root))
+
+
+def top_owners_by_deals(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.top_owners_by_deals(_stg(spark, root)[1])
+
+
+def recreated_deal_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.recreated_deal_conflicts(_stg(spark, root)[1])
+
+
+def flag_duplicate_users(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.flag_duplicate_users(_t(spark, root).users)
+
+
+def decode_option_labels(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return analytics.decode_option_labels(t.deal_changes, t.deal_fields)
+
+
+def user_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.user_identity_clusters(_t(spark, root).users)
+
+
+def approx_distinct_deals(spark: SparkSession, root: str) -> DataFrame:
+    t, changes = _stg(spark, root)
+    return analytics.approx_distinct_deals(changes, staging.stg_activities(t.activity))
+
+
+def approx_sales_funnel_monthly(spark: SparkSession, root: str) -> DataFrame:
+    t, changes = _stg(spark, root)
+    return analytics.approx_sales_funnel_monthly(staging.stg_activities(t.activity),
+                                                 staging.stg_activity_types(t.activity_types),
+                                                 changes, staging.stg_deal_stages(t.stages))
+
+
+def approx_stage_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    t, changes = _stg(spark, root)
+    return analytics.approx_stage_duration_quantiles(changes, t.stages)
