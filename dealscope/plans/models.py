@@ -104,8 +104,9 @@ def funnel_steps(stg_stages: DataFrame,
 
 def completed_calls(enriched: DataFrame, steps: DataFrame) -> DataFrame:
     """Done activities of an active call type, with due month and funnel step."""
-    call_steps = F.broadcast(steps.where(F.col("activity_fk") != F.lit(""))
-                             .select("activity_fk", "stage_step", "stage_id", "stage_kpi_name"))
+    call_steps = broadcast_if_small(steps.where(F.col("activity_fk") != F.lit(""))
+                                    .select("activity_fk", "stage_step", "stage_id", "stage_kpi_name"),
+                                    LOOKUP_MAX_ROWS)
     done = enriched.where(F.col("is_activity_done") & F.col("is_activity_active"))
     joined = done.join(call_steps, done["activity_type"] == call_steps["activity_fk"], "inner")
     return joined.select(
@@ -150,7 +151,8 @@ def deal_stage_history(stg_changes: DataFrame, steps: DataFrame) -> DataFrame:
     nothing and the empty string matches both call steps.
     """
     rows = field_rows(stg_changes, STAGE_ID)
-    keyed = F.broadcast(steps.select(F.col("stage_fk"), F.col("stage_id"), F.col("stage_kpi_name")))
+    keyed = broadcast_if_small(steps.select(F.col("stage_fk"), F.col("stage_id"), F.col("stage_kpi_name")),
+                               LOOKUP_MAX_ROWS)
     joined = rows.join(keyed, rows["deal_field_new_value"] == keyed["stage_fk"], "left")
     return joined.select(
         "deal_id", "stage_id",
@@ -217,21 +219,15 @@ def month_step_grid(stg_activities: DataFrame, stg_changes: DataFrame, steps: Da
     return grid.select(month_text("_m").alias("dt_month_string"), "stage_id")
 
 
-def sales_funnel_monthly(stg_activities: DataFrame, stg_activity_types: DataFrame,
-                         stg_changes: DataFrame, stg_stages: DataFrame) -> DataFrame:
-    """The monthly funnel: one row per spine month and step, zero-filled.
+def funnel_report(steps: DataFrame, stage_history: DataFrame, calls: DataFrame, spine: DataFrame) -> DataFrame:
+    """The report from its intermediate models: spine months x steps, zero-filled.
 
-    ``deals_count`` is the distinct deals entering the step's stage in the
-    month plus the distinct deals with a completed call of the step's type
-    due in the month; each part counts separately, so a stage value of ''
-    adds to both call steps.
+    ``spine`` needs a ``dt_month`` column; only its bounds are used, as a
+    scalar subquery, so the grid is generated without a join.
     """
-    steps = funnel_steps(stg_stages)
-    stage_counts = monthly_stage_counts(deal_stage_history(stg_changes, steps))
-    calls = completed_calls(activities_enriched(stg_activities, stg_activity_types), steps)
+    stage_counts = monthly_stage_counts(stage_history)
     call_counts = monthly_call_counts(calls)
-    grid = with_months(steps.select("stage_id", "stage_step", "stage_kpi_name"),
-                       _spine_sources(stg_activities, stg_changes), "_m")
+    grid = with_months(steps.select("stage_id", "stage_step", "stage_kpi_name"), [(spine, "dt_month")], "_m")
     grid = grid.withColumn("dt_month_string", month_text("_m"))
     s = stage_counts.select("dt_month_string", "stage_id", F.col("cnt_deals").alias("_stage_cnt"))
     c = call_counts.select("dt_month_string", "stage_id", F.col("cnt_deals").alias("_call_cnt"))
@@ -243,3 +239,19 @@ def sales_funnel_monthly(stg_activities: DataFrame, stg_activity_types: DataFram
         F.col("stage_step").alias("funnel_step"),
         (F.coalesce("_stage_cnt", F.lit(0)) + F.coalesce("_call_cnt", F.lit(0))).cast("bigint").alias("deals_count"),
     )
+
+
+def sales_funnel_monthly(stg_activities: DataFrame, stg_activity_types: DataFrame,
+                         stg_changes: DataFrame, stg_stages: DataFrame) -> DataFrame:
+    """The monthly funnel: one row per spine month and step, zero-filled.
+
+    ``deals_count`` is the distinct deals entering the step's stage in the
+    month plus the distinct deals with a completed call of the step's type
+    due in the month; each part counts separately, so a stage value of ''
+    adds to both call steps.
+    """
+    steps = funnel_steps(stg_stages)
+    history = deal_stage_history(stg_changes, steps)
+    calls = completed_calls(activities_enriched(stg_activities, stg_activity_types), steps)
+    spine = spine_of(_spine_sources(stg_activities, stg_changes), "dt_month")
+    return funnel_report(steps, history, calls, spine)

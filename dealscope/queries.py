@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dealscope.operators import checks
-from dealscope.plans import analytics, audits, models, quality, staging
+from dealscope.plans import analytics, audits, jobs, models, quality, staging
+from dealscope.session import new_work_dir
 from dealscope.sources.schemas import SCHEMAS
 from dealscope.sources.tables import CrmTables
 
@@ -334,3 +335,20 @@ def approx_sales_funnel_monthly(spark: SparkSession, root: str) -> DataFrame:
 def approx_stage_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
     t, changes = _stg(spark, root)
     return analytics.approx_stage_duration_quantiles(changes, t.stages)
+
+
+# ---------------------------------------------------------------- stored jobs
+
+def load_crm_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Load the six sources into a new folder under the shared checkpoint root."""
+    return jobs.load_crm_sources(spark, jobs.sources_from(spark, root), new_work_dir(spark, "sources"))
+
+
+def build_crm_models(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild and store all fifteen models from the stored sources under ``root``; returns the stored report."""
+    return jobs.build_crm_models(spark, jobs.sources_from(spark, root), new_work_dir(spark, "models"))
+
+
+def run_data_audits(spark: SparkSession, root: str) -> DataFrame:
+    """Run and store the fifteen audits; returns the row count of each stored result."""
+    return jobs.run_data_audits(spark, jobs.sources_from(spark, root), new_work_dir(spark, "audits"))
