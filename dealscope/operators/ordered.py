@@ -45,10 +45,10 @@ def day_bucket(ts: str | Column) -> Column:
     return F.to_date(_c(ts))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
+def _null_safe_on(left_alias: str, right_alias: str, cols: Sequence[str]) -> Column:
     cond = None
     for c in cols:
-        part = left[c].eqNullSafe(right[c])
+        part = F.col(f"{left_alias}.{c}").eqNullSafe(F.col(f"{right_alias}.{c}"))
         cond = part if cond is None else cond & part
     return cond
 
@@ -85,7 +85,7 @@ def with_neighbor(df: DataFrame, keys: Sequence[str], order: OrderSpec, carry: S
     # Only the first (or last) row of each bucket needs the carried value.
     open_rows = windowed.where(F.col("_near").isNull())
     joined = (open_rows.alias("r")
-              .join(carried.alias("c"), _null_safe_on(open_rows, carried, keys + ["_bk"]), "left")
+              .join(carried.alias("c"), _null_safe_on("r", "c", keys + ["_bk"]), "left")
               .select("r.*", F.col("c._carry").alias("_carry")))
     filled = joined.withColumn("_near", F.col("_carry")).drop("_carry")
     closed_rows = windowed.where(F.col("_near").isNotNull())
