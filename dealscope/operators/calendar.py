@@ -39,7 +39,5 @@ def with_months(df: DataFrame, sources: Sequence[tuple[DataFrame, str]], out: st
 
     The spine bounds are a scalar subquery evaluated once; no join is planned.
     """
-    bounds = time_bounds(sources)
-    lo = bounds.select(F.col("lo")).scalar()
-    hi = bounds.select(F.col("hi")).scalar()
-    return df.withColumn(out, F.explode(month_sequence(lo, hi)))
+    bounds = time_bounds(sources).select(F.struct("lo", "hi").alias("b")).scalar()
+    return df.withColumn(out, F.explode(month_sequence(bounds.getField("lo"), bounds.getField("hi"))))

@@ -277,8 +277,8 @@ def open_deals_per_owner_month_end(stg_changes: DataFrame, stg_activities: DataF
     segments = owned.unionByName(before_owner).join(life, "deal_id", "inner")
 
     bounds = time_bounds([(stg_activities, "activity_due_date"), (stg_changes, "deal_change_ts")])
-    spine_lo = month_start(bounds.select(F.col("lo")).scalar())
-    spine_hi = month_start(bounds.select(F.col("hi")).scalar())
+    b = bounds.select(F.struct("lo", "hi").alias("b")).scalar()
+    spine_lo, spine_hi = month_start(b.getField("lo")), month_start(b.getField("hi"))
     a = F.greatest(F.col("_lo"), F.col("_created"))
     b = F.least(F.col("_hi"), F.col("_lost"))
     first_m = F.greatest(month_start(a), spine_lo)

@@ -155,7 +155,8 @@ def build_crm_models(spark: SparkSession, sources: Mapping[str, DataFrame], targ
                                      target_root, "deal_owner_history")
     m["month_spine"] = _store(models.month_spine(s["stg_activities"], s["stg_deal_changes"]),
                               target_root, "month_spine")
-    report = models.funnel_report(m["funnel_steps"], m["deal_stage_history"], m["completed_calls"], m["month_spine"])
+    report = models.funnel_report(m["funnel_steps"], m["deal_stage_history"], m["completed_calls"],
+                                  [(m["month_spine"], "dt_month")])
     return _store(report, target_root, REPORT)
 
 

@@ -219,15 +219,17 @@ def month_step_grid(stg_activities: DataFrame, stg_changes: DataFrame, steps: Da
     return grid.select(month_text("_m").alias("dt_month_string"), "stage_id")
 
 
-def funnel_report(steps: DataFrame, stage_history: DataFrame, calls: DataFrame, spine: DataFrame) -> DataFrame:
+def funnel_report(steps: DataFrame, stage_history: DataFrame, calls: DataFrame,
+                  spine_sources: Sequence[tuple[DataFrame, str]]) -> DataFrame:
     """The report from its intermediate models: spine months x steps, zero-filled.
 
-    ``spine`` needs a ``dt_month`` column; only its bounds are used, as a
-    scalar subquery, so the grid is generated without a join.
+    ``spine_sources`` are the (table, time column) pairs whose earliest and
+    latest times bound the spine; the bounds are one scalar subquery, so
+    the grid is generated without a join.
     """
     stage_counts = monthly_stage_counts(stage_history)
     call_counts = monthly_call_counts(calls)
-    grid = with_months(steps.select("stage_id", "stage_step", "stage_kpi_name"), [(spine, "dt_month")], "_m")
+    grid = with_months(steps.select("stage_id", "stage_step", "stage_kpi_name"), spine_sources, "_m")
     grid = grid.withColumn("dt_month_string", month_text("_m"))
     s = stage_counts.select("dt_month_string", "stage_id", F.col("cnt_deals").alias("_stage_cnt"))
     c = call_counts.select("dt_month_string", "stage_id", F.col("cnt_deals").alias("_call_cnt"))
@@ -253,5 +255,4 @@ def sales_funnel_monthly(stg_activities: DataFrame, stg_activity_types: DataFram
     steps = funnel_steps(stg_stages)
     history = deal_stage_history(stg_changes, steps)
     calls = completed_calls(activities_enriched(stg_activities, stg_activity_types), steps)
-    spine = spine_of(_spine_sources(stg_activities, stg_changes), "dt_month")
-    return funnel_report(steps, history, calls, spine)
+    return funnel_report(steps, history, calls, _spine_sources(stg_activities, stg_changes))

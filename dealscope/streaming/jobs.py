@@ -106,8 +106,9 @@ def read_streaming_funnel(spark: SparkSession, sink_path: str, stages: DataFrame
               .groupBy("month", "stage_id").agg(F.count(F.lit(1)).alias("_n")))
     bounds = facts.where(F.col("part") == F.lit("spine")).agg(
         F.min("month").alias("lo"), F.max("month").alias("hi"))
-    lo = F.to_timestamp(F.concat(bounds.select("lo").scalar(), F.lit("-01")), "yyyy-MM-dd").cast("timestamp_ntz")
-    hi = F.to_timestamp(F.concat(bounds.select("hi").scalar(), F.lit("-01")), "yyyy-MM-dd").cast("timestamp_ntz")
+    b = bounds.select(F.struct("lo", "hi").alias("b")).scalar()
+    lo = F.to_timestamp(F.concat(b.getField("lo"), F.lit("-01")), "yyyy-MM-dd").cast("timestamp_ntz")
+    hi = F.to_timestamp(F.concat(b.getField("hi"), F.lit("-01")), "yyyy-MM-dd").cast("timestamp_ntz")
     grid = (steps.select("stage_id", "stage_step", "stage_kpi_name")
             .withColumn("_m", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))))
             .withColumn("month", month_text("_m")))
