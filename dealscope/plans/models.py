@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from dealscope.functions import month_start, month_text, strict_int, yes_flag
 from dealscope.operators.calendar import month_spine as spine_of, with_months
-from dealscope.operators.sizing import broadcast_if_small
+from dealscope.operators.sizing import broadcast_if_small, fits
 
 # The two activity-fed steps of the funnel: (step label, KPI name, activity
 # type, sort key). Sales Call 1 sits between stages 2 and 3, Sales Call 2
@@ -75,7 +75,8 @@ def funnel_steps(stg_stages: DataFrame,
     A stage row's key into the log is its id as text; a call row's key into
     the activities is its type. The unused key is the empty string. The
     numbering window has no partition; it runs over the stage lookup plus
-    two rows.
+    two rows. When the lookup is proven small, the result carries a
+    broadcast hint, so every join against the steps is a map-side lookup.
     """
     spark = stg_stages.sparkSession
     sort_type = T.DecimalType(11, 1)
@@ -98,15 +99,15 @@ def funnel_steps(stg_stages: DataFrame,
     ).withColumn("_sort", F.col("_sort").cast(sort_type))
     steps = stage_rows.unionByName(calls)
     position = F.row_number().over(Window.orderBy(F.col("_sort").asc_nulls_last(), "stage_step"))
-    return steps.select(position.cast("bigint").alias("stage_id"), "stage_step", "stage_kpi_name",
-                        "stage_fk", "activity_fk")
+    out = steps.select(position.cast("bigint").alias("stage_id"), "stage_step", "stage_kpi_name",
+                       "stage_fk", "activity_fk")
+    return F.broadcast(out) if fits(stg_stages, LOOKUP_MAX_ROWS - len(call_steps)) else out
 
 
 def completed_calls(enriched: DataFrame, steps: DataFrame) -> DataFrame:
     """Done activities of an active call type, with due month and funnel step."""
-    call_steps = broadcast_if_small(steps.where(F.col("activity_fk") != F.lit(""))
-                                    .select("activity_fk", "stage_step", "stage_id", "stage_kpi_name"),
-                                    LOOKUP_MAX_ROWS)
+    call_steps = (steps.where(F.col("activity_fk") != F.lit(""))
+                  .select("activity_fk", "stage_step", "stage_id", "stage_kpi_name"))
     done = enriched.where(F.col("is_activity_done") & F.col("is_activity_active"))
     joined = done.join(call_steps, done["activity_type"] == call_steps["activity_fk"], "inner")
     return joined.select(
@@ -151,8 +152,7 @@ def deal_stage_history(stg_changes: DataFrame, steps: DataFrame) -> DataFrame:
     nothing and the empty string matches both call steps.
     """
     rows = field_rows(stg_changes, STAGE_ID)
-    keyed = broadcast_if_small(steps.select(F.col("stage_fk"), F.col("stage_id"), F.col("stage_kpi_name")),
-                               LOOKUP_MAX_ROWS)
+    keyed = steps.select(F.col("stage_fk"), F.col("stage_id"), F.col("stage_kpi_name"))
     joined = rows.join(keyed, rows["deal_field_new_value"] == keyed["stage_fk"], "left")
     return joined.select(
         "deal_id", "stage_id",
