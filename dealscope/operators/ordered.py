@@ -10,8 +10,9 @@ order-dependent work is split in two levels:
    over many tasks;
 2. whatever crosses a bucket boundary (the last row of the previous bucket,
    or the aggregate of all earlier buckets) is carried through a summary
-   with one row per ``(key, bucket)``, whose size is bounded by the time span
-   rather than by the number of rows.
+   with one row per ``(key, bucket)``, built by partial aggregation and
+   bounded by the time span rather than by the number of rows, and joined
+   back on the window's partitioning columns.
 
 Both results are exact: they equal the single-window computation.
 """
@@ -22,6 +23,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 OrderSpec = Sequence[tuple[str | Column, bool]]  # (ascending column, nulls_last)
 
@@ -45,12 +47,35 @@ def day_bucket(ts: str | Column) -> Column:
     return F.to_date(_c(ts))
 
 
-def _null_safe_on(left_alias: str, right_alias: str, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        part = F.col(f"{left_alias}.{c}").eqNullSafe(F.col(f"{right_alias}.{c}"))
-        cond = part if cond is None else cond & part
-    return cond
+def _filler(dtype) -> Column | None:
+    if isinstance(dtype, NumericType):
+        return F.lit(0).cast(dtype)
+    if isinstance(dtype, StringType):
+        return F.lit("")
+    if isinstance(dtype, DateType):
+        return F.to_date(F.lit("1970-01-01"))
+    if isinstance(dtype, (TimestampType, TimestampNTZType)):
+        return F.lit("1970-01-01 00:00:00").cast(dtype)
+    return None
+
+
+def _grouping_columns(df: DataFrame, keys: Sequence[str]) -> tuple[list[Column], list[str]]:
+    """Non-NULL stand-ins for possibly-NULL columns: a NULL flag plus the value with NULL replaced.
+
+    Partitioning the window and joining the carry on the same plain columns
+    lets the join reuse the window's shuffle instead of re-partitioning the
+    rows on null-safe expressions.
+    """
+    cols, names = [], []
+    for k in keys:
+        filler = _filler(df.schema[k].dataType)
+        if filler is None:
+            cols.append(F.col(k).alias(f"_v_{k}"))
+            names.append(f"_v_{k}")
+        else:
+            cols += [F.col(k).isNull().alias(f"_n_{k}"), F.coalesce(F.col(k), filler).alias(f"_v_{k}")]
+            names += [f"_n_{k}", f"_v_{k}"]
+    return cols, names
 
 
 def with_neighbor(df: DataFrame, keys: Sequence[str], order: OrderSpec, carry: Sequence[str],
@@ -60,37 +85,34 @@ def with_neighbor(df: DataFrame, keys: Sequence[str], order: OrderSpec, carry: S
     ``bucket`` must be non-decreasing along ``order`` (NULL buckets sort
     last). ``out`` is NULL for the first (or last) row of a key. Keys may be
     NULL; NULL keys form one group, as in ``GROUP BY``.
+
+    The rows are shuffled once, by (key, bucket). The row at the far edge of
+    each bucket comes from a partial aggregate (``max_by``/``min_by`` of the
+    order key), and the carried edge joins back on the window's own
+    partitioning columns.
     """
     if direction not in ("previous", "next"):
         raise ValueError("direction must be 'previous' or 'next'")
-    keys = list(keys)
-    d = (df.withColumn("_ok", order_key(order))
-           .withColumn("_bk", bucket)
-           .withColumn("_pl", F.struct(*[F.col(c) for c in carry])))
-    w = Window.partitionBy(*keys, "_bk").orderBy("_ok")
-    before = F.lag("_pl").over(w)
-    after = F.lead("_pl").over(w)
-    if direction == "previous":
-        near, edge_flag = before, after.isNull()
-    else:
-        near, edge_flag = after, before.isNull()
-    windowed = d.withColumn("_near", near).withColumn("_edge", edge_flag)
-
-    # One row per (key, bucket): the row at the far edge of each bucket.
-    edges = windowed.where("_edge").select(*keys, "_bk", F.col("_pl").alias("_edge_pl"))
-    wb = Window.partitionBy(*keys).orderBy(F.col("_bk").asc_nulls_last())
+    with_bucket = df.withColumn("_bucket", bucket)
+    kcols, key_names = _grouping_columns(with_bucket, keys)
+    bcols, bucket_names = _grouping_columns(with_bucket, ["_bucket"])
+    gnames = [*key_names, *bucket_names]
+    d = (with_bucket.select("*", *kcols, *bcols)
+         .withColumn("_ok", order_key(order))
+         .withColumn("_pl", F.struct(*[F.col(c) for c in carry])))
+    w = Window.partitionBy(*gnames).orderBy("_ok")
     shift = F.lag if direction == "previous" else F.lead
-    carried = edges.select(*keys, "_bk", shift("_edge_pl").over(wb).alias("_carry"))
-
-    # Only the first (or last) row of each bucket needs the carried value.
-    open_rows = windowed.where(F.col("_near").isNull())
-    joined = (open_rows.alias("r")
-              .join(carried.alias("c"), _null_safe_on("r", "c", keys + ["_bk"]), "left")
-              .select("r.*", F.col("c._carry").alias("_carry")))
-    filled = joined.withColumn("_near", F.col("_carry")).drop("_carry")
-    closed_rows = windowed.where(F.col("_near").isNotNull())
-    result = closed_rows.unionByName(filled)
-    return result.withColumnRenamed("_near", out).drop("_ok", "_bk", "_pl", "_edge")
+    windowed = d.withColumn("_near", shift("_pl").over(w))
+
+    pick = F.max_by if direction == "previous" else F.min_by
+    edges = d.groupBy(*gnames).agg(pick("_pl", "_ok").alias("_edge_pl"))
+    # NULL buckets sort last: the flag (false before true) leads the order.
+    wb = Window.partitionBy(*key_names).orderBy(*bucket_names)
+    carried = edges.select(*gnames, shift("_edge_pl").over(wb).alias("_carry"))
+
+    joined = windowed.join(carried, gnames, "left")
+    result = joined.withColumn(out, F.coalesce(F.col("_near"), F.col("_carry")))
+    return result.drop("_ok", "_bucket", "_pl", "_near", "_carry", *gnames)
 
 
 def with_running(df: DataFrame, keys: Sequence[str], order: str | Column, value: Column,

@@ -75,5 +75,5 @@ def test_hot_key_spreads_over_buckets(spark):
     df = spark.createDataFrame(data, "k long, t timestamp_ntz, v long")
     plan = with_neighbor(df, ["k"], [("t", True)], ["v"], day_bucket("t"), "nb")
     text = plan._jdf.queryExecution().executedPlan().toString()
-    assert "_bk" in text
+    assert "_bucket" in text
     assert sorted(r.nb.v if r.nb else None for r in plan.collect() if r.v > 1) == list(range(1, 28))

@@ -43,4 +43,4 @@ def test_per_deal_windows_are_split_by_day(spark, data_dir):
     text = _plan(q.stage_regressions(spark, f"{data_dir}/sf0.001"))
     windows = [line for line in text.split("\n") if "Window [" in line]
     assert windows
-    assert any("_bk" in line for line in windows)
+    assert any("_bucket" in line for line in windows)
