@@ -24,7 +24,7 @@ from dealscope.operators.checks import check_primary_key
 from dealscope.plans import audits, models, staging
 from dealscope.plans.quality import build_models
 from dealscope.sources.schemas import LENGTH_LIMITS, PRIMARY_KEYS, SCHEMAS
-from dealscope.sources.tables import read_table
+from dealscope.sources.tables import read_table, write_table
 
 QUARANTINE = "_quarantine"
 
@@ -121,9 +121,7 @@ REPORT = "sales_funnel_monthly"
 
 
 def _store(df: DataFrame, root: str, name: str) -> DataFrame:
-    spark = df.sparkSession
-    df.write.mode("overwrite").parquet(_path(root, name))
-    return spark.read.schema(df.schema).parquet(_path(root, name))
+    return write_table(df, _path(root, name))
 
 
 def build_crm_models(spark: SparkSession, sources: Mapping[str, DataFrame], target_root: str) -> DataFrame:

@@ -54,6 +54,16 @@ def read_csv_dir(spark: SparkSession, directory: str) -> dict[str, DataFrame]:
     return out
 
 
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Store a table at ``path`` as Parquet, replacing any earlier version in full; returns it read back.
+
+    Spark commits the new files only when the whole job succeeds, so a
+    stopped run leaves no mix of two versions; a rerun writes the table again.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @dataclass
 class CrmTables:
     """Lazily read CRM tables under one root folder."""
