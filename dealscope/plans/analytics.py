@@ -161,6 +161,27 @@ def owner_at_stage_entry(stg_changes: DataFrame) -> DataFrame:
         F.col("_asof.v").alias("owner_value"), F.col("_asof.t").alias("owner_set_at"))
 
 
+def owner_handoffs(stg_changes: DataFrame) -> DataFrame:
+    """How often deals pass from one logged owner to another.
+
+    Per deal, each distinct owner-change instant keeps one owner (the largest
+    text at that instant, NULL lowest); consecutive instants with different
+    owners are one handoff. Re-logging the same owner is not a handoff.
+    """
+    instants = (_field(stg_changes, USER_ID)
+                .where(F.col("deal_id").isNotNull() & F.col("deal_change_ts").isNotNull())
+                .groupBy("deal_id", "deal_change_ts")
+                .agg(F.max(F.struct(F.col("deal_field_new_value").isNotNull().alias("nn"),
+                                    F.col("deal_field_new_value").alias("v"))).alias("_o"))
+                .select("deal_id", "deal_change_ts", F.col("_o.v").alias("owner_value")))
+    nxt = with_neighbor(instants, ["deal_id"], [("deal_change_ts", True)], ["owner_value"],
+                        day_bucket("deal_change_ts"), "_next", "next")
+    moves = nxt.where(F.col("_next").isNotNull()
+                      & ~F.col("owner_value").eqNullSafe(F.col("_next.owner_value")))
+    return (moves.groupBy(F.col("owner_value").alias("from_owner"), F.col("_next.owner_value").alias("to_owner"))
+            .agg(F.count(F.lit(1)).alias("handoffs"), F.countDistinct("deal_id").alias("deals")))
+
+
 def funnel_by_owner_monthly(stg_changes: DataFrame, stages: DataFrame) -> DataFrame:
     """Distinct deals entering each pipeline stage per month, split by the owner at entry."""
     entries = owner_at_stage_entry(stg_changes)

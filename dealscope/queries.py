@@ -258,6 +258,10 @@ def owner_at_stage_entry(spark: SparkSession, root: str) -> DataFrame:
     return analytics.owner_at_stage_entry(_stg(spark, root)[1])
 
 
+def owner_handoffs(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.owner_handoffs(_stg(spark, root)[1])
+
+
 def funnel_by_owner_monthly(spark: SparkSession, root: str) -> DataFrame:
     t, changes = _stg(spark, root)
     return analytics.funnel_by_owner_monthly(changes, t.stages)
