@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealscope.operators.sizing import broadcast_if_small
+from dealscope.operators.sizing import broadcast_if_small, fits
 
 PARENT_BROADCAST_MAX_ROWS = 100_000
 
@@ -137,27 +137,38 @@ def quality_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Da
     for table, indexed in by_table.items():
         df = tables[table]
         aggs = []
+        for i, r in indexed:
+            if r.check == "relationships":
+                # A proven-small parent is joined as a broadcast flag, so the check
+                # shares the table's single aggregate pass; a large parent gets
+                # its own anti join below.
+                keys = tables[r.parent].select(F.col(r.parent_key).alias(f"_pk{i}")).distinct()
+                if fits(keys, PARENT_BROADCAST_MAX_ROWS):
+                    flagged = F.broadcast(keys.withColumn(f"_hit{i}", F.lit(True)))
+                    df = df.join(flagged, df[r.column] == flagged[f"_pk{i}"], "left").drop(f"_pk{i}")
+                    missing = F.col(r.column).isNotNull() & F.col(f"_hit{i}").isNull()
+                    aggs.append(F.sum(F.when(missing, 1).otherwise(0)).cast("bigint").alias(f"r{i}"))
+                else:
+                    n = (check_relationship(df, r.column, tables[r.parent], r.parent_key)
+                         .agg(F.count(F.lit(1)).cast("bigint").alias("failures")))
+                    parts.append(n.select(F.lit(f"r{i}").alias("_rule"), "failures"))
         for i, r in indexed:
             if r.check == "not_null":
-                aggs.append(F.sum(F.when(df[r.column].isNull(), 1).otherwise(0)).cast("bigint").alias(f"r{i}"))
+                aggs.append(F.sum(F.when(F.col(r.column).isNull(), 1).otherwise(0)).cast("bigint").alias(f"r{i}"))
             elif r.check == "accepted_values":
                 v = _value(df, r.column, r.lower)
                 aggs.append(F.count_distinct(F.when(v.isNotNull() & ~v.isin(list(r.values)), v))
                             .cast("bigint").alias(f"r{i}"))
         if aggs:
             row = df.agg(*aggs)
-            cols = [c for c in row.columns]
-            parts.append(row.unpivot([], cols, "_rule", "failures"))
+            parts.append(row.unpivot([], list(row.columns), "_rule", "failures"))
+        base = tables[table]
         for i, r in indexed:
             if r.check == "unique":
-                n = (df.where(df[r.column].isNotNull()).groupBy(r.column).count()
+                n = (base.where(base[r.column].isNotNull()).groupBy(r.column).count()
                      .where(F.col("count") > 1)
                      .agg(F.count(F.lit(1)).cast("bigint").alias("failures")))
                 parts.append(n.select(F.lit(f"r{i}").alias("_rule"), "failures"))
-            elif r.check == "relationships":
-                n = (check_relationship(df, r.column, tables[r.parent], r.parent_key)
-                     .agg(F.count(F.lit(1)).cast("bigint").alias("failures")))
-                parts.append(n.select(F.lit(f"r{i}").alias("_rule"), "failures"))
     stacked = parts[0]
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
@@ -165,5 +176,6 @@ def quality_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Da
     meta = spark.createDataFrame(
         [(f"r{i}", r.table, r.column, r.check) for i, r in enumerate(rules)],
         "_rule string, table_name string, column_name string, check_name string")
+    # The rule labels are one row per declared rule, a size known here.
     return (stacked.join(F.broadcast(meta), "_rule")
             .select("table_name", "column_name", "check_name", F.col("failures").cast("bigint")))
