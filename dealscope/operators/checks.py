@@ -8,7 +8,7 @@ hundred rules do not become a hundred scans.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -103,7 +103,6 @@ class Rule:
     lower: bool = False
     parent: str | None = None
     parent_key: str | None = None
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
 
 def not_null(table: str, *columns: str) -> list[Rule]:

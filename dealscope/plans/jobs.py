@@ -22,7 +22,6 @@ from dealscope.functions import month_text
 from dealscope.operators.calendar import month_sequence
 from dealscope.operators.checks import check_primary_key
 from dealscope.plans import audits, models, staging
-from dealscope.plans.quality import build_models
 from dealscope.sources.schemas import LENGTH_LIMITS, PRIMARY_KEYS, SCHEMAS
 from dealscope.sources.tables import read_table, write_table
 
@@ -390,8 +389,3 @@ class ChangeLogStore:
 def sources_from(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The six source tables under ``root`` read with their fixed schemas."""
     return {name: read_table(spark, root, name) for name in SCHEMAS}
-
-
-def all_models(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The fifteen models computed lazily from the sources (no storage)."""
-    return build_models(sources)

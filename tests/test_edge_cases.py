@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from dealscope import queries as q
-from tests.fixtures import ACTIVITY_TYPES, GOLDEN, STAGES, write_tables
+from tests.fixtures import ACTIVITY_TYPES, GOLDEN, write_tables
 from tests.helpers import rows, ts
 
 
