@@ -283,19 +283,21 @@ def open_deals_per_owner_month_end(stg_changes: DataFrame, stg_activities: DataF
     key, t = F.col("deal_changed_field"), F.col("deal_change_ts")
     life = (timed.groupBy("deal_id")
             .agg(F.min(F.when(key == F.lit(ADD_TIME), t)).alias("_created"),
-                 F.min(F.when(key == F.lit(LOST_REASON), t)).alias("_lost"))
+                 F.min(F.when(key == F.lit(LOST_REASON), t)).alias("_lost"),
+                 F.min(F.when(key == F.lit(USER_ID), t)).alias("_first_owner"))
             .where(F.col("_created").isNotNull()))
     instants = (_field(timed, USER_ID).groupBy("deal_id", "deal_change_ts")
                 .agg(F.max(F.struct(F.col("deal_field_new_value").isNotNull().alias("nn"),
                                     F.col("deal_field_new_value").alias("v"))).alias("_o")))
     instants = with_neighbor(instants.select("deal_id", F.col("deal_change_ts").alias("_lo"), F.col("_o.v").alias("_owner")),
                              ["deal_id"], [("_lo", True)], ["_lo"], day_bucket("_lo"), "_next", "next")
-    owned = instants.select("deal_id", "_owner", "_lo", F.col("_next._lo").alias("_hi"))
-    first_owner = owned.groupBy("deal_id").agg(F.min("_lo").alias("_hi"))
-    before_owner = (life.select("deal_id").join(first_owner, "deal_id", "left")
-                    .select("deal_id", F.lit(None).cast("string").alias("_owner"),
-                            F.lit(None).cast("timestamp_ntz").alias("_lo"), "_hi"))
-    segments = owned.unionByName(before_owner).join(life, "deal_id", "inner")
+    owned = (instants.select("deal_id", "_owner", "_lo", F.col("_next._lo").alias("_hi"))
+             .join(life.drop("_first_owner"), "deal_id", "inner"))
+    # Before a deal's first owner row its owner is NULL.
+    before_owner = life.select("deal_id", F.lit(None).cast("string").alias("_owner"),
+                               F.lit(None).cast("timestamp_ntz").alias("_lo"),
+                               F.col("_first_owner").alias("_hi"), "_created", "_lost")
+    segments = owned.unionByName(before_owner)
 
     bounds = time_bounds([(stg_activities, "activity_due_date"), (stg_changes, "deal_change_ts")])
     b = bounds.select(F.struct("lo", "hi").alias("b")).scalar()
@@ -307,10 +309,12 @@ def open_deals_per_owner_month_end(stg_changes: DataFrame, stg_activities: DataF
                                                             spine_hi))
     spans = (segments.select("_owner", first_m.alias("_m0"), last_m.alias("_m1"))
              .where(F.col("_m0") <= F.col("_m1")))
-    events = (spans.select("_owner", F.col("_m0").alias("_m"), F.lit(1).alias("_d"))
-              .unionByName(spans.select("_owner", F.add_months("_m1", 1).cast("timestamp_ntz").alias("_m"),
-                                        F.lit(-1).alias("_d")))
-              .groupBy("_owner", "_m").agg(F.sum("_d").alias("_d")))
+    # One +1 event where a span starts and one -1 event the month after it ends.
+    edge = F.explode(F.array(
+        F.struct(F.col("_m0").alias("m"), F.lit(1).alias("d")),
+        F.struct(F.add_months("_m1", 1).cast("timestamp_ntz").alias("m"), F.lit(-1).alias("d"))))
+    events = (spans.select("_owner", edge.alias("_e"))
+              .groupBy("_owner", F.col("_e.m").alias("_m")).agg(F.sum("_e.d").alias("_d")))
     w = Window.partitionBy("_owner").orderBy("_m")
     levels = events.select("_owner", "_m", F.sum("_d").over(w).alias("_open"),
                            F.lead("_m").over(w).alias("_next_m")).where(F.col("_open") > 0)
