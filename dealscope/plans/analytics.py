@@ -328,13 +328,10 @@ def deal_generations(stg_changes: DataFrame) -> DataFrame:
     """Split reused deal ids into lifecycles, one per distinct creation instant."""
     rows = (stg_changes.where(F.col("deal_id").isNotNull() & F.col("deal_change_ts").isNotNull())
             .select("deal_id", "deal_change_ts", "deal_changed_field", "deal_field_new_value").distinct())
-    starts = (_field(rows, ADD_TIME).select("deal_id", "deal_change_ts").distinct()
-              .select("deal_id", "deal_change_ts", F.lit(None).cast("string").alias("deal_changed_field"),
-                      F.lit(None).cast("string").alias("deal_field_new_value"), F.lit(1).alias("_start")))
-    stacked = rows.withColumn("_start", F.lit(0)).unionByName(starts)
-    numbered = with_running(stacked, ["deal_id"], "deal_change_ts", F.col("_start"), "sum",
-                            day_bucket("deal_change_ts"), "_gen")
-    data = numbered.where(F.col("_start") == 0)
+    # A row's generation is the number of distinct creation instants at or before it.
+    creation = F.when(F.col("deal_changed_field") == F.lit(ADD_TIME), F.col("deal_change_ts"))
+    data = with_running(rows, ["deal_id"], "deal_change_ts", creation, "count_distinct",
+                        day_bucket("deal_change_ts"), "_gen")
     return (data.groupBy("deal_id", F.col("_gen").cast("int").alias("generation"))
             .agg(F.max(F.when(F.col("deal_changed_field") == F.lit(ADD_TIME), F.col("deal_change_ts"))).alias("started_at"),
                  F.count(F.lit(1)).alias("rows"),
