@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every session should carry for this workload: adaptive execution
 # (runtime partition coalescing and skew-join splitting), a fixed UTC zone so
@@ -36,26 +35,29 @@ def build_session(master: str = "local[*]", app_name: str = "dealscope",
     return spark
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system that Spark resolves it to."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach; it is
-    read from the session. Only when it is unset (a bare local session) a
-    fresh folder is created and registered, so ``DataFrame.checkpoint`` and
-    stored-table jobs have somewhere to write.
+    On a cluster this setting names storage every executor can reach, and a
+    session without it is refused. Only a session whose master is local gets a
+    fresh folder on this machine, so ``DataFrame.checkpoint`` and stored-table
+    jobs have somewhere to write.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            root = None
+    root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         current = sc.getCheckpointDir()
         if current:
             return current.rstrip("/")
-        root = tempfile.mkdtemp(prefix="dealscope-checkpoints-")
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = f"file://{tempfile.mkdtemp(prefix='dealscope-checkpoints-')}"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -63,10 +65,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A new, uniquely named folder under the shared root for one run."""
-    root = checkpoint_root(spark)
-    path = f"{root}/dealscope-{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    path = f"{checkpoint_root(spark)}/dealscope-{label}-{uuid.uuid4().hex[:12]}"
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(location)
     return path
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once under the shared checkpoint folder and read back.
+
+    Cuts lineage and saves recomputation; the files outlive lost executors.
+    """
+    path = f"{new_work_dir(df.sparkSession, label)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
