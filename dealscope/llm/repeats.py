@@ -251,13 +251,12 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch, finish: Callable[[Shar
         return np.add.reduceat(earlier.astype(np.uint64) << bit, np.cumsum(length) - length)
 
     def complete(rows: pa.Table, marks: pa.Table) -> pa.Table:
+        firsts, masks = (np.concatenate([np.zeros(0, t), *_column(marks, c, t)]) for c, t in (("firsts", np.uint32), ("masks", np.uint64)))
+
         def marked(n_symbols: int) -> np.ndarray:
-            edge = np.zeros(n_symbols + 1, np.int32)
-            for first, mask in zip(_column(marks, "firsts", np.uint32), _column(marks, "masks", np.uint64)):
-                i, j = np.nonzero(np.unpackbits(mask.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"))
-                start = first[i].astype(np.int64) + j
-                edge += np.bincount(start, minlength=n_symbols + 1).astype(np.int32)
-                edge -= np.bincount(start + search.window, minlength=n_symbols + 1).astype(np.int32)
+            i, j = np.nonzero(np.unpackbits(masks.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"))
+            start = firsts[i].astype(np.int64) + j
+            edge = np.bincount(start, minlength=n_symbols + 1) - np.bincount(start + search.window, minlength=n_symbols + 1)
             return np.cumsum(edge[:-1]) > 0
 
         return finish(Shard(rows, search), marked)
