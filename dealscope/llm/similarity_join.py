@@ -30,7 +30,7 @@ from dealscope.session import stored
 SHINGLE_WORDS = 5
 PERCENT = 80  # least Jaccard similarity of a link, in hundredths
 BLOCK_SHINGLES = 400_000
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 32 << 20
 _COORDINATES = 32
 _LEAF = 16
 
