@@ -20,16 +20,16 @@ def month_text(ts: str | Column) -> Column:
     return F.date_format(col(ts), "yyyy-MM")
 
 
-def strict_int(text: str | Column, what: str = "value") -> Column:
-    """Read text as a base-10 integer, surrounding blanks allowed.
+def strict_int(text: str | Column, what: str = "value", kind: str = "int") -> Column:
+    """Read text as a base-10 integer of type ``kind``, surrounding blanks allowed.
 
     NULL stays NULL; any other non-integer text raises, whatever the
     session's ANSI setting, so bad data stops the job instead of vanishing.
     """
     c = col(text)
-    parsed = c.try_cast("int")
-    return (F.when(c.isNull(), F.lit(None).cast("int"))
-            .when(parsed.isNull(), F.raise_error(F.concat(F.lit(f"not an integer {what}: "), c)).cast("int"))
+    parsed = c.try_cast(kind)
+    return (F.when(c.isNull(), F.lit(None).cast(kind))
+            .when(parsed.isNull(), F.raise_error(F.concat(F.lit(f"not an integer {what}: "), c)).cast(kind))
             .otherwise(parsed))
 
 

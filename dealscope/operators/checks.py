@@ -44,7 +44,7 @@ def check_accepted_values(df: DataFrame, column: str, values: Sequence[str], low
 
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
     """Child rows whose non-NULL reference matches no parent key."""
-    keys = broadcast_if_small(parent.select(F.col(key).alias("_pk")).distinct(), PARENT_BROADCAST_MAX_ROWS)
+    keys = broadcast_if_small(parent.select(F.col(key).alias("_pk")), PARENT_BROADCAST_MAX_ROWS)
     present = child.where(F.col(column).isNotNull())
     return present.join(keys, present[column] == keys["_pk"], "left_anti")
 
@@ -58,6 +58,24 @@ def check_primary_key(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             .where(any_null | (F.col("n") > 1)))
 
 
+def is_json(text: str | F.Column) -> F.Column:
+    """Whether a text is exactly one valid JSON value; NULL for NULL.
+
+    The text is read once as a member's value and once as an array's only
+    content. Text that would close the wrapping or add to it fails one of the two.
+    """
+    c = F.col(text) if isinstance(text, str) else text
+    options = {"columnNameOfCorruptRecord": "_bad", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+    def reads(before: str, after: str) -> F.Column:
+        parsed = F.from_json(F.concat(F.lit(before), c, F.lit(after)), "v string, _bad string", options)
+        return parsed["_bad"].isNull() & parsed["v"].isNotNull()
+
+    # A lone null has no value to hold, but is JSON.
+    null = F.btrim(c, F.lit(" \t\r\n")) == "null"
+    return F.when(c.isNotNull(), null | (reads('{"v":', "}") & reads('{"v":[', "]}")))
+
+
 def check_column_types(tables: Mapping[str, DataFrame], limits: Mapping[str, Mapping[str, int]],
                        json_columns: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Cells longer than their declared length (in characters) and option lists that are not valid JSON.
@@ -81,7 +99,7 @@ def check_column_types(tables: Mapping[str, DataFrame], limits: Mapping[str, Map
         df = tables[table]
         for column in cols:
             c = F.col(column)
-            parts.append(df.where(c.isNotNull() & F.try_parse_json(c).isNull()).select(
+            parts.append(df.where(c.isNotNull() & ~is_json(c)).select(
                 F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
                 c.alias("value"), F.length(c).cast("int").alias("value_length")))
     out = parts[0]
@@ -121,13 +139,15 @@ def relationship(table: str, column: str, parent: str, parent_key: str) -> Rule:
     return Rule(table, column, "relationships", parent=parent, parent_key=parent_key)
 
 
-def quality_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
+def quality_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule],
+                   max_parent_rows: int = PARENT_BROADCAST_MAX_ROWS) -> DataFrame:
     """Failures per rule: ``table_name``, ``column_name``, ``check_name``, ``failures``.
 
     not_null counts NULL rows; unique counts distinct non-NULL values on
     more than one row; accepted_values counts distinct non-NULL values
     outside the list; relationships counts child rows with a non-NULL value
-    missing from the parent.
+    missing from the parent. An empty table has no failures. Parents of up to
+    ``max_parent_rows`` rows are broadcast.
     """
     parts: list[DataFrame] = []
     by_table: dict[str, list[tuple[int, Rule]]] = {}
@@ -142,7 +162,7 @@ def quality_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Da
                 # shares the table's single aggregate pass; a large parent gets
                 # its own anti join below.
                 keys = tables[r.parent].select(F.col(r.parent_key).alias(f"_pk{i}")).distinct()
-                if fits(keys, PARENT_BROADCAST_MAX_ROWS):
+                if fits(tables[r.parent].select(r.parent_key), max_parent_rows):
                     flagged = F.broadcast(keys.withColumn(f"_hit{i}", F.lit(True)))
                     df = df.join(flagged, df[r.column] == flagged[f"_pk{i}"], "left").drop(f"_pk{i}")
                     missing = F.col(r.column).isNotNull() & F.col(f"_hit{i}").isNull()
@@ -177,4 +197,4 @@ def quality_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Da
         "_rule string, table_name string, column_name string, check_name string")
     # The rule labels are one row per declared rule, a size known here.
     return (stacked.join(F.broadcast(meta), "_rule")
-            .select("table_name", "column_name", "check_name", F.col("failures").cast("bigint")))
+            .select("table_name", "column_name", "check_name", F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures")))

@@ -120,10 +120,7 @@ def with_running(df: DataFrame, keys: Sequence[str], order: str | Column, value:
     """Add ``out``: ``agg`` of ``value`` over all rows of the same key whose ``order`` is at or
     before the row's (peers at the same instant included).
 
-    ``agg`` is ``max``, ``min``, ``sum`` or ``count_distinct``; the last one
-    counts distinct non-NULL values and requires every value to fall in a
-    single bucket (for example the event time itself with day buckets), so
-    that per-bucket distinct counts add up. Keys and ``order`` must be
+    ``agg`` is ``max``, ``min`` or ``sum``. Keys and ``order`` must be
     non-NULL; ``bucket`` must be non-decreasing in ``order``. NULL values are
     ignored like in the plain aggregate.
     """
@@ -134,16 +131,10 @@ def with_running(df: DataFrame, keys: Sequence[str], order: str | Column, value:
          .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     wb = (Window.partitionBy(*keys).orderBy("_bk")
           .rowsBetween(Window.unboundedPreceding, -1))
-    if agg == "count_distinct":
-        within = d.withColumn("_within", F.size(F.collect_set("_val").over(w)).cast("long"))
-        totals = d.groupBy(*keys, "_bk").agg(F.count_distinct("_val").alias("_tot"))
-        carried = totals.select(*keys, "_bk", F.sum("_tot").over(wb).alias("_carry"))
-        agg = "sum"
-    else:
-        fn = {"max": F.max, "min": F.min, "sum": F.sum}[agg]
-        within = d.withColumn("_within", fn("_val").over(w))
-        totals = d.groupBy(*keys, "_bk").agg(fn("_val").alias("_tot"))
-        carried = totals.select(*keys, "_bk", fn("_tot").over(wb).alias("_carry"))
+    fn = {"max": F.max, "min": F.min, "sum": F.sum}[agg]
+    within = d.withColumn("_within", fn("_val").over(w))
+    totals = d.groupBy(*keys, "_bk").agg(fn("_val").alias("_tot"))
+    carried = totals.select(*keys, "_bk", fn("_tot").over(wb).alias("_carry"))
 
     joined = within.join(carried, keys + ["_bk"], "left")
     if agg == "sum":

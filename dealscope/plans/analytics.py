@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from dealscope.functions import hours_between, latest_key, month_start, month_text
 from dealscope.operators.calendar import month_sequence, time_bounds, with_months
+from dealscope.operators.checks import is_json
 from dealscope.operators.graph import connected_components
 from dealscope.operators.ordered import day_bucket, with_neighbor, with_running
 from dealscope.operators.sizing import broadcast_if_small
@@ -28,9 +29,10 @@ from dealscope.plans.models import ADD_TIME, LOST_REASON, STAGE_ID, USER_ID
 
 # The stage whose reach is estimated: the signing stage of the pipeline.
 SIGNING_STAGE = 6
-# Relative standard deviation asked of distinct-count sketches: 1%, so the
-# estimate stays well inside a 5% error band.
-APPROX_RSD = 0.01
+# Size of distinct-count sketches (2 to this power); small counts are then all but exact.
+SKETCH_LOG2 = 14
+# A deal converts if it enters the next stage within so many days.
+CONVERSION_DAYS = 30
 # Rank accuracy of the quantile sketch (relative rank error 1 / accuracy).
 QUANTILE_ACCURACY = 100_000
 TOP_OWNERS = 20
@@ -328,26 +330,72 @@ def deal_generations(stg_changes: DataFrame) -> DataFrame:
     """Split reused deal ids into lifecycles, one per distinct creation instant."""
     rows = (stg_changes.where(F.col("deal_id").isNotNull() & F.col("deal_change_ts").isNotNull())
             .select("deal_id", "deal_change_ts", "deal_changed_field", "deal_field_new_value").distinct())
-    # A row's generation is the number of distinct creation instants at or before it.
-    creation = F.when(F.col("deal_changed_field") == F.lit(ADD_TIME), F.col("deal_change_ts"))
-    data = with_running(rows, ["deal_id"], "deal_change_ts", creation, "count_distinct",
+    instants = rows.groupBy("deal_id", "deal_change_ts").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.max(F.when(F.col("deal_changed_field") == F.lit(ADD_TIME), 1).otherwise(0)).alias("_created"))
+    # An instant's generation is the number of creation instants up to it.
+    data = with_running(instants, ["deal_id"], "deal_change_ts", F.col("_created"), "sum",
                         day_bucket("deal_change_ts"), "_gen")
     return (data.groupBy("deal_id", F.col("_gen").cast("int").alias("generation"))
-            .agg(F.max(F.when(F.col("deal_changed_field") == F.lit(ADD_TIME), F.col("deal_change_ts"))).alias("started_at"),
-                 F.count(F.lit(1)).alias("rows"),
+            .agg(F.max(F.when(F.col("_created") == 1, F.col("deal_change_ts"))).alias("started_at"),
+                 F.sum("_rows").alias("rows"),
                  F.max("deal_change_ts").alias("last_change_at")))
 
 
+def deal_timeline(stg_changes: DataFrame) -> DataFrame:
+    """Stage, owner and lost reason of every deal over time: one row per instant at which one of them is logged."""
+    fields = {"stage_value": STAGE_ID, "owner_value": USER_ID, "lost_reason": LOST_REASON}
+    logged = stg_changes.where(F.col("deal_id").isNotNull() & F.col("deal_change_ts").isNotNull()
+                               & F.col("deal_changed_field").isin(list(fields.values())))
+    key = latest_key("deal_change_ts", "deal_field_new_value")
+    data = logged.groupBy("deal_id", F.col("deal_change_ts").alias("valid_from")).agg(
+        *[F.max(F.when(F.col("deal_changed_field") == F.lit(f), key)).alias(f"_{name}") for name, f in fields.items()])
+    day = day_bucket("valid_from")
+    for name in fields:
+        data = with_running(data, ["deal_id"], "valid_from", F.col(f"_{name}"), "max", day, f"_at_{name}")
+    data = with_neighbor(data, ["deal_id"], [("valid_from", True)], ["valid_from"], day, "_next", "next")
+    return data.select("deal_id", "valid_from", F.col("_next.valid_from").alias("valid_to"),
+                       *[F.col(f"_at_{name}.v").alias(name) for name in fields])
+
+
+def stage_conversion_monthly(stg_changes: DataFrame, stages: DataFrame, days: int = CONVERSION_DAYS) -> DataFrame:
+    """Share of the deals entering a stage in a month that enter the next one within ``days`` days."""
+    pairs = stages.select(F.col("stage_id").cast("int").alias("from_stage"),
+                          F.lead("stage_id").over(Window.orderBy("stage_id")).cast("int").alias("to_stage"))
+    pairs = broadcast_if_small(pairs.where(F.col("to_stage").isNotNull()), LOOKUP_MAX_ROWS)
+    entries = (_field(stg_changes, STAGE_ID).where(F.col("deal_id").isNotNull() & F.col("deal_change_ts").isNotNull())
+               .select("deal_id", F.col("deal_change_ts").alias("_t"), F.col("deal_field_new_value").alias("_stage")).distinct())
+    start = entries.join(pairs, F.col("_stage") == F.col("from_stage").cast("string")).withColumn("_to", F.lit(None).cast("timestamp_ntz"))
+    goal = entries.join(pairs, F.col("_stage") == F.col("to_stage").cast("string")).withColumn("_to", F.col("_t"))
+    # Walking back in time, the smallest later entry into the next stage is at hand for every entry.
+    back = -F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("_t"))
+    data = with_running(start.unionByName(goal), ["deal_id", "from_stage"], back, F.col("_to"), "min",
+                        -F.unix_date(F.to_date("_t")), "_reached")
+    in_time = F.timestamp_diff("MICROSECOND", F.col("_t"), F.col("_reached")) <= F.lit(days * 86_400_000_000)
+    return (data.where(F.col("_to").isNull()).groupBy(month_text("_t").alias("month"), "from_stage", "to_stage")
+            .agg(F.countDistinct("deal_id").alias("deals_entered"),
+                 F.countDistinct(F.when(in_time, F.col("deal_id"))).alias("deals_converted"))
+            .withColumn("conversion_rate", F.col("deals_converted") / F.col("deals_entered")))
+
+
 # ------------------------------------------------------------ deals & owners
 
 def time_to_first_call(stg_changes: DataFrame, calls: DataFrame) -> DataFrame:
-    """Hours from a deal's first creation to its first completed Sales Call 1 at or after it."""
-    created = _first_creation(stg_changes)
-    first_calls = (calls.where((F.col("stage_step") == F.lit("2.1")) & F.col("deal_id").isNotNull()
-                               & F.col("activity_due_date").isNotNull())
-                   .select("deal_id", "activity_due_date").distinct())
-    after = first_calls.join(created, "deal_id").where(F.col("activity_due_date") >= F.col("created_at"))
-    first = after.groupBy("deal_id", "created_at").agg(F.min("activity_due_date").alias("first_call_at"))
+    """Hours from a deal's first creation to its first completed Sales Call 1 at or after it.
+
+    Only the creation day needs single calls; of every later day, the first
+    call is enough. So a busy deal is cut down by day before it is joined.
+    """
+    created = _first_creation(stg_changes).withColumn("_day", F.to_date("created_at"))
+    calls = (calls.where((F.col("stage_step") == F.lit("2.1")) & F.col("deal_id").isNotNull()
+                         & F.col("activity_due_date").isNotNull())
+             .select("deal_id", F.to_date("activity_due_date").alias("_day"), F.col("activity_due_date").alias("_call")))
+    same_day = calls.join(created, ["deal_id", "_day"]).where(F.col("_call") >= F.col("created_at"))
+    daily = calls.groupBy("deal_id", "_day").agg(F.min("_call").alias("_call"))
+    later = daily.join(created.withColumnRenamed("_day", "_from"), "deal_id").where(F.col("_day") > F.col("_from"))
+    columns = ["deal_id", "created_at", "_call"]
+    first = (same_day.select(*columns).unionByName(later.select(*columns))
+             .groupBy("deal_id", "created_at").agg(F.min("_call").alias("first_call_at")))
     return first.select("deal_id", "created_at", "first_call_at",
                         hours_between("created_at", "first_call_at").alias("hours_to_first_call"))
 
@@ -387,7 +435,7 @@ def decode_option_labels(deal_changes: DataFrame, deal_fields: DataFrame) -> Dat
     """Logged values of fields with an option list, with the label of the first matching option."""
     with_opts = deal_fields.where(F.col("field_value_options").isNotNull())
     keys = broadcast_if_small(with_opts.select(F.col("field_key").alias("_fk")).distinct(), LOOKUP_MAX_ROWS)
-    options = (with_opts.select("field_key", "id", F.posexplode(F.from_json("field_value_options", OPTION_LIST)))
+    options = (with_opts.where(is_json("field_value_options")).select("field_key", "id", F.posexplode(F.from_json("field_value_options", OPTION_LIST)))
                .select(F.col("field_key").alias("_fk"), F.col("col.id").alias("_oid"),
                        F.struct(F.col("id").alias("f"), F.col("pos").alias("p"),
                                 F.col("col.label").alias("label")).alias("_o"))
@@ -416,10 +464,14 @@ def user_identity_clusters(users: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------- estimates
 
-def approx_distinct_deals(stg_changes: DataFrame, stg_activities: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def _distinct_estimate(column: str) -> F.Column:
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(SKETCH_LOG2))), F.lit(0))
+
+
+def approx_distinct_deals(stg_changes: DataFrame, stg_activities: DataFrame) -> DataFrame:
     """Sketch estimates of the distinct deals in the change log and in activities."""
-    c = stg_changes.agg(F.approx_count_distinct("deal_id", rsd).cast("double").alias("deals_in_changes_est"))
-    a = stg_activities.agg(F.approx_count_distinct("deal_id", rsd).cast("double").alias("deals_in_activities_est"))
+    c = stg_changes.agg(_distinct_estimate("deal_id").cast("double").alias("deals_in_changes_est"))
+    a = stg_activities.agg(_distinct_estimate("deal_id").cast("double").alias("deals_in_activities_est"))
     return _one_row(c, a)
 
 
@@ -430,15 +482,15 @@ def _one_row(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def approx_sales_funnel_monthly(stg_activities: DataFrame, stg_activity_types: DataFrame,
-                                stg_changes: DataFrame, stg_stages: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+                                stg_changes: DataFrame, stg_stages: DataFrame) -> DataFrame:
     """The monthly funnel with each part's distinct deals estimated by a sketch."""
     steps = models.funnel_steps(stg_stages)
     hist = models.deal_stage_history(stg_changes, steps)
     stage_est = (hist.groupBy(month_text("stage_month").alias("dt_month_string"), "stage_id")
-                 .agg(F.approx_count_distinct("deal_id", rsd).alias("_s")))
+                 .agg(_distinct_estimate("deal_id").alias("_s")))
     calls = models.completed_calls(models.activities_enriched(stg_activities, stg_activity_types), steps)
     call_est = (calls.groupBy(month_text("activity_due_month").alias("dt_month_string"), "stage_id")
-                .agg(F.approx_count_distinct("deal_id", rsd).alias("_c")))
+                .agg(_distinct_estimate("deal_id").alias("_c")))
     grid = with_months(steps.select("stage_id", "stage_step", "stage_kpi_name"),
                        [(stg_activities, "activity_due_date"), (stg_changes, "deal_change_ts")], "_m")
     grid = grid.withColumn("dt_month_string", month_text("_m"))

@@ -95,7 +95,7 @@ def deal_overlap(stg_activities: DataFrame, stg_changes: DataFrame) -> DataFrame
 def user_overlap(stg_activities: DataFrame, stg_changes: DataFrame) -> DataFrame:
     """Assignee ids against logged owner ids (read as integers): one side only, or both."""
     owners = (stg_changes.where(F.col("deal_changed_field") == F.lit(USER_ID))
-              .select(strict_int("deal_field_new_value", "owner id").cast("bigint").alias("_id")))
+              .select(strict_int("deal_field_new_value", "owner id", "bigint").alias("_id")))
     return _overlap(stg_activities.select(F.col("activity_user").cast("bigint").alias("_id")), owners,
                     USER_ACTIVITY_ONLY, USER_CHANGE_ONLY)
 

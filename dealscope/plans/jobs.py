@@ -11,7 +11,6 @@ so a restart simply re-applies whatever has no marker.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +21,9 @@ from dealscope.functions import month_text
 from dealscope.operators.calendar import month_sequence
 from dealscope.operators.checks import check_primary_key
 from dealscope.plans import audits, models, staging
+from dealscope.session import path_exists, stored
 from dealscope.sources.schemas import LENGTH_LIMITS, PRIMARY_KEYS, SCHEMAS
-from dealscope.sources.tables import read_table, write_table
+from dealscope.sources.tables import read_csv_dir, read_table, write_table
 
 QUARANTINE = "_quarantine"
 
@@ -36,22 +36,6 @@ def _path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return None if "://" in path else path
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    local = _local(path)
-    if local is not None:
-        return os.path.exists(local)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def _write_marker(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([(path,)], "marker string").coalesce(1).write.mode("overwrite").json(path)
 
@@ -106,6 +90,15 @@ def load_summary(spark: SparkSession, target_root: str) -> DataFrame:
     return out
 
 
+def load_csv_exports(spark: SparkSession, csv_root: str, target_root: str) -> dict[str, DataFrame]:
+    """Store the CSV exports under ``csv_root`` as six typed tables, replacing earlier loads; returns them read back.
+
+    Values are stored as exported, line breaks inside quoted text included. A
+    row that doesn't fit its table's types fails the load.
+    """
+    return {name: write_table(df, _path(target_root, name)) for name, df in read_csv_dir(spark, csv_root, multi_line=True).items()}
+
+
 def read_stored_sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: spark.read.schema(SCHEMAS[name]).parquet(_path(root, name)) for name in SCHEMAS}
 
@@ -199,8 +192,8 @@ def run_data_audits(spark: SparkSession, sources: Mapping[str, DataFrame], targe
     frames = audit_frames(sources)
     parts = []
     for name in AUDITS:
-        stored = _store(frames[name], target_root, name)
-        parts.append(stored.agg(F.count(F.lit(1)).alias("result_rows")).select(
+        result = _store(frames[name], target_root, name)
+        parts.append(result.agg(F.count(F.lit(1)).alias("result_rows")).select(
             F.lit(name).alias("audit_name"), "result_rows"))
     out = parts[0]
     for p in parts[1:]:
@@ -255,10 +248,11 @@ class FunnelStore:
 
     Layout under ``root``: ``entries`` (the counted facts, partitioned by
     month), ``bounds`` (time range of every applied batch), ``funnel`` (the
-    report, partitioned by month) and ``applied`` (one marker per batch).
+    report, partitioned by month), ``pending`` (months each batch changes) and
+    ``applied`` (one marker per batch).
     Applying a batch appends only unseen facts, then rewrites just the
-    months it touched or added to the spine, via dynamic partition
-    overwrite. Re-applying a batch is a no-op.
+    months whose counts change or that join the spine, via dynamic
+    partition overwrite. Re-applying a batch is a no-op.
     """
 
     def __init__(self, spark: SparkSession, root: str, activity_types: DataFrame, stages: DataFrame):
@@ -269,10 +263,10 @@ class FunnelStore:
         return f"{self.root}/{name}"
 
     def applied(self, batch_id: str) -> bool:
-        return _exists(self.spark, self._p(f"applied/{batch_id}"))
+        return path_exists(self.spark, self._p(f"applied/{batch_id}"))
 
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
-        if not _exists(self.spark, self._p(name)):
+        if not path_exists(self.spark, self._p(name)):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self._p(name))
 
@@ -287,13 +281,16 @@ class FunnelStore:
             return False
         spark = self.spark
         entries = funnel_entries(deal_changes, activity, self.activity_types, self.stages)
-        batch_months = [r.month for r in entries.select("month").distinct().collect()]
-
-        known = self._read("entries", ENTRY_SCHEMA)
-        if batch_months:
-            known = known.where(F.col("month").isin(batch_months))
-        new = entries.join(known, ["stage_id", "deal_id", "part", "month"], "left_anti")
-        new.select(*ENTRY_SCHEMA.fieldNames()).write.mode("append").partitionBy("month").parquet(self._p("entries"))
+        months = [r.month for r in entries.select("month").distinct().collect()]
+        known = self._read("entries", ENTRY_SCHEMA).where(F.col("month").isin(months))
+        new = stored(entries.join(known, ["stage_id", "deal_id", "part", "month"], "left_anti"), "new-entries")
+        # Noted before the facts are added: a run stopped in between still knows which months to rewrite.
+        pending = self._p(f"pending/{batch_id}")
+        if not path_exists(spark, f"{pending}/_SUCCESS"):
+            new.select("month").distinct().write.mode("overwrite").parquet(pending)
+        batch_months = {r.month for r in spark.read.schema("month string").parquet(pending).collect()}
+        (new.select(*ENTRY_SCHEMA.fieldNames()).repartition("month").write.mode("append")
+         .partitionBy("month").parquet(self._p("entries")))
 
         old_bounds = self._read("bounds", BOUNDS_SCHEMA).where(F.col("batch") != F.lit(batch_id))
         old_months = {r.month for r in self._spine_months(old_bounds).collect()}
@@ -304,7 +301,7 @@ class FunnelStore:
         batch_bounds.write.mode("overwrite").parquet(self._p(f"bounds/batch={batch_id}"))
         all_bounds = self._read("bounds", BOUNDS_SCHEMA)
         spine = {r.month for r in self._spine_months(all_bounds).collect()}
-        affected = sorted((spine - old_months) | (set(batch_months) & spine))
+        affected = sorted((spine - old_months) | (batch_months & spine))
 
         if affected:
             steps = models.funnel_steps(staging.stg_deal_stages(self.stages))
@@ -315,7 +312,7 @@ class FunnelStore:
             rows = (grid.join(counts, ["month", "stage_id"], "left")
                     .select(F.col("stage_kpi_name").alias("kpi_name"), F.col("stage_step").alias("funnel_step"),
                             F.coalesce("_n", F.lit(0)).cast("bigint").alias("deals_count"), "month"))
-            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (rows.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("month").parquet(self._p("funnel")))
         _write_marker(spark, self._p(f"applied/{batch_id}"))
         return True
@@ -332,7 +329,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("change_time", T.TimestampNTZType()),
     T.StructField("changed_field_key", T.StringType()),
     T.StructField("new_value", T.StringType()),
-    T.StructField("change_year", T.IntegerType()),
+    T.StructField("change_month", T.StringType()),
 ])
 LOG_COLUMNS = ("deal_id", "change_time", "changed_field_key", "new_value")
 
@@ -341,7 +338,7 @@ class ChangeLogStore:
     """A stored change log merged from batches without ever duplicating a row.
 
     Rows are keyed by all four columns with NULL equal to NULL. The log is
-    partitioned by year of the change time, so a merge reads only the years
+    partitioned by month of the change time, so a merge reads only the months
     its batch touches. One marker per delivery makes a restart resume at
     the first unmerged delivery; re-merging is a no-op anyway.
     """
@@ -353,10 +350,10 @@ class ChangeLogStore:
         return f"{self.root}/{name}"
 
     def merged(self, delivery_id: str) -> bool:
-        return _exists(self.spark, self._p(f"merged/{delivery_id}"))
+        return path_exists(self.spark, self._p(f"merged/{delivery_id}"))
 
     def _stored(self) -> DataFrame:
-        if not _exists(self.spark, self._p("log")):
+        if not path_exists(self.spark, self._p("log")):
             return self.spark.createDataFrame([], LOG_SCHEMA)
         return self.spark.read.schema(LOG_SCHEMA).parquet(self._p("log"))
 
@@ -364,20 +361,20 @@ class ChangeLogStore:
         """Add the batch's unseen distinct rows; returns False for an already merged delivery."""
         if self.merged(delivery_id):
             return False
-        rows = batch.select(*LOG_COLUMNS).distinct().withColumn("change_year", F.year("change_time"))
-        years = [r.change_year for r in rows.select("change_year").distinct().collect()]
-        stored = self._stored()
-        known_years = [y for y in years if y is not None]
-        scope = F.col("change_year").isin(known_years) if known_years else F.lit(False)
-        if None in years:
-            scope = scope | F.col("change_year").isNull()
-        stored = stored.where(scope)
+        rows = batch.select(*LOG_COLUMNS).distinct().withColumn("change_month", month_text("change_time"))
+        months = [r.change_month for r in rows.select("change_month").distinct().collect()]
+        merged = self._stored()
+        known_months = [y for y in months if y is not None]
+        scope = F.col("change_month").isin(known_months) if known_months else F.lit(False)
+        if None in months:
+            scope = scope | F.col("change_month").isNull()
+        merged = merged.where(scope)
         cond = None
-        for c in (*LOG_COLUMNS, "change_year"):
-            part = rows[c].eqNullSafe(stored[c])
+        for c in (*LOG_COLUMNS, "change_month"):
+            part = rows[c].eqNullSafe(merged[c])
             cond = part if cond is None else cond & part
-        new = rows.join(stored, cond, "left_anti")
-        new.write.mode("append").partitionBy("change_year").parquet(self._p("log"))
+        new = rows.join(merged, cond, "left_anti")
+        new.repartition("change_month").write.mode("append").partitionBy("change_month").parquet(self._p("log"))
         _write_marker(self.spark, self._p(f"merged/{delivery_id}"))
         return True
 

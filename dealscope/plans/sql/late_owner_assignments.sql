@@ -1,8 +1,9 @@
 -- Deals whose last owner change is later than their first change of another business field.
-WITH o AS (SELECT deal_id, max(change_time) AS max_add_time FROM deal_changes
-           WHERE changed_field_key = 'user_id' AND deal_id IS NOT NULL GROUP BY deal_id),
-     f AS (SELECT deal_id, min(change_time) AS min_non_add_time FROM deal_changes
-           WHERE changed_field_key NOT IN ('user_id', 'add_time') AND deal_id IS NOT NULL GROUP BY deal_id)
-SELECT o.deal_id, o.max_add_time, f.min_non_add_time, o.max_add_time > f.min_non_add_time AS add_time_comes_later
-FROM o JOIN f ON o.deal_id = f.deal_id
-WHERE o.max_add_time > f.min_non_add_time
+SELECT deal_id,
+       max(change_time) FILTER (changed_field_key = 'user_id') AS max_add_time,
+       min(change_time) FILTER (changed_field_key NOT IN ('user_id', 'add_time')) AS min_non_add_time,
+       true AS add_time_comes_later
+FROM deal_changes
+WHERE deal_id IS NOT NULL
+GROUP BY deal_id
+HAVING max_add_time > min_non_add_time

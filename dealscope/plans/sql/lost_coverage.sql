@@ -1,6 +1,4 @@
 -- Deals with a lost reason logged, and all other distinct deal ids (NULL counts once).
-WITH d AS (SELECT DISTINCT deal_id FROM deal_changes),
-     s AS (SELECT DISTINCT deal_id FROM deal_changes WHERE changed_field_key = 'lost_reason')
-SELECT CAST(sum(CASE WHEN s.deal_id IS NOT NULL THEN 1 ELSE 0 END) AS BIGINT) AS cnt_lost_deals,
-       CAST(sum(CASE WHEN s.deal_id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS cnt_non_lost_deals
-FROM d LEFT JOIN s ON d.deal_id = s.deal_id
+SELECT count(*) FILTER (deal_id IS NOT NULL AND logged > 0) AS cnt_lost_deals,
+       count(*) FILTER (deal_id IS NULL OR logged = 0) AS cnt_non_lost_deals
+FROM (SELECT deal_id, count(*) FILTER (changed_field_key = 'lost_reason') AS logged FROM deal_changes GROUP BY deal_id)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dealscope.operators import checks
-from dealscope.plans import analytics, audits, jobs, models, quality, staging
+from dealscope.plans import analytics, audits, jobs, models, profile, quality, staging
 from dealscope.session import new_work_dir
 from dealscope.sources.schemas import SCHEMAS
 from dealscope.sources.tables import CrmTables
@@ -356,3 +356,17 @@ def build_crm_models(spark: SparkSession, root: str) -> DataFrame:
 def run_data_audits(spark: SparkSession, root: str) -> DataFrame:
     """Run and store the fifteen audits; returns the row count of each stored result."""
     return jobs.run_data_audits(spark, jobs.sources_from(spark, root), new_work_dir(spark, "audits"))
+
+
+def deal_timeline(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.deal_timeline(staging.stg_deal_changes(_t(spark, root).deal_changes))
+
+
+def stage_conversion_monthly(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return analytics.stage_conversion_monthly(staging.stg_deal_changes(t.deal_changes), t.stages)
+
+
+def profile_sources(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return profile.profile_columns({name: getattr(t, name) for name in SCHEMAS})

@@ -2,34 +2,32 @@
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealscope.session import path_exists
 from dealscope.sources.schemas import SCHEMAS
 
 
-def table_path(root: str, name: str) -> str:
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Location of a stored table: ``<root>/<name>.parquet`` if present, else ``<root>/<name>``."""
     candidate = f"{root.rstrip('/')}/{name}.parquet"
-    local = candidate[len("file:"):] if candidate.startswith("file:") else candidate
-    if "://" in local or os.path.exists(local):
-        return candidate
-    return f"{root.rstrip('/')}/{name}"
+    return candidate if path_exists(spark, candidate) else f"{root.rstrip('/')}/{name}"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one CRM table with its fixed schema (never inferred)."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, root, name))
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, name: str, multi_line: bool = False) -> DataFrame:
     """Typed, positional, comma-delimited CSV load of one source table.
 
     The header row is skipped, doubled quotes escape quotes (so a JSON option
     list stays whole), a quoted empty string stays an empty string while an
-    unquoted empty field is NULL, and a malformed row fails the load.
+    unquoted empty field is NULL, and a malformed row fails the load. With
+    ``multi_line``, quoted text may hold line breaks; each file is then read by one task.
     """
     return (spark.read.schema(SCHEMAS[name])
             .option("header", True)
@@ -37,18 +35,18 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
             .option("nullValue", "\u0000")
             .option("emptyValue", "")
             .option("mode", "FAILFAST")
+            .option("multiLine", multi_line)
             .option("enforceSchema", True)
             .csv(path))
 
 
-def read_csv_dir(spark: SparkSession, directory: str) -> dict[str, DataFrame]:
+def read_csv_dir(spark: SparkSession, directory: str, multi_line: bool = False) -> dict[str, DataFrame]:
     """Load every known table from ``<directory>/<name>.csv``; a missing file gives an empty table."""
     out: dict[str, DataFrame] = {}
     for name, schema in SCHEMAS.items():
         path = f"{directory.rstrip('/')}/{name}.csv"
-        local = path[len("file:"):] if path.startswith("file:") else path
-        if "://" in local or os.path.exists(local):
-            out[name] = read_csv_table(spark, path, name)
+        if path_exists(spark, path):
+            out[name] = read_csv_table(spark, path, name, multi_line)
         else:
             out[name] = spark.createDataFrame([], schema)
     return out

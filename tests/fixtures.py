@@ -7,28 +7,28 @@ from tests.helpers import ts
 
 # Pipeline stages in order.
 STAGES = [
-    (1, "Lead Generation"), (2, "Qualified lead"), (3, "Needs Assessment"), (4, "Proposal/Quote Preparation"),
-    (5, "Negotiation"), (6, "Closing"), (7, "Implementation/Onboarding"), (8, "Follow-up/Customer Success"),
-    (9, "Renewal/Expansion"),
+    (1, "First look"), (2, "Screened"), (3, "Fact finding"), (4, "Offer written"),
+    (5, "Haggling"), (6, "Signing"), (7, "Set-up"), (8, "Check-in"),
+    (9, "Extension"),
 ]
 
 # Activity types with their yes/no flag as typed.
 ACTIVITY_TYPES = [
-    (1, "Sales Call 1", "Yes", "meeting"),
-    (2, "Sales Call 2", "Yes", "sc_2"),
-    (3, "Follow Up Call", "No", "follow_up"),
-    (4, "After Close Call", "Yes", "after_close_call"),
+    (1, "Intro talk", "Yes", "meeting"),
+    (2, "Demo talk", "Yes", "sc_2"),
+    (3, "Reminder", "No", "remind"),
+    (4, "Thank-you call", "Yes", "thanks"),
 ]
 
-STAGE_OPTIONS = ('[{"id": "1", "label": "Lead Generation"}, {"id": "2", "label": "Qualified Lead"}, '
-                 '{"id": "3", "label": "Needs Assessment"}]')
-REASON_OPTIONS = '[{"id": "1", "label": "Customer Not Ready"}, {"id": "2", "label": "Pricing Issues"}]'
+STAGE_OPTIONS = ('[{"id": "1", "label": "First look"}, {"id": "2", "label": "Vetted"}, '
+                 '{"id": "3", "label": "Fact finding"}]')
+REASON_OPTIONS = '[{"id": "1", "label": "Too early"}, {"id": "2", "label": "Too dear"}]'
 
 DEAL_FIELDS = [
-    (13, "add_time", "Deal created", None),
-    (3, "user_id", "Owner", None),
-    (10, "stage_id", "Stage", STAGE_OPTIONS),
-    (23, "lost_reason", "Lost reason", REASON_OPTIONS),
+    (41, "add_time", "Opened on", None),
+    (42, "user_id", "Handled by", None),
+    (43, "stage_id", "Step", STAGE_OPTIONS),
+    (44, "lost_reason", "Why lost", REASON_OPTIONS),
 ]
 
 USERS = [
@@ -69,7 +69,7 @@ ACTIVITY = [
     _a(2, "meeting", 1, 10, True, "2024-01-12 09:00:00"),
     _a(3, "sc_2", 3, 40, True, "2024-03-15 09:00:00"),
     _a(4, "sc_2", 1, 10, False, "2024-03-16 09:00:00"),
-    _a(5, "follow_up", 8, 50, True, "2024-04-02 09:00:00"),
+    _a(5, "remind", 8, 50, True, "2024-04-02 09:00:00"),
     _a(6, "webinar", 2, 60, True, "2024-03-20 09:00:00"),
 ]
 

@@ -20,11 +20,11 @@ def test_funnel(spark, golden):
     assert {r[0] for r in out} == {"2023-12", "2024-01", "2024-02", "2024-03", "2024-04"}
     nonzero = sorted(r for r in out if r[3])
     assert nonzero == sorted([
-        ("2024-01", "Lead Generation", "1", 2),
-        ("2024-01", "Qualified lead", "2", 1),
+        ("2024-01", "First look", "1", 2),
+        ("2024-01", "Screened", "2", 1),
         ("2024-01", "Sales Call 1", "2.1", 1),
         ("2024-03", "Sales Call 2", "3.1", 1),
-        ("2024-03", "Proposal/Quote Preparation", "4", 1),
+        ("2024-03", "Offer written", "4", 1),
     ])
 
 
@@ -70,6 +70,7 @@ def test_analytics_on_golden(spark, golden):
     state = {r.deal_id: r for r in q.deal_current_state(spark, golden).collect()}
     assert state[10].current_stage == "4" and state[10].current_owner == "2" and state[10].lost_reason == "2"
     assert state[30].current_stage is None and state[30].last_change_time == ts("2024-01-07 09:00:00")
-    labels = {(r.deal_id, r.new_value): r.value_label for r in q.decode_option_labels(spark, golden).collect()}
-    assert labels[(10, "2")] in ("Qualified Lead", "Pricing Issues")
-    assert labels[(20, "99")] is None
+    labels = {(r.deal_id, r.changed_field_key, r.new_value): r.value_label
+              for r in q.decode_option_labels(spark, golden).collect()}
+    assert labels[(10, "stage_id", "2")] == "Vetted" and labels[(10, "lost_reason", "2")] == "Too dear"
+    assert labels[(20, "stage_id", "99")] is None

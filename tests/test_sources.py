@@ -15,15 +15,15 @@ def test_csv_with_crlf_upper_header_quotes_and_json(spark, scratch):
     path = os.path.join(scratch, "deal_fields.csv")
     # A made-up field catalogue: CRLF line ends, an upper-case header, doubled quotes, no final newline.
     text = ('ID,FIELD_KEY,NAME,FIELD_VALUE_OPTIONS\r\n'
-            '10,stage_id,Stage,"[{""id"": ""1"", ""label"": ""Lead, new""}]"\r\n'
-            '13,add_time,"",\r\n'
-            '3,user_id,Owner,')
+            '71,step,Step,"[{""id"": ""1"", ""label"": ""Fresh, unread""}]"\r\n'
+            '72,opened,"",\r\n'
+            '73,keeper,Keeper,')
     with open(path, "w", newline="") as f:
         f.write(text)
     rows = {r.id: r for r in read_csv_table(spark, path, "deal_fields").collect()}
-    assert rows[10].field_value_options == '[{"id": "1", "label": "Lead, new"}]'
-    assert rows[13].name == "" and rows[13].field_value_options is None
-    assert rows[3].field_key == "user_id"
+    assert rows[71].field_value_options == '[{"id": "1", "label": "Fresh, unread"}]'
+    assert rows[72].name == "" and rows[72].field_value_options is None
+    assert rows[73].field_key == "keeper"
 
 
 def test_bad_csv_row_fails_the_load(spark, scratch):
