@@ -55,8 +55,8 @@ class LanguageModel:
 
     def emissions(self, words: list[str]) -> np.ndarray:
         """What each word alone says for each language, as factors; 1 for words without letters."""
-        if not words:
-            return np.ones((0, len(self.languages)), np.float32)
+        if not words or not self.languages:
+            return np.ones((len(words), len(self.languages)), np.float32)
         flat, starts = word_features(words)
         score = np.add.reduceat(self.weights[flat], starts)
         return np.exp(np.clip(score - score.max(1, keepdims=True), -30, 0)).astype(np.float32)

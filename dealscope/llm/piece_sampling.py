@@ -10,7 +10,6 @@ become byte pieces, which keeps decoding exact.
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,93 +17,130 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from dealscope.llm.piece_model import SPACE, PieceModel, load_pieces, pre_tokens
-from dealscope.llm.text import mix
+from dealscope.llm.repeats import ranges
+from dealscope.llm.text import SpanHash, blocks, mix, text_buffers
 
-# A worker keeps the lattices of so many distinct pre-tokens before it starts afresh.
-CACHE_SIZE = 250_000
+BLOCK_BYTES = 2 << 20  # text whose distinct pre-tokens share one set of lattices
 # 1 samples by the pieces' estimated frequency; higher values come closer to the single best split.
 SHARPNESS = 1.0
+CHARACTER = 1 << 32  # plus a code point: a character that is to be spelled in bytes
 _LITERAL_MARK = "\udfff"  # stands for a "▁" that the text itself holds; never part of valid text
 
 
 class Lattices:
-    """Lattices of distinct pre-tokens in flat arrays, one node for each place a piece can end.
+    """The lattices of some distinct pre-tokens in flat arrays, one node behind each character.
 
-    The choices at node ``i`` fill the cumulative scale from ``i`` to ``i + 1``.
+    ``first`` and ``count`` give the choices that end at a node; each choice
+    has its piece, the node before it (-1 for the start) and ``upto``, the
+    cumulative probability of the node's choices.
     """
 
+    def __init__(self, sampler: PieceSampler, texts: list[str]):
+        chars = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+        length = np.array([len(t) for t in texts])
+        begin = np.cumsum(length) - length
+        self.last = dict(zip(texts, (begin + length - 1).tolist()))
+        begin, left = np.repeat(begin, length), np.repeat(begin + length, length) - np.arange(len(chars))
+        spans, starts, sizes, pieces, scores = SpanHash(mix(chars + np.uint64(1))), [], [], [], []
+        room = np.arange(len(chars))  # places from which that many characters follow
+        for size in range(1, sampler.longest + 1):
+            room = room[left[room] >= size]
+            name = spans.spans(room, room + size)
+            maybe = sampler.maybe[name >> np.uint64(44)]
+            at, name = room[maybe], name[maybe]
+            entry = np.minimum(np.searchsorted(sampler.names, name), len(sampler.names) - 1)
+            hit = sampler.names[entry] == name
+            at, entry = at[hit], entry[hit]
+            if size == 1:
+                alone = np.ones(len(chars), bool)
+                alone[at] = False
+                alone = np.flatnonzero(alone)  # characters that only bytes can spell
+                starts, sizes, scores = [alone], [np.ones(len(alone), np.int64)], [np.full(len(alone), sampler.scores.min() - 10)]
+                pieces = [chars[alone].astype(np.int64) + CHARACTER]
+            starts, sizes = starts + [at], sizes + [np.full(len(at), size)]
+            pieces, scores = pieces + [sampler.ids[entry]], scores + [sampler.scores[entry]]
+        start, end = np.concatenate(starts), np.concatenate(starts) + np.concatenate(sizes) - 1
+        order = np.argsort(end, kind="stable")
+        start, score, self.piece = start[order], np.concatenate(scores)[order], np.concatenate(pieces)[order]
+        self.source = np.where(start > begin[start], start - 1, -1)
+        self.count = np.bincount(end, minlength=len(chars))
+        self.first = np.cumsum(self.count) - self.count
+        self.upto = np.empty(len(start))
+        mass = np.zeros(len(chars) + 1)  # logarithms; the last entry is for the start
+        depth = np.arange(len(chars)) - begin
+        by_depth = np.argsort(depth, kind="stable")
+        for nodes in np.split(by_depth, np.cumsum(np.bincount(depth))[:-1]) if len(chars) else []:
+            count = self.count[nodes]
+            choices, group = ranges(self.first[nodes], count), np.cumsum(count) - count
+            value = mass[self.source[choices]] + score[choices]
+            most = np.maximum.reduceat(value, group)
+            value = np.exp(value - np.repeat(most, count))
+            total = np.add.reduceat(value, group)
+            mass[nodes] = most + np.log(total)
+            self.upto[choices] = value / np.repeat(total, count)
+        for i in range(1, int(self.count.max(initial=0))):
+            at = self.first[self.count > i] + i
+            self.upto[at] += self.upto[at - 1]
+        self.upto[self.first + self.count - 1] = 2.0  # the last choice takes what rounding leaves
+
+
+class PieceSampler:
+    """Samples segmentations of texts; made once for each task."""
+
     def __init__(self, model: PieceModel, sharpness: float):
-        levels = sorted(model.scores, key=lambda p: -model.scores[p])
+        pieces = sorted(model.scores, key=lambda p: -model.scores[p])
+        symbols = SpanHash(mix(np.frombuffer("".join(pieces).encode("utf-32-le"), np.uint32) + np.uint64(1)))
+        ends = np.cumsum([len(p) for p in pieces])
+        names = symbols.spans(np.r_[0, ends[:-1]], ends)
+        order = np.argsort(names)
+        self.names, self.longest = names[order], model.longest
+        self.ids = np.array([model.ids[p] for p in pieces])[order]
         # Merge ranks stand in for frequency ranks: the share of the r-th piece falls as 1 / r.
-        self.weight = {p: (1 / ((r + 2) * np.log(len(levels) + 2))) ** sharpness for r, p in enumerate(levels)}
-        self.model = model
-        self.clear()
-
-    def clear(self) -> None:
-        self.last: dict[str, int] = {}
-        self.scale, self.piece, self.source, self.nodes = array("d"), array("i"), array("i"), 0
-
-    def _node(self, choices: list[tuple[float, int, int]]) -> int:
-        """Add a node; ``choices`` are mass, piece and the node before it (-1 for the start)."""
-        total, run = sum(c[0] for c in choices), 0.0
-        for mass, piece, source in choices:
-            run += mass
-            self.scale.append(self.nodes + run / total)
-            self.piece.append(piece)
-            self.source.append(source)
-        self.scale[-1] = self.nodes + 1.0
-        self.nodes += 1
-        return self.nodes - 1
-
-    def add(self, text: str) -> None:
-        weight, ids, longest = self.weight, self.model.ids, self.model.longest
-        mass, node = [1.0], [-1]
-        for end in range(1, len(text) + 1):
-            choices = []
-            for start in range(max(0, end - longest), end):
-                piece = text[start:end]
-                if piece in weight:
-                    choices.append((mass[start] * weight[piece], ids[piece], node[start]))
-            if text[end - 1] not in weight:
-                raw = text[end - 1].replace(_LITERAL_MARK, SPACE).encode()
-                at = node[end - 1]
-                for byte in raw[:-1]:
-                    at = self._node([(1.0, self.model.byte_ids[byte], at)])
-                choices.append((mass[end - 1] * weight[SPACE] * 1e-6, self.model.byte_ids[raw[-1]], at))
-            total = sum(c[0] for c in choices)
-            mass.append(total)
-            node.append(self._node(choices))
-            if total < 1e-200:  # long pre-tokens: only the proportions matter
-                mass = [m / total for m in mass]
-        self.last[text] = node[-1]
+        self.scores = (-sharpness * np.log((np.arange(len(pieces)) + 2) * np.log(len(pieces) + 2)))[order]
+        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe[names >> np.uint64(44)] = True
+        self.byte_ids = np.array(model.byte_ids)
 
     def sample(self, texts: list[str | None], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts in a row, and the number of each text's pieces."""
         parts = [pre_tokens((t or "").replace(SPACE, _LITERAL_MARK)) for t in texts]
-        if len(self.last) > CACHE_SIZE:
-            self.clear()
-        for part in set().union(*parts).difference(self.last):
-            self.add(part)
-        sizes = np.array([len(p) for p in parts])
-        at = np.fromiter((self.last[p] for part in parts for p in part), np.int64, int(sizes.sum()))
-        place = np.arange(len(at)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        lattices = Lattices(self, list(set().union(*parts)))
+        sizes = np.array([len(p) for p in parts], np.int64)
+        at = np.fromiter((lattices.last[p] for part in parts for p in part), np.int64, int(sizes.sum()))
+        place = ranges(np.zeros(len(sizes), np.int64), sizes)
         seed = mix(np.repeat(keys, sizes) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        scale, piece, source = (np.frombuffer(a, d) for a, d in ((self.scale, np.float64), (self.piece, np.int32), (self.source, np.int32)))
         steps, length, active = [], np.zeros(len(at), np.int64), np.arange(len(at))
         while len(active):
             seed = mix(seed + np.uint64(0xD1B54A32D192ED03))
-            edge = np.searchsorted(scale, at + (seed >> np.uint64(11)) * 2.0 ** -53, side="right")
-            steps.append((active, piece[edge]))
+            chance, choice = (seed >> np.uint64(11)) * 2.0 ** -53, lattices.first[at]
+            on = np.flatnonzero(chance >= lattices.upto[choice])
+            while len(on):
+                choice[on] += 1
+                on = on[chance[on] >= lattices.upto[choice[on]]]
+            steps.append((active, lattices.piece[choice]))
             length[active] += 1
-            at = source[edge].astype(np.int64)
+            at = lattices.source[choice]
             more = at >= 0
             active, at, seed = active[more], at[more], seed[more]
         ends = np.cumsum(length)
-        out = np.zeros(int(length.sum()), np.int32)
+        out = np.zeros(int(length.sum()), np.int64)
         for step, (who, pieces) in enumerate(steps):
             out[ends[who] - 1 - step] = pieces
-        before = np.r_[0, ends][np.r_[0, np.cumsum(sizes)]]
-        return out, np.diff(before)
+        return self._spell(out, np.diff(np.r_[0, ends][np.r_[0, np.cumsum(sizes)]]))
+
+    def _spell(self, pieces: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Replace single characters by their byte pieces."""
+        at = np.flatnonzero(pieces >= CHARACTER)
+        kinds, which = np.unique(pieces[at], return_inverse=True)
+        raw = [chr(c - CHARACTER).replace(_LITERAL_MARK, SPACE).encode() for c in kinds.tolist()]
+        width = np.ones(len(pieces), np.int64)
+        n_bytes = np.array([len(r) for r in raw], np.int64)
+        width[at] = n_bytes[which]
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        out, begin = np.repeat(pieces, width), np.cumsum(width) - width
+        spelled = self.byte_ids[np.frombuffer(b"".join(raw), np.uint8)] if raw else np.zeros(0, np.int64)
+        out[ranges(begin[at], width[at])] = spelled[ranges((np.cumsum(n_bytes) - n_bytes)[which], width[at])]
+        return out.astype(np.int32), np.bincount(row, width, len(sizes)).astype(np.int64)
 
 
 def encode_sampled(docs: DataFrame, model_path: str, key: str = "doc_id", sharpness: float = SHARPNESS) -> DataFrame:
@@ -119,13 +155,13 @@ def encode_sampled(docs: DataFrame, model_path: str, key: str = "doc_id", sharpn
     schema = docs.drop("piece_ids").selectExpr("*", "cast(null AS array<int>) AS piece_ids").schema
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattices = Lattices(model, sharpness)
+        sampler = PieceSampler(model, sharpness)
         for whole in batches:
-            for first in range(0, whole.num_rows, 512):
-                batch = whole.slice(first, 512)
+            for first, last in blocks(text_buffers(whole.column("text"))[1], BLOCK_BYTES):
+                batch = whole.slice(first, last - first)
                 seeds = batch.column("__seed").to_numpy().astype(np.uint64)
                 text = batch.column("text")
-                ids, sizes = lattices.sample(text.to_pylist(), seeds)
+                ids, sizes = sampler.sample(text.to_pylist(), seeds)
                 offsets = pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32))
                 lists = pa.ListArray.from_arrays(offsets, pa.array(ids), mask=text.is_null())
                 keep = [c for c in batch.schema.names if c != "__seed"]
