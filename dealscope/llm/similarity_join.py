@@ -29,8 +29,12 @@ from dealscope.session import stored
 
 SHINGLE_WORDS = 5
 PERCENT = 80  # least Jaccard similarity of a link, in hundredths
-BLOCK_SHINGLES = 400_000
+BLOCK_SHINGLES = 1_500_000
 BUCKET_BYTES = 32 << 20
+# Shingles found in so many documents of a sample of this size count as common. They only steer the
+# routing: whatever the sample holds, no link is lost.
+SAMPLE_DOCUMENTS, COMMON_IN = 8192, 4
+MOST_COMMON = 200_000
 _COORDINATES = 32
 _LEAF = 16
 
@@ -62,26 +66,36 @@ class Grouping:
     Sizes fall into classes so that linked sets lie in the same or in
     neighbouring ones. A set is grouped by the scheme of its own class and by
     that of the class below, where it meets its smaller partners.
+
+    A group that is empty or holds ``common`` shingles alone is weak: it would
+    bring together documents that share a passage and nothing else. There are
+    some groups more than needed, so a document with few weak groups need not
+    name them; one with more names all its groups.
     """
 
     percent: int
+    common: np.ndarray  # sorted
 
     def size_class(self, size: np.ndarray) -> np.ndarray:
         return np.floor(np.log(np.maximum(size, 1)) / -np.log(self.percent / 100) + 1e-9).astype(np.int64)
 
     def scheme(self, size_class: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Number of groups, and how many of them may be empty without being named."""
+        """Number of groups, and how many of them may be weak without the document naming them."""
         t = self.percent / 100
         low, high = t ** -size_class.astype(float), t ** -(size_class + 1.0)
         differing = np.floor(high * (1 - t) / t + 1e-6)
-        empty = (differing + 1) * np.exp(-np.maximum(low, 1) / (differing + 1))
-        spare = np.where(differing > 0, np.ceil(empty + 4 * np.sqrt(empty)), 0)
+        spare = np.zeros_like(differing)
+        for _ in range(3):  # more groups are smaller groups, of which more are weak
+            n_groups = differing + 1 + spare
+            weak = n_groups * np.exp(-0.8 * np.maximum(low, 1) / n_groups)
+            spare = np.where(differing > 0, np.minimum(np.ceil(weak + 4 * np.sqrt(weak)), differing + 1), 0)
         return (differing + 1 + spare).astype(np.int64), spare.astype(np.int64)
 
     def keys(self, hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Names of the groups of all sets, and the row of each name."""
         size, found = np.diff(rows), []
         mixed = mix(hashes * np.uint64(0x9E3779B97F4A7C15))
+        rare = self.common[np.maximum(np.searchsorted(self.common, hashes, side="right") - 1, 0)] != hashes if len(self.common) else np.ones(len(hashes), bool)
         for below in (0, 1):
             kind = self.size_class(size) - below
             n_groups, spare = self.scheme(kind)
@@ -92,9 +106,8 @@ class Grouping:
             np.add.at(total, at, mixed)
             row = np.repeat(np.arange(len(size)), n_groups)
             group = np.arange(len(total)) - base[row]
-            filled = np.bincount(at, minlength=len(total)) > 0
-            missing = np.bincount(row[~filled], minlength=len(size))
-            named = filled | (missing > spare)[row]
+            strong = np.bincount(at[rare], minlength=len(total)) > 0
+            named = strong | (np.bincount(row[~strong], minlength=len(size)) > spare)[row]
             name = mix(total + mix((kind[row] * 1_000_003 + group).astype(np.uint64) * np.uint64(0xD1B54A32D192ED03)))
             found.append((name[named], row[named]))
         return tuple(np.concatenate(c) for c in zip(*found))
@@ -125,12 +138,41 @@ def _stars(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return keys[first], docs[first], links
 
 
+def _collapse(links: np.ndarray) -> np.ndarray:
+    """The fewest links that connect the same documents: each to the smallest one it hangs together with."""
+    ids, ends = np.unique(links, return_inverse=True)
+    a, b = ends.reshape(-1, 2).T
+    root, before = np.arange(len(ids)), None
+    while before is None or (root != before).any():
+        before = root.copy()
+        low = np.minimum(root[a], root[b])
+        for end in (a, b):
+            np.minimum.at(root, root[end], low)
+            np.minimum.at(root, end, low)
+        root = root[root]
+    hangs = root != np.arange(len(ids))
+    return np.stack([ids[hangs], ids[root[hangs]]], 1)
+
+
+def common_shingles(docs: DataFrame, n_docs: int, n: int) -> np.ndarray:
+    """Hashes of the most common shingles, by a sample of about ``SAMPLE_DOCUMENTS`` documents."""
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, hashes, _ in _batch_sets(batch, n):
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], ["shingle"])
+
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(-(-n_docs // SAMPLE_DOCUMENTS) or 1)) == 0)
+    counts = sample.select("text").mapInArrow(take, "shingle long").groupBy("shingle").count().where(F.col("count") >= COMMON_IN)
+    most = counts.orderBy(F.desc("count"), "shingle").limit(MOST_COMMON).select("shingle").toArrow()
+    return np.sort(most["shingle"].to_numpy().view(np.uint64))
+
+
 def candidate_links(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """``a, b``: links that connect all documents sharing a group of shingles."""
     spark = docs.sparkSession
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(-(-size // BUCKET_BYTES), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    grouping = Grouping(percent)
+    size, n_docs = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
+    n_buckets = max(-(-(size or 0) // BUCKET_BYTES), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    grouping = Grouping(percent, common_shingles(docs, n_docs, n))
 
     def name_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,6 +183,7 @@ def candidate_links(docs: DataFrame, n: int, percent: int) -> DataFrame:
             if not found:
                 continue
             keys, least, links = _stars(*(np.concatenate(c) for c in zip(*found)))
+            links = _collapse(links)
             out = [(b, k, d, b"") for b, (k, d) in _spread((keys, least), ((keys >> np.uint64(20)) % np.uint64(n_buckets)).astype(np.int64))]
             out += [(b, b"", b"", x) for b, (x,) in _spread((links,), links[:, 0] % n_buckets)]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))]
@@ -149,11 +192,18 @@ def candidate_links(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
     def meet(rows: pa.Table) -> pa.Table:
         keys, ids, links = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in (("keys", np.uint64), ("docs", np.int64), ("links", np.int64)))
-        links = np.unique(np.concatenate([_stars(keys, ids)[2], links.reshape(-1, 2)]), axis=0)
+        links = _collapse(np.concatenate([_stars(keys, ids)[2], links.reshape(-1, 2)]))
+        parts = list(_spread((links,), links[:, 0] % n_buckets))
+        return pa.table({"part": pa.array([p for p, _ in parts], pa.int32()), "links": pa.array([x for _, (x,) in parts], pa.binary())})
+
+    def gather(rows: pa.Table) -> pa.Table:
+        # A document hangs on much the same others in every bucket.
+        links = _collapse(np.frombuffer(b"".join(rows["links"].to_pylist()), np.int64).reshape(-1, 2))
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
     named = docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(name_groups, "bucket int, keys binary, docs binary, links binary")
-    return named.groupBy("bucket").applyInArrow(meet, "a long, b long")
+    return (named.groupBy("bucket").applyInArrow(meet, "part int, links binary")
+            .groupBy("part").applyInArrow(gather, "a long, b long"))
 
 
 class OverlapTree:

@@ -119,9 +119,10 @@ def test_similar_documents_match_brute_force(spark, monkeypatch, n, percent):
 def test_linked_sets_share_a_group():
     rnd = np.random.Generator(np.random.PCG64(5))
     for percent in (80, 90):
-        grouping = similarity_join.Grouping(percent)
         for size in range(1, 400, 7):
             a = np.unique(rnd.integers(0, 1 << 63, size, np.uint64))
+            # Whatever counts as common, at least one group that both name is the same.
+            grouping = similarity_join.Grouping(percent, a[:rnd.integers(0, len(a) + 1)])
             differing = int(len(a) * (100 - percent) / percent)
             for b in (a[:len(a) - int(len(a) * (100 - percent) / 100)], np.unique(np.r_[a, rnd.integers(0, 1 << 63, differing, np.uint64)])):
                 keys, row = grouping.keys(np.r_[a, b], np.array([0, len(a), len(a) + len(b)]))
