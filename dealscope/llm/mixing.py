@@ -21,7 +21,7 @@ from dealscope.session import stored
 WEIGHTS = (3, 1, 2)
 TOTAL_SHARE = 1.5
 MAX_COPIES = 2
-GROUP_ROWS = 4096
+GROUP_ROWS = 1024
 
 
 def source_targets(sizes: dict[str | None, int], weights: tuple[int, ...] = WEIGHTS,
