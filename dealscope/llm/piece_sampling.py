@@ -10,7 +10,9 @@ become byte pieces, which keeps decoding exact.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,26 +22,28 @@ from dealscope.llm.piece_model import SPACE, PieceModel, load_pieces, pre_tokens
 from dealscope.llm.repeats import ranges
 from dealscope.llm.text import SpanHash, blocks, mix, text_buffers
 
-BLOCK_BYTES = 2 << 20  # text whose distinct pre-tokens share one set of lattices
+BLOCK_BYTES = 2 << 20  # text that is sampled at once
+# A worker keeps the lattices of pre-tokens it has met, up to so many choices, and then starts afresh.
+KEPT_CHOICES = 4_000_000
 # 1 samples by the pieces' estimated frequency; higher values come closer to the single best split.
 SHARPNESS = 1.0
-CHARACTER = 1 << 32  # plus a code point: a character that is to be spelled in bytes
+CHARACTER = 1 << 30  # plus a code point: a character that is to be spelled in bytes
 _LITERAL_MARK = "\udfff"  # stands for a "▁" that the text itself holds; never part of valid text
 
 
 class Lattices:
     """The lattices of some distinct pre-tokens in flat arrays, one node behind each character.
 
-    ``first`` and ``count`` give the choices that end at a node; each choice
-    has its piece, the node before it (-1 for the start) and ``upto``, the
-    cumulative probability of the node's choices.
+    ``last`` is the final node of each pre-token and ``first`` the first choice
+    that ends at each node. A choice has its piece, the node before it (-1 for
+    the start) and ``upto``, the cumulative probability of the node's choices.
     """
 
     def __init__(self, sampler: PieceSampler, texts: list[str]):
         chars = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
-        length = np.array([len(t) for t in texts])
+        length = np.array([len(t) for t in texts], np.int64)
         begin = np.cumsum(length) - length
-        self.last = dict(zip(texts, (begin + length - 1).tolist()))
+        self.last = begin + length - 1
         begin, left = np.repeat(begin, length), np.repeat(begin + length, length) - np.arange(len(chars))
         spans, starts, sizes, pieces, scores = SpanHash(mix(chars + np.uint64(1))), [], [], [], []
         room = np.arange(len(chars))  # places from which that many characters follow
@@ -56,32 +60,41 @@ class Lattices:
                 alone[at] = False
                 alone = np.flatnonzero(alone)  # characters that only bytes can spell
                 starts, sizes, scores = [alone], [np.ones(len(alone), np.int64)], [np.full(len(alone), sampler.scores.min() - 10)]
-                pieces = [chars[alone].astype(np.int64) + CHARACTER]
+                pieces = [chars[alone].astype(np.int32) + np.int32(CHARACTER)]
             starts, sizes = starts + [at], sizes + [np.full(len(at), size)]
             pieces, scores = pieces + [sampler.ids[entry]], scores + [sampler.scores[entry]]
         start, end = np.concatenate(starts), np.concatenate(starts) + np.concatenate(sizes) - 1
         order = np.argsort(end, kind="stable")
         start, score, self.piece = start[order], np.concatenate(scores)[order], np.concatenate(pieces)[order]
-        self.source = np.where(start > begin[start], start - 1, -1)
-        self.count = np.bincount(end, minlength=len(chars))
-        self.first = np.cumsum(self.count) - self.count
+        self.source = np.where(start > begin[start], start - 1, -1).astype(np.int32)
+        n_choices = np.bincount(end, minlength=len(chars))
+        self.first = np.cumsum(n_choices) - n_choices
         self.upto = np.empty(len(start))
         mass = np.zeros(len(chars) + 1)  # logarithms; the last entry is for the start
         depth = np.arange(len(chars)) - begin
         by_depth = np.argsort(depth, kind="stable")
         for nodes in np.split(by_depth, np.cumsum(np.bincount(depth))[:-1]) if len(chars) else []:
-            count = self.count[nodes]
-            choices, group = ranges(self.first[nodes], count), np.cumsum(count) - count
+            several = n_choices[nodes]
+            choices, group = ranges(self.first[nodes], several), np.cumsum(several) - several
             value = mass[self.source[choices]] + score[choices]
             most = np.maximum.reduceat(value, group)
-            value = np.exp(value - np.repeat(most, count))
+            value = np.exp(value - np.repeat(most, several))
             total = np.add.reduceat(value, group)
             mass[nodes] = most + np.log(total)
-            self.upto[choices] = value / np.repeat(total, count)
-        for i in range(1, int(self.count.max(initial=0))):
-            at = self.first[self.count > i] + i
+            self.upto[choices] = value / np.repeat(total, several)
+        for i in range(1, int(n_choices.max(initial=0))):
+            at = self.first[n_choices > i] + i
             self.upto[at] += self.upto[at - 1]
-        self.upto[self.first + self.count - 1] = 2.0  # the last choice takes what rounding leaves
+        self.upto[self.first + n_choices - 1] = 2.0  # the last choice takes what rounding leaves
+
+    def extend(self, more: Lattices) -> None:
+        """Take in the lattices of other pre-tokens."""
+        nodes, choices = len(self.first), len(self.piece)
+        self.last = np.concatenate([self.last, more.last + nodes])
+        self.source = np.concatenate([self.source, np.where(more.source < 0, -1, more.source + nodes).astype(np.int32)])
+        self.first = np.concatenate([self.first, more.first + choices])
+        self.piece = np.concatenate([self.piece, more.piece])
+        self.upto = np.concatenate([self.upto, more.upto])
 
 
 class PieceSampler:
@@ -94,19 +107,28 @@ class PieceSampler:
         names = symbols.spans(np.r_[0, ends[:-1]], ends)
         order = np.argsort(names)
         self.names, self.longest = names[order], model.longest
-        self.ids = np.array([model.ids[p] for p in pieces])[order]
+        self.ids = np.array([model.ids[p] for p in pieces], np.int32)[order]
         # Merge ranks stand in for frequency ranks: the share of the r-th piece falls as 1 / r.
         self.scores = (-sharpness * np.log((np.arange(len(pieces)) + 2) * np.log(len(pieces) + 2)))[order]
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[names >> np.uint64(44)] = True
-        self.byte_ids = np.array(model.byte_ids)
+        self.byte_ids = np.array(model.byte_ids, np.int32)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers = defaultdict(count().__next__)  # of the pre-tokens met, in order
+        self.lattices = Lattices(self, [])
 
     def sample(self, texts: list[str | None], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts in a row, and the number of each text's pieces."""
         parts = [pre_tokens((t or "").replace(SPACE, _LITERAL_MARK)) for t in texts]
-        lattices = Lattices(self, list(set().union(*parts)))
+        if len(self.lattices.piece) > KEPT_CHOICES:
+            self._forget()
+        lattices, known = self.lattices, len(self.numbers)
         sizes = np.array([len(p) for p in parts], np.int64)
-        at = np.fromiter((lattices.last[p] for part in parts for p in part), np.int64, int(sizes.sum()))
+        which = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(parts)), np.int64, int(sizes.sum()))
+        lattices.extend(Lattices(self, list(islice(self.numbers, known, None))))
+        at = lattices.last[which]
         place = ranges(np.zeros(len(sizes), np.int64), sizes)
         seed = mix(np.repeat(keys, sizes) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         steps, length, active = [], np.zeros(len(at), np.int64), np.arange(len(at))
@@ -123,7 +145,7 @@ class PieceSampler:
             more = at >= 0
             active, at, seed = active[more], at[more], seed[more]
         ends = np.cumsum(length)
-        out = np.zeros(int(length.sum()), np.int64)
+        out = np.zeros(int(length.sum()), np.int32)
         for step, (who, pieces) in enumerate(steps):
             out[ends[who] - 1 - step] = pieces
         return self._spell(out, np.diff(np.r_[0, ends][np.r_[0, np.cumsum(sizes)]]))
@@ -138,9 +160,9 @@ class PieceSampler:
         width[at] = n_bytes[which]
         row = np.repeat(np.arange(len(sizes)), sizes)
         out, begin = np.repeat(pieces, width), np.cumsum(width) - width
-        spelled = self.byte_ids[np.frombuffer(b"".join(raw), np.uint8)] if raw else np.zeros(0, np.int64)
+        spelled = self.byte_ids[np.frombuffer(b"".join(raw), np.uint8)] if raw else np.zeros(0, np.int32)
         out[ranges(begin[at], width[at])] = spelled[ranges((np.cumsum(n_bytes) - n_bytes)[which], width[at])]
-        return out.astype(np.int32), np.bincount(row, width, len(sizes)).astype(np.int64)
+        return out, np.bincount(row, width, len(sizes)).astype(np.int64)
 
 
 def encode_sampled(docs: DataFrame, model_path: str, key: str = "doc_id", sharpness: float = SHARPNESS) -> DataFrame:

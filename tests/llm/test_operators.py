@@ -60,6 +60,21 @@ def test_sampled_pieces_decode_exactly_and_repeat(spark):
     assert sorted(map(repr, again)) == sorted(repr(r) for r in encoded.collect())
 
 
+def test_kept_lattices_do_not_change_samples(monkeypatch):
+    from dealscope.llm.piece_model import load_pieces
+
+    model, keys = load_pieces(None, model_path()), np.arange(4, dtype=np.uint64)
+    groups = [["the cat", None, "", "é the"], ["", None, "", ""], ["the dog 😀", "cat", "a  b", "the cat"]]
+    kept = piece_sampling.PieceSampler(model, 1.0)
+    together = [kept.sample(texts, keys) for texts in groups]
+    monkeypatch.setattr(piece_sampling, "KEPT_CHOICES", 0)
+    forgetful = piece_sampling.PieceSampler(model, 1.0)
+    for texts, (ids, sizes) in zip(groups, together):
+        for other in (forgetful, piece_sampling.PieceSampler(model, 1.0)):
+            again = other.sample(texts, keys)
+            assert np.array_equal(ids, again[0]) and np.array_equal(sizes, again[1])
+
+
 def test_samples_follow_the_lattice_probabilities():
     from dealscope.llm.piece_model import PieceModel
 
