@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from dealscope import queries as q
@@ -106,3 +108,15 @@ def test_windowed_entries_close_months(spark, scratch):
     got = {(r.dt_month_string, r.stage_id): r.cnt_deals for r in st.read_stage_entries_windowed(
         spark, scratch + "/out").collect()}
     assert got.get(("2024-01", 1)) == 2
+
+
+def test_windowed_entries_drop_rows_of_closed_months(spark, scratch):
+    src = write_tables(spark, scratch + "/src", GOLDEN)
+    enter = lambda deal, month: (deal, datetime(2024, month, 5), "stage_id", "1")
+    for part in ([enter(1, 1)], [enter(2, 6)], [enter(3, 1), enter(4, 6)], [enter(6, 1), enter(7, 6)], [enter(5, 9)]):
+        _arrive(spark, "deal_changes", part, scratch + "/in")
+    changes = st.file_stream(spark, scratch + "/in", "deal_changes", 1)
+    st.run_to_end(st.start_stage_entries_windowed(changes, q._t(spark, src).stages, scratch + "/out", scratch + "/ck"))
+    got = {r.dt_month_string: r.cnt_deals for r in st.read_stage_entries_windowed(spark, scratch + "/out").collect()}
+    # June's first row closes January at the end of the next batch: deal 3 still counts, deal 6 comes too late.
+    assert got == {"2024-01": 2, "2024-06": 3}
