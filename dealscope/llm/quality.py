@@ -64,12 +64,13 @@ def _vote(bad: Column, good: Column | None = None) -> Column:
 def rule_votes() -> dict[str, Column]:
     """The rules as columns over ``text_statistics``. Ratios are of the document's own size.
 
-    Most rules look for one kind of bad text; where they find none, they abstain.
+    Most rules look for one kind of bad text; where they find none, they abstain. Length speaks only
+    for long texts: being short is no fault.
     """
     n, chars = F.greatest(F.col("n_words"), F.lit(1)), F.greatest(F.col("word_chars"), F.lit(1))
     mean_length, distinct = F.col("word_chars") / n, F.col("n_distinct_words") / n
     return {
-        "length": _vote(F.col("n_words") < 20, F.col("n_words") >= 100),
+        "length": _vote(F.lit(False), F.col("n_words") >= 100),
         "word_length": _vote((mean_length < 2) | (mean_length > 14), mean_length.between(3, 10)),
         "symbols": _vote(F.col("n_symbols") / chars > 0.05),
         "capitals": _vote(F.col("n_upper") / chars > 0.4),
@@ -81,16 +82,23 @@ def rule_votes() -> dict[str, Column]:
 
 @dataclass
 class VoteModel:
-    """Share of good documents, and for each rule the chance of each vote (-1, 0, 1) on a good and on a bad one."""
+    """Share of good documents, and for each rule the chance of each vote (-1, 0, 1) on a good and on a bad one.
+
+    ``finds_bad`` tells which rules have cast a bad vote.
+    """
 
     prior: float
     on_good: list[dict[int, float]]
     on_bad: list[dict[int, float]]
+    finds_bad: list[bool]
 
     def evidence(self, rule: int, vote: int) -> float:
-        """What a vote adds to the log-odds of a good document; a good vote never counts against it, nor a bad one for it."""
+        """What a vote adds to the log-odds of a good document.
+
+        A good vote never counts against it, nor a bad one for it, nor the silence of a rule that finds nothing bad.
+        """
         odds = math.log(self.on_good[rule][vote] / self.on_bad[rule][vote])
-        return max(0.0, odds) if vote > 0 else min(0.0, odds) if vote < 0 else odds
+        return max(0.0, odds) if vote > 0 else odds if vote == 0 and self.finds_bad[rule] else min(0.0, odds)
 
     def posterior(self, votes: tuple[int, ...]) -> float:
         odds = math.log(self.prior / (1 - self.prior)) + sum(self.evidence(r, v) for r, v in enumerate(votes))
@@ -105,11 +113,12 @@ def fit_votes(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50) ->
     """
     n_rules = len(patterns[0][0]) if patterns else 0
     chance = [0.05 if -1 in votes else 0.95 for votes, _ in patterns]
-    model = VoteModel(0.5, [], [])
+    finds_bad = [any(votes[r] < 0 for votes, _ in patterns) for r in range(n_rules)]
+    model = VoteModel(0.5, [], [], finds_bad)
     for _ in range(rounds):
         good = sum(p * n for p, (_, n) in zip(chance, patterns))
         total = sum(n for _, n in patterns)
-        model = VoteModel((good + 1) / (total + 2), [], [])
+        model = VoteModel((good + 1) / (total + 2), [], [], finds_bad)
         for r in range(n_rules):
             for share, table in ((lambda p: p, model.on_good), (lambda p: 1 - p, model.on_bad)):
                 votes = {v: 0.5 for v in (-1, 0, 1)}

@@ -11,6 +11,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from dealscope.llm import language_id, mixing, piece_sampling, quality, sharding, token_counts, topk
 from dealscope.llm.queries import PIECE_MODEL
 from dealscope.llm.text import word_count
@@ -132,6 +133,16 @@ def test_bad_text_is_told_from_good(spark):
     assert quality.judge_quality(docs.limit(0)).count() == 0
 
 
+def test_short_clean_prose_is_kept(spark):
+    rnd = random.Random(7)
+    prose = lambda n: " ".join("".join(rnd.choices("abcdefghij", k=rnd.randint(2, 8))) for _ in range(n)) + "."
+    short, long = [prose(rnd.randint(5, 15)) for _ in range(60)], [prose(rnd.randint(60, 300)) for _ in range(300)]
+    junk = [prose(n).replace(" ", "### ") for n in [12, 120] * 15] + ["same word " * n for n in [5, 100] * 15]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(short + long + junk)], DOCS)
+    kept = {r.doc_id for r in corpus_pipeline.keep_good_documents(spark, docs, "").collect()}
+    assert kept == set(range(360))
+
+
 def test_repeats_are_counted_in_whole_texts(spark):
     text = "a b c d a b c\nx\n\nx\n \n x"
     row = quality.text_statistics(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
