@@ -9,6 +9,7 @@ highest mean probability over its words.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,6 +26,9 @@ FEATURE_BITS = 17
 RUN = 16  # words taken from one document before a training sequence may change to another
 UNDETERMINED = "und"
 CACHE_SIZE = 500_000
+# Scripts that put no blanks between words, in parts about as long as a word: kana and Han; Thai, Lao, Burmese and Khmer.
+UNSPACED = re.compile("[\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]{1,2}"
+                      "|[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff]{1,4}")
 
 
 def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -99,14 +103,17 @@ class Chains:
 
 
 def _letters_only(text: str) -> list[str]:
-    return [w for w in text.lower().split() if w.upper() != w]
+    """The words that hold a letter of any script, in small letters."""
+    text = text.lower() if text.isascii() else UNSPACED.sub(r" \g<0> ", text.lower())
+    return [w for w in text.split() if w.isalpha() or any(map(str.isalpha, w))]
 
 
 def fit(texts: list[tuple[str, str]], rounds: int = 40, rate: float = 0.3) -> LanguageModel:
     """Learn from ``(text, language)`` pairs.
 
     Runs of words from different documents are strung together, so that the
-    transitions see changes of language. Maximises the conditional likelihood
+    transitions see changes of language; a document shorter than a run is
+    repeated to fill one. Maximises the conditional likelihood
     by full-gradient steps of adaptive size.
     """
     languages = sorted({lang for _, lang in texts})
@@ -114,6 +121,8 @@ def fit(texts: list[tuple[str, str]], rounds: int = 40, rate: float = 0.3) -> La
     runs, labels = [], []
     for text, lang in texts:
         ids = [index.setdefault(w, len(index)) for w in _letters_only(text)]
+        if 0 < len(ids) < RUN:
+            ids = (ids * RUN)[:RUN]
         for i in range(0, len(ids) - RUN + 1, RUN):
             runs.append(ids[i:i + RUN])
             labels.append(languages.index(lang))
@@ -171,8 +180,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the mean probability of the predicted language over the words
     with letters. Texts that are NULL or have no letter get ``und`` and 0; so
-    does every text if the model knows no language. Words of writing systems
-    without letter case count as a group of their own: they vote if no cased word is there.
+    does every text if the model knows no language.
     """
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int] = {}
@@ -182,7 +190,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 batch = whole.slice(begin, 2048)
                 texts = batch.column("text").to_pylist()
                 words = [_letters_only(t) if t else [] for t in texts]
-                words = [w or [x for x in (t or "").split() if any(map(str.isalpha, x))] for w, t in zip(words, texts)]
                 new = list(set().union(*words).difference(known))
                 if len(known) + len(new) > CACHE_SIZE:
                     known, table, new = {}, model.emissions([]), list(set().union(*words))

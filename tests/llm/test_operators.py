@@ -179,3 +179,19 @@ def test_languages_of_held_out_and_mixed_text(spark):
     assert all(got[r[0]].lang_pred == r[2] and 0 <= got[r[0]].score <= 1 for r in rows)
     nothing = language_id.identify_languages(spark.createDataFrame(rows, DOCS), language_id.fit([])).collect()
     assert {r.lang_pred for r in nothing} == {"und"}
+
+
+def test_languages_without_letter_case(spark):
+    rnd = random.Random(8)
+    # Made-up languages: two share a script without letter case, one puts no blanks between words, one is Latin.
+    letters = {"aa": "אבגדהוזח", "bb": "חטיכלמנס", "cc": "天地玄黄宇宙洪荒", "dd": "bdgklmno"}
+    word = lambda lang: "".join(rnd.choices(letters[lang], k=4))
+    text = lambda lang, n: ("" if lang == "cc" else " ").join(word(lang) for _ in range(n))
+    model = language_id.fit([(text(lang, n), lang) for lang in letters for n in [60, 6] * 20])
+    rows = [(i, text(lang, 12), lang, None, None) for i, lang in enumerate([*letters] * 5)]
+    rows += [(100 + i, f"{text('dd', 3)} {text(lang, 20)} {text('dd', 2)}", lang, None, None) for i, lang in enumerate(["aa", "bb", "cc"])]
+    got = {r.doc_id: r.lang_pred for r in language_id.identify_languages(spark.createDataFrame(rows, DOCS), model).collect()}
+    assert got == {r[0]: r[2] for r in rows}
+    short = language_id.fit([(text(lang, 5), lang) for lang in letters for _ in range(60)])
+    got = {r.doc_id: r.lang_pred for r in language_id.identify_languages(spark.createDataFrame(rows, DOCS), short).collect()}
+    assert got == {r[0]: r[2] for r in rows}
