@@ -1,10 +1,9 @@
-"""Removing repeated word sequences by relative Lempel-Ziv parsing.
+"""Removing repeated word sequences by an index of word windows.
 
 The pieces of a bucket form its reference, laid out by document and indexed by
-the place where each word window first occurs. Every piece is factored against
-it from the left: a factor goes on while the next window continues at the next
-place of the reference. Factors are as long as a window at least, and where
-one ends the index is asked anew, so no match across a factor boundary is lost.
+the place where each word window first occurs. Every window is looked up, and
+that alone decides what repeats. Windows that continue at neighbouring places
+of the reference form a factor, whose words are compared one by one.
 """
 
 from __future__ import annotations
