@@ -8,8 +8,8 @@ candidates, and candidates that hang together form a neighbourhood.
 *Joining.* Within a neighbourhood each document is a point: its number of
 shingles in each of a few hash groups. The points are indexed in an R-tree
 whose boxes bound every overlap by the summed minima of coordinates. Only
-pairs that survive the bound, and that no chain of links connects yet, have
-their sets compared. Large neighbourhoods are cut into blocks, and every pair of
+pairs that survive the bound have their sets compared; where components alone
+are asked for, pairs that a chain of links connects already are left out. Large neighbourhoods are cut into blocks, and every pair of
 blocks is a task of bounded size.
 """
 
@@ -224,8 +224,8 @@ class OverlapTree:
         """Whether sets of these summed sizes reach the threshold with this overlap."""
         return 100 * overlap >= self.percent * (sizes - overlap)
 
-    def links(self, side: np.ndarray | None = None) -> list[tuple[int, int]]:
-        """Links that connect all sets which links connect; with ``side``, only links between different sides count."""
+    def links(self, side: np.ndarray | None = None, every: bool = False) -> list[tuple[int, int]]:
+        """Links that connect all sets which links connect, or ``every`` link; with ``side``, only links between different sides count."""
         root, found = np.arange(len(self.sets)), []
         for i in range(len(self.begin)):
             bound = np.minimum(self.upper[i], self.upper[i:]).sum(1)
@@ -234,6 +234,8 @@ class OverlapTree:
                 open_ = root[a][:, None] != root[b]
                 if side is not None:
                     open_ &= side[a][:, None] != side[b]
+                if i == j:
+                    open_ = np.triu(open_)
                 if not open_.any():
                     continue
                 bound = np.minimum(self.points[a][:, None], self.points[b]).sum(2)
@@ -245,12 +247,13 @@ class OverlapTree:
                     at = np.minimum(np.searchsorted(other, one), len(other) - 1)
                     if self.enough(np.count_nonzero(other[at] == one), len(one) + len(other)):
                         found.append((x, y))
-                        root[root == root[y]] = root[x]
+                        if not every:
+                            root[root == root[y]] = root[x]
         return found
 
 
-def _verify(rows: pa.Table, percent: int) -> pa.Table:
-    """Links within every task of the rows."""
+def _verify(rows: pa.Table, percent: int, every: bool) -> pa.Table:
+    """Links within every task of the rows: as many as connect them, or ``every`` one."""
     task = rows["task"].to_numpy()
     order = np.argsort(task, kind="stable")
     ids, side = rows["doc_id"].to_numpy(), rows["side"].to_numpy()
@@ -258,13 +261,13 @@ def _verify(rows: pa.Table, percent: int) -> pa.Table:
     out = []
     for part in np.split(order, np.flatnonzero(np.diff(task[order])) + 1):
         between = side[part] if len(set(side[part].tolist())) > 1 else None
-        out += [(ids[part[x]], ids[part[y]]) for x, y in OverlapTree([sets[i] for i in part], percent).links(between)]
+        out += [(ids[part[x]], ids[part[y]]) for x, y in OverlapTree([sets[i] for i in part], percent).links(between, every)]
     links = np.array(out, np.int64).reshape(-1, 2)
     return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
 
-def similar_documents(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` of every row.
+def similar_documents(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = PERCENT, count_links: bool = False) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` of every row; with ``count_links`` also ``n_links``, to how many other rows with an id it links.
 
     Two documents link when their sets of ``n``-word shingles have a Jaccard
     similarity of at least ``percent`` / 100; ``component_id`` is the smallest
@@ -295,7 +298,7 @@ def similar_documents(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = PE
     described = stored(docs.mapInArrow(describe, "doc_id long, n_shingles long, mark1 long, mark2 long"), "shingle-counts")
     marks = ["n_shingles", "mark1", "mark2"]
     # Of documents with the same set, the first stands for all.
-    classes = described.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*marks).agg(F.min("doc_id").alias("first_id"))
+    classes = described.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*marks).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_equal"))
     hoods = component_roots(candidate_links(docs, n, percent))
     hoods = hoods.unionByName(hoods.select(F.col("component").alias("node"), "component").distinct())
     members = classes.join(hoods, F.col("first_id") == F.col("node")).select("first_id", "n_shingles", F.col("component").alias("hood"))
@@ -309,9 +312,19 @@ def similar_documents(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = PE
              .withColumn("task", F.xxhash64("hood", F.least("side", "other"), F.greatest("side", "other"))))
     n_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
     links = (tasks.select("doc_id", "shingles", "side", "task", F.pmod("task", F.lit(n_parts)).alias("part"))
-             .groupBy("part").applyInArrow(lambda rows: _verify(rows, percent), "a long, b long"))
+             .groupBy("part").applyInArrow(lambda rows: _verify(rows, percent, count_links), "a long, b long"))
+    found = ["doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")]
+    near = []
+    if count_links:
+        # A block pair may find a link that one of its blocks finds by itself.
+        links = stored(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        others = (both.join(classes.select(F.col("first_id").alias("b"), "n_equal"), "b")
+                  .groupBy(F.col("a").alias("first_id")).agg(F.sum("n_equal").alias("n_near")))
+        classes = classes.join(others, "first_id", "left")
+        near = [(F.col("n_equal") + F.coalesce("n_near", F.lit(0))).alias("n_near")]
+        found.append(F.coalesce(F.col("n_near") - F.col("doc_id").isNotNull().cast("long"), F.lit(0)).alias("n_links"))
     roots = component_roots(links)
     classes = classes.join(roots, F.col("first_id") == F.col("node"), "left").select(
-        *marks, F.coalesce("component", "first_id").alias("component_id"))
-    return described.join(classes, marks, "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+        *marks, F.coalesce("component", "first_id").alias("component_id"), *near)
+    return described.join(classes, marks, "left").select(*found)

@@ -105,15 +105,19 @@ def test_similar_documents_match_brute_force(spark, monkeypatch, n, percent):
     for r in rows:
         w = WORD.findall((r[1] or "").encode().lower())
         sets[r[0]] = {tuple(w[i:i + n]) for i in range(len(w) - n + 1)} or ({tuple(w)} if w else set())
-    root = {i: i for i in sets}
+    root, n_links = {i: i for i in sets}, dict.fromkeys(sets, 0)
     for a in sets:
         for b in sets:
             shared = len(sets[a] & sets[b])
-            if a < b and shared and 100 * shared >= percent * len(sets[a] | sets[b]) and root[a] != root[b]:
+            if a < b and shared and 100 * shared >= percent * len(sets[a] | sets[b]):
+                n_links[a] += 1
+                n_links[b] += 1
                 low, high = sorted((root[a], root[b]))
                 root = {i: low if x == high else x for i, x in root.items()}
     got = similarity_join.similar_documents(spark.createDataFrame(rows, SCHEMA), n, percent).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), root[i]) for i, s in sets.items()}
+    got = similarity_join.similar_documents(spark.createDataFrame(rows, SCHEMA), n, percent, count_links=True).collect()
+    assert {r.doc_id: (r.component_id, r.n_links) for r in got} == {i: (root[i], n_links[i]) for i in sets}
 
 
 def test_linked_sets_share_a_group():
