@@ -24,20 +24,23 @@ class PieceModel:
         self.longest = max(map(len, self.scores))
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """A small file from any file system that Spark reads, or else from the driver's own disk."""
+    if "://" in path:
+        return bytes(spark.read.format("binaryFile").load(path).first().content)
+    with open(path, "rb") as file:
+        return file.read()
+
+
 def load_pieces(spark: SparkSession, path: str) -> PieceModel:
-    """Read the model at ``path``, on any file system that Spark reads or else on the driver's own disk.
+    """Read the model at ``path``.
 
     Supports models as they are common for language models: identity
     normalisation, a blank added in front, byte fallback, and blanks only at
     the start of a piece.
     """
-    if "://" in path:
-        content = spark.read.format("binaryFile").load(path).first().content
-    else:
-        with open(path, "rb") as file:
-            content = file.read()
     proto = sentencepiece_model_pb2.ModelProto()
-    proto.ParseFromString(bytes(content))
+    proto.ParseFromString(read_file(spark, path))
     spec, kinds = proto.normalizer_spec, sentencepiece_model_pb2.ModelProto.SentencePiece
     normal = {p.piece: (p.score, i) for i, p in enumerate(proto.pieces) if p.type == kinds.NORMAL}
     byte_ids = [i for i, p in enumerate(proto.pieces) if p.type == kinds.BYTE]

@@ -7,11 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.llm import (language_id, mixing, phrase_dedup, piece_sampling, quality, sharding,
+from dealscope.llm import (language_id, mixing, packing, phrase_dedup, piece_sampling, quality, sharding,
                            similarity_join, suffix_dedup, token_counts, topk)
 from dealscope.llm.text import word_count
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 4096
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
 
@@ -24,6 +25,12 @@ def _piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
 
 
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each document stands in the packed training sequences, with a checksum of its ids."""
+    pieces = packing.pack_documents(documents(spark, root), os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
 def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without the byte strings that earlier documents hold."""
     found = suffix_dedup.remove_repeated_bytes(documents(spark, root).select("doc_id", "text"))
