@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.llm import (language_id, mixing, packing, phrase_dedup, piece_sampling, quality, sharding,
+from dealscope.llm import (language_id, lexical_search, mixing, packing, phrase_dedup, piece_sampling, quality, sharding,
                            similarity_join, suffix_dedup, token_counts, topk)
 from dealscope.llm.text import word_count
 
@@ -94,3 +94,8 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     chosen = mixing.choose_copies(documents(spark, root), word_count(F.col("text")))
     return chosen.select("doc_id", "size", "source_size", "target",
                          (F.col("copies") * F.col("size")).alias("taken"), "source")
+
+
+def item_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that best match the terms of each benchmark item."""
+    return lexical_search.search_documents(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))

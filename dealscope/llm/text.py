@@ -103,10 +103,11 @@ class SpanHash:
         return mix((self.sums[k:k + m] - self.sums[:m]) * _powers(_INVERSE, m))
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               is_separator: np.ndarray = _IS_SEPARATOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all words, and for each row the offset of its first word (plus the total)."""
     inside = np.zeros(len(data) + 2, bool)
-    np.logical_not(_IS_SEPARATOR[data], out=inside[1:-1])
+    np.logical_not(is_separator[data], out=inside[1:-1])
     edge = inside[1:] != inside[:-1]
     # Adjacent rows may touch without a separator; a row edge inside a run ends one word and starts another.
     cuts = np.unique(offsets[1:-1])
