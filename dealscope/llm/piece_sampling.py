@@ -22,15 +22,24 @@ from dealscope.llm.piece_model import SPACE, PieceModel, load_pieces, pre_tokens
 from dealscope.llm.repeats import ranges
 from dealscope.llm.text import SpanHash, blocks, mix, text_buffers
 
-BLOCK_BYTES = 2 << 20  # text that is sampled at once
-# A worker keeps the lattices of pre-tokens it has met, up to so many choices, and then starts afresh.
-KEPT_CHOICES = 4_000_000
+BLOCK_BYTES = 1 << 19  # text that is sampled at once
+# A worker keeps the lattices of pre-tokens it has met. Before a block it starts afresh if they have more choices than this.
+KEPT_CHOICES = 3_000_000
+LATTICE_CHARS = 1 << 17  # characters whose lattices are built at once
+LONGEST_PART = 256  # characters; longer pre-tokens are cut into such parts, each with a lattice of its own
 # 1 samples by the pieces' estimated frequency; higher values come closer to the single best split.
 SHARPNESS = 1.0
 CHARACTER = 1 << 30  # plus a code point: a character that is to be spelled in bytes
 _LITERAL_MARK = "\udfff"  # stands for a "▁" that the text itself holds; never part of valid text
 
 
+def short_parts(pieces: list[str]) -> list[str]:
+    """The same text with no part longer than ``LONGEST_PART``."""
+    if max(map(len, pieces), default=0) <= LONGEST_PART:
+        return pieces
+    return [p[i:i + LONGEST_PART] for p in pieces for i in range(0, len(p), LONGEST_PART)]
+
+
 class Lattices:
     """The lattices of some distinct pre-tokens in flat arrays, one node behind each character.
 
@@ -121,13 +130,15 @@ class PieceSampler:
 
     def sample(self, texts: list[str | None], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts in a row, and the number of each text's pieces."""
-        parts = [pre_tokens((t or "").replace(SPACE, _LITERAL_MARK)) for t in texts]
+        parts = [short_parts(pre_tokens((t or "").replace(SPACE, _LITERAL_MARK))) for t in texts]
         if len(self.lattices.piece) > KEPT_CHOICES:
             self._forget()
         lattices, known = self.lattices, len(self.numbers)
         sizes = np.array([len(p) for p in parts], np.int64)
         which = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(parts)), np.int64, int(sizes.sum()))
-        lattices.extend(Lattices(self, list(islice(self.numbers, known, None))))
+        new = list(islice(self.numbers, known, None))
+        for first, last in blocks(np.cumsum([0, *map(len, new)]), LATTICE_CHARS):
+            lattices.extend(Lattices(self, new[first:last]))
         at = lattices.last[which]
         place = ranges(np.zeros(len(sizes), np.int64), sizes)
         seed = mix(np.repeat(keys, sizes) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -165,19 +176,38 @@ class PieceSampler:
         return out, np.bincount(row, width, len(sizes)).astype(np.int64)
 
 
-def encode_sampled(docs: DataFrame, model_path: str, key: str = "doc_id", sharpness: float = SHARPNESS) -> DataFrame:
+class PieceDecoder:
+    """Turns piece ids back into text."""
+
+    def __init__(self, model: PieceModel):
+        self.raw = [b""] * (max([*model.ids.values(), *model.byte_ids]) + 1)
+        for piece, i in model.ids.items():
+            self.raw[i] = piece.replace(SPACE, " ").encode()
+        for byte, i in enumerate(model.byte_ids):
+            self.raw[i] = bytes([byte])
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        return pa.array([None if ids.values is None else b"".join(map(self.raw.__getitem__, ids.values.to_numpy().tolist()))[1:].decode()
+                         for ids in lists], pa.string())
+
+
+def encode_sampled(docs: DataFrame, model_path: str, key: str = "doc_id", sharpness: float = SHARPNESS,
+                   decoded: str | None = None) -> DataFrame:
     """``docs`` with ``piece_ids`` (array<int>) added: a sampled segmentation of the whole text.
 
     NULL text gives NULL, empty text an empty array. Rows with equal key and
-    text get equal pieces; a NULL key is one more key. A column of ``docs``
-    named ``piece_ids`` is replaced.
+    text get equal pieces; a NULL key is one more key. Runs of over 256 characters without a blank are cut into
+    parts of that length, which no piece spans. ``decoded`` names a column for the text that the pieces decode
+    to, as a check in the same pass. Columns of ``docs`` with the new names are replaced.
     """
     model = load_pieces(docs.sparkSession, model_path)
-    rows = docs.drop("piece_ids").selectExpr("*", f"xxhash64(`{key}`) AS __seed")
-    schema = docs.drop("piece_ids").selectExpr("*", "cast(null AS array<int>) AS piece_ids").schema
+    docs = docs.drop("piece_ids", *[decoded] * bool(decoded))
+    rows = docs.selectExpr("*", f"xxhash64(`{key}`) AS __seed")
+    schema = docs.selectExpr("*", "cast(null AS array<int>) AS piece_ids", *[f"cast(null AS string) AS `{decoded}`"] * bool(decoded)).schema
+    kept = docs.columns
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = PieceSampler(model, sharpness)
+        sampler, decoder = PieceSampler(model, sharpness), PieceDecoder(model)
         for whole in batches:
             for first, last in blocks(text_buffers(whole.column("text"))[1], BLOCK_BYTES):
                 batch = whole.slice(first, last - first)
@@ -185,9 +215,10 @@ def encode_sampled(docs: DataFrame, model_path: str, key: str = "doc_id", sharpn
                 text = batch.column("text")
                 ids, sizes = sampler.sample(text.to_pylist(), seeds)
                 offsets = pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32))
-                lists = pa.ListArray.from_arrays(offsets, pa.array(ids), mask=text.is_null())
-                keep = [c for c in batch.schema.names if c != "__seed"]
-                yield pa.RecordBatch.from_arrays([batch.column(c) for c in keep] + [lists], keep + ["piece_ids"])
+                columns = [batch.column(c) for c in kept] + [pa.ListArray.from_arrays(offsets, pa.array(ids), mask=text.is_null())]
+                if decoded:
+                    columns.append(decoder.decode(columns[-1]))
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     return rows.mapInArrow(encode, schema)
 
@@ -199,14 +230,8 @@ def decode_pieces(rows: DataFrame, model_path: str, into: str = "decoded") -> Da
     schema = kept.selectExpr("*", f"cast(null AS string) AS `{into}`").schema
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw = [b""] * (max([*model.ids.values(), *model.byte_ids]) + 1)
-        for piece, i in model.ids.items():
-            raw[i] = piece.replace(SPACE, " ").encode()
-        for byte, i in enumerate(model.byte_ids):
-            raw[i] = bytes([byte])
+        decoder = PieceDecoder(model)
         for batch in batches:
-            texts = [None if ids is None else b"".join(map(raw.__getitem__, ids))[1:].decode()
-                     for ids in (x.as_py() if x.values is None else x.values.to_numpy().tolist() for x in batch.column("piece_ids"))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, into])
+            yield pa.RecordBatch.from_arrays([*batch.columns, decoder.decode(batch.column("piece_ids"))], [*batch.schema.names, into])
 
     return kept.mapInArrow(decode, schema)

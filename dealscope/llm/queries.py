@@ -64,8 +64,7 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Sampled piece ids of each document, and whether they decode to its exact text."""
-    encoded = piece_sampling.encode_sampled(documents(spark, root).select("doc_id", "text"), _piece_model())
-    decoded = piece_sampling.decode_pieces(encoded, _piece_model())
+    decoded = piece_sampling.encode_sampled(documents(spark, root).select("doc_id", "text"), _piece_model(), decoded="decoded")
     return decoded.select("doc_id", F.coalesce(F.size("piece_ids"), F.lit(0)).alias("n_pieces"), "piece_ids",
                           F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"))
 
