@@ -139,6 +139,24 @@ def relationship(table: str, column: str, parent: str, parent_key: str) -> Rule:
     return Rule(table, column, "relationships", parent=parent, parent_key=parent_key)
 
 
+def _failing_values(df: DataFrame, rules: Sequence[tuple[int, Rule]]) -> DataFrame:
+    """``rule, value`` for all rules of one table in one pass: what fails a rule, or for unique ones every value."""
+    found = []
+    for i, r in rules:
+        value = F.col(r.column)
+        text, shown = _value(df, r.column, r.lower), value.cast("string")
+        if r.check == "not_null":
+            fails, shown = value.isNull(), F.lit(None).cast("string")
+        elif r.check == "accepted_values":
+            fails, shown = text.isNotNull() & ~text.isin(list(r.values)), text
+        elif r.check == "relationships":  # flagged by the join before
+            fails, shown = value.isNotNull() & F.col(f"_hit{i}").isNull(), F.lit(None).cast("string")
+        else:
+            fails = value.isNotNull()
+        found.append(F.when(fails, F.struct(F.lit(i).alias("rule"), shown.alias("value"))))
+    return df.select(F.explode(F.array_compact(F.array(*found))).alias("f")).select("f.rule", "f.value")
+
+
 def quality_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule],
                    max_parent_rows: int = PARENT_BROADCAST_MAX_ROWS) -> DataFrame:
     """Failures per rule: ``table_name``, ``column_name``, ``check_name``, ``failures``.
@@ -146,55 +164,39 @@ def quality_report(tables: Mapping[str, DataFrame], rules: Sequence[Rule],
     not_null counts NULL rows; unique counts distinct non-NULL values on
     more than one row; accepted_values counts distinct non-NULL values
     outside the list; relationships counts child rows with a non-NULL value
-    missing from the parent. An empty table has no failures. Parents of up to
-    ``max_parent_rows`` rows are broadcast.
+    missing from the parent. An empty table has no failures.
+
+    Every table is read once for all its rules. A parent of up to ``max_parent_rows`` rows is broadcast for that;
+    the rules on a larger one read the table again.
     """
-    parts: list[DataFrame] = []
     by_table: dict[str, list[tuple[int, Rule]]] = {}
+    parts: list[DataFrame] = []
     for i, r in enumerate(rules):
         by_table.setdefault(r.table, []).append((i, r))
     for table, indexed in by_table.items():
         df = tables[table]
-        aggs = []
-        for i, r in indexed:
-            if r.check == "relationships":
-                # A proven-small parent is joined as a broadcast flag, so the check
-                # shares the table's single aggregate pass; a large parent gets
-                # its own anti join below.
-                keys = tables[r.parent].select(F.col(r.parent_key).alias(f"_pk{i}")).distinct()
-                if fits(tables[r.parent].select(r.parent_key), max_parent_rows):
-                    flagged = F.broadcast(keys.withColumn(f"_hit{i}", F.lit(True)))
-                    df = df.join(flagged, df[r.column] == flagged[f"_pk{i}"], "left").drop(f"_pk{i}")
-                    missing = F.col(r.column).isNotNull() & F.col(f"_hit{i}").isNull()
-                    aggs.append(F.sum(F.when(missing, 1).otherwise(0)).cast("bigint").alias(f"r{i}"))
-                else:
-                    n = (check_relationship(df, r.column, tables[r.parent], r.parent_key)
-                         .agg(F.count(F.lit(1)).cast("bigint").alias("failures")))
-                    parts.append(n.select(F.lit(f"r{i}").alias("_rule"), "failures"))
-        for i, r in indexed:
-            if r.check == "not_null":
-                aggs.append(F.sum(F.when(F.col(r.column).isNull(), 1).otherwise(0)).cast("bigint").alias(f"r{i}"))
-            elif r.check == "accepted_values":
-                v = _value(df, r.column, r.lower)
-                aggs.append(F.count_distinct(F.when(v.isNotNull() & ~v.isin(list(r.values)), v))
-                            .cast("bigint").alias(f"r{i}"))
-        if aggs:
-            row = df.agg(*aggs)
-            parts.append(row.unpivot([], list(row.columns), "_rule", "failures"))
-        base = tables[table]
-        for i, r in indexed:
-            if r.check == "unique":
-                n = (base.where(base[r.column].isNotNull()).groupBy(r.column).count()
-                     .where(F.col("count") > 1)
-                     .agg(F.count(F.lit(1)).cast("bigint").alias("failures")))
-                parts.append(n.select(F.lit(f"r{i}").alias("_rule"), "failures"))
-    stacked = parts[0]
+        for i, r in [x for x in indexed if x[1].check == "relationships"]:
+            keys = tables[r.parent].select(F.col(r.parent_key).alias(f"_pk{i}"))
+            if fits(keys, max_parent_rows):
+                flagged = F.broadcast(keys.distinct().withColumn(f"_hit{i}", F.lit(True)))
+                df = df.join(flagged, df[r.column] == flagged[f"_pk{i}"], "left").drop(f"_pk{i}")
+            else:
+                missing = check_relationship(tables[table], r.column, tables[r.parent], r.parent_key)
+                parts.append(missing.select(F.lit(i).alias("rule"), F.lit(None).cast("string").alias("value")))
+                indexed = [x for x in indexed if x[0] != i]
+        if indexed:
+            parts.append(_failing_values(df, indexed))
+    failing = parts[0]
     for p in parts[1:]:
-        stacked = stacked.unionByName(p)
+        failing = failing.unionByName(p)
     spark = next(iter(tables.values())).sparkSession
-    meta = spark.createDataFrame(
-        [(f"r{i}", r.table, r.column, r.check) for i, r in enumerate(rules)],
-        "_rule string, table_name string, column_name string, check_name string")
     # The rule labels are one row per declared rule, a size known here.
-    return (stacked.join(F.broadcast(meta), "_rule")
-            .select("table_name", "column_name", "check_name", F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures")))
+    names = F.broadcast(spark.createDataFrame([(i, r.table, r.column, r.check) for i, r in enumerate(rules)],
+                                              "rule int, table_name string, column_name string, check_name string"))
+    kinds = {check: [i for i, r in enumerate(rules) if r.check == check] for check in ("unique", "accepted_values")}
+    n = F.col("n")
+    failures = F.when(F.col("rule").isin(kinds["unique"]), (n > 1).cast("bigint")).when(F.col("rule").isin(kinds["accepted_values"]), 1).otherwise(n)
+    counted = (failing.groupBy("rule", "value").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("rule").agg(F.sum(failures).alias("failures")))
+    return names.join(counted, "rule", "left").select("table_name", "column_name", "check_name",
+                                                      F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"))

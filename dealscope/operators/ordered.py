@@ -23,7 +23,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 OrderSpec = Sequence[tuple[str | Column, bool]]  # (ascending column, nulls_last)
 
@@ -47,37 +46,6 @@ def day_bucket(ts: str | Column) -> Column:
     return F.to_date(_c(ts))
 
 
-def _filler(dtype) -> Column | None:
-    if isinstance(dtype, NumericType):
-        return F.lit(0).cast(dtype)
-    if isinstance(dtype, StringType):
-        return F.lit("")
-    if isinstance(dtype, DateType):
-        return F.to_date(F.lit("1970-01-01"))
-    if isinstance(dtype, (TimestampType, TimestampNTZType)):
-        return F.lit("1970-01-01 00:00:00").cast(dtype)
-    return None
-
-
-def _grouping_columns(df: DataFrame, keys: Sequence[str]) -> tuple[list[Column], list[str]]:
-    """Non-NULL stand-ins for possibly-NULL columns: a NULL flag plus the value with NULL replaced.
-
-    Partitioning the window and joining the carry on the same plain columns
-    lets the join reuse the window's shuffle instead of re-partitioning the
-    rows on null-safe expressions.
-    """
-    cols, names = [], []
-    for k in keys:
-        filler = _filler(df.schema[k].dataType)
-        if filler is None:
-            cols.append(F.col(k).alias(f"_v_{k}"))
-            names.append(f"_v_{k}")
-        else:
-            cols += [F.col(k).isNull().alias(f"_n_{k}"), F.coalesce(F.col(k), filler).alias(f"_v_{k}")]
-            names += [f"_n_{k}", f"_v_{k}"]
-    return cols, names
-
-
 def with_neighbor(df: DataFrame, keys: Sequence[str], order: OrderSpec, carry: Sequence[str],
                   bucket: Column, out: str, direction: str = "previous") -> DataFrame:
     """Add ``out``: a struct of ``carry`` columns from the previous (or next) row of the same key.
@@ -86,33 +54,47 @@ def with_neighbor(df: DataFrame, keys: Sequence[str], order: OrderSpec, carry: S
     last). ``out`` is NULL for the first (or last) row of a key. Keys may be
     NULL; NULL keys form one group, as in ``GROUP BY``.
 
-    The rows are shuffled once, by (key, bucket). The row at the far edge of
-    each bucket comes from a partial aggregate (``max_by``/``min_by`` of the
-    order key), and the carried edge joins back on the window's own
-    partitioning columns.
+    The source is read once. Neighbours are found within each (key, bucket)
+    first. Only the rows at the edges of buckets then meet by key, two for each
+    bucket, and the first of them finds its neighbour there.
     """
     if direction not in ("previous", "next"):
         raise ValueError("direction must be 'previous' or 'next'")
-    with_bucket = df.withColumn("_bucket", bucket)
-    kcols, key_names = _grouping_columns(with_bucket, keys)
-    bcols, bucket_names = _grouping_columns(with_bucket, ["_bucket"])
-    gnames = [*key_names, *bucket_names]
-    d = (with_bucket.select("*", *kcols, *bcols)
-         .withColumn("_ok", order_key(order))
-         .withColumn("_pl", F.struct(*[F.col(c) for c in carry])))
-    w = Window.partitionBy(*gnames).orderBy("_ok")
-    shift = F.lag if direction == "previous" else F.lead
-    windowed = d.withColumn("_near", shift("_pl").over(w))
-
-    pick = F.max_by if direction == "previous" else F.min_by
-    edges = d.groupBy(*gnames).agg(pick("_pl", "_ok").alias("_edge_pl"))
-    # NULL buckets sort last: the flag (false before true) leads the order.
-    wb = Window.partitionBy(*key_names).orderBy(*bucket_names)
-    carried = edges.select(*gnames, shift("_edge_pl").over(wb).alias("_carry"))
-
-    joined = windowed.join(carried, gnames, "left")
-    result = joined.withColumn(out, F.coalesce(F.col("_near"), F.col("_carry")))
-    return result.drop("_ok", "_bucket", "_pl", "_near", "_carry", *gnames)
+    shift, other = (F.lag, F.lead) if direction == "previous" else (F.lead, F.lag)
+    carried = F.struct(*[F.col(c) for c in carry])
+    inside = Window.partitionBy(*keys, "_bucket").orderBy("_ok")
+    # A struct is never NULL, so NULL means that there is no such row.
+    near = (df.withColumns({"_bucket": bucket, "_ok": order_key(order)})
+            .withColumns({"_near": shift(carried).over(inside), "_entry": shift(carried).over(inside).isNull(),
+                          "_exit": other(F.lit(1)).over(inside).isNull()}))
+    # Rows inside a bucket stay with it; those at its edges share one group for each key.
+    edge = F.col("_entry") | F.col("_exit")
+    across = Window.partitionBy(*keys, edge, F.when(~edge, F.col("_bucket"))).orderBy(
+        "_ok", F.col("_exit") if direction == "previous" else F.col("_entry"))
+    found = F.when(F.col("_entry"), shift(carried).over(across)).otherwise(F.col("_near"))
+    return near.withColumn(out, found).drop("_bucket", "_ok", "_near", "_entry", "_exit")
+
+
+def latest_by_time(df: DataFrame, key: str, time: str, order: OrderSpec, values: dict[str, Column], bucket: Column,
+                   next_time: str) -> DataFrame:
+    """One row for each key and time: the latest of each of ``values`` so far, and the key's next time.
+
+    Rows count in ``order``, which starts with ``time``; of a value, the last one that is not NULL holds.
+    Key and time must be non-NULL. What earlier buckets end with comes from one row for each bucket.
+    """
+    inside = Window.partitionBy(key, "_bucket").orderBy("_ok")
+    rows = df.withColumns({"_bucket": bucket, "_ok": order_key(order)})
+    so_far = {name: F.last(value, ignorenulls=True).over(inside) for name, value in values.items()}
+    rows = rows.select(key, time, "_bucket", *[c.alias(name) for name, c in so_far.items()], F.lead(time).over(inside).alias("_next"),
+                       F.first(time).over(inside).alias("_first"))
+    rows = rows.where(F.col("_next").isNull() | (F.col("_next") != F.col(time)))
+    buckets = Window.partitionBy(key).orderBy("_bucket")
+    earlier = buckets.rowsBetween(Window.unboundedPreceding, -1)
+    ends = rows.where(F.col("_next").isNull()).select(
+        key, "_bucket", F.lead("_first").over(buckets).alias("_later"),
+        *[F.last(name, ignorenulls=True).over(earlier).alias(f"_old_{name}") for name in values])
+    return rows.join(ends, [key, "_bucket"]).select(
+        key, time, F.coalesce("_next", "_later").alias(next_time), *[F.coalesce(name, f"_old_{name}").alias(name) for name in values])
 
 
 def with_running(df: DataFrame, keys: Sequence[str], order: str | Column, value: Column,

@@ -22,7 +22,7 @@ from dealscope.functions import hours_between, latest_key, month_start, month_te
 from dealscope.operators.calendar import month_sequence, time_bounds, with_months
 from dealscope.operators.checks import is_json
 from dealscope.operators.graph import connected_components
-from dealscope.operators.ordered import day_bucket, with_neighbor, with_running
+from dealscope.operators.ordered import day_bucket, latest_by_time, with_neighbor, with_running
 from dealscope.operators.sizing import broadcast_if_small
 from dealscope.plans import audits, models
 from dealscope.plans.models import ADD_TIME, LOST_REASON, STAGE_ID, USER_ID
@@ -53,18 +53,26 @@ def _stage_text(stages: DataFrame) -> DataFrame:
 # -------------------------------------------------------------- deal state
 
 def deal_current_state(stg_changes: DataFrame) -> DataFrame:
-    """Each deal's latest stage, owner and lost reason (latest time wins, ties to the largest text)."""
-    key, t, v = F.col("deal_changed_field"), F.col("deal_change_ts"), F.col("deal_field_new_value")
+    """Each deal's latest stage, owner and lost reason (latest time wins, ties to the largest text).
+
+    A deal's rows are first cut down to one for each logged value, with its latest time.
+    """
+    value, time = F.col("deal_field_new_value"), F.col("_t")
+    kept = F.when(F.col("deal_changed_field").isin(STAGE_ID, USER_ID, LOST_REASON), F.col("deal_changed_field"))
+    values = (stg_changes.where(F.col("deal_id").isNotNull())
+              .groupBy("deal_id", kept.alias("_f"), F.when(kept.isNotNull(), value).alias("_v"))
+              .agg(F.max("deal_change_ts").alias("_t")))
+    along = Window.partitionBy("deal_id").orderBy(F.asc_nulls_first("_t"), F.asc_nulls_first("_v"))
 
     def latest(field_key: str) -> F.Column:
-        return F.max(F.when((key == F.lit(field_key)) & t.isNotNull(), latest_key(t, v)))
+        row = F.when((F.col("_f") == F.lit(field_key)) & time.isNotNull(), F.struct("_v", "_t"))
+        return F.last(row, ignorenulls=True).over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
-    per_deal = (stg_changes.where(F.col("deal_id").isNotNull()).groupBy("deal_id")
-                .agg(latest(STAGE_ID).alias("_st"), latest(USER_ID).alias("_ow"),
-                     latest(LOST_REASON).alias("_lr"), F.max(t).alias("last_change_time")))
-    return per_deal.select(
-        "deal_id", F.col("_st.v").alias("current_stage"), F.col("_st.t").alias("stage_since"),
-        F.col("_ow.v").alias("current_owner"), F.col("_lr.v").alias("lost_reason"), "last_change_time")
+    state = values.select("deal_id", time.alias("last_change_time"), latest(STAGE_ID).alias("_st"), latest(USER_ID).alias("_ow"),
+                          latest(LOST_REASON).alias("_lr"), F.lead(F.lit(1)).over(along).alias("_more"))
+    return state.where(F.col("_more").isNull()).select(
+        "deal_id", F.col("_st._v").alias("current_stage"), F.col("_st._t").alias("stage_since"),
+        F.col("_ow._v").alias("current_owner"), F.col("_lr._v").alias("lost_reason"), "last_change_time")
 
 
 def stage_entries(stg_changes: DataFrame) -> DataFrame:
@@ -347,15 +355,13 @@ def deal_timeline(stg_changes: DataFrame) -> DataFrame:
     fields = {"stage_value": STAGE_ID, "owner_value": USER_ID, "lost_reason": LOST_REASON}
     logged = stg_changes.where(F.col("deal_id").isNotNull() & F.col("deal_change_ts").isNotNull()
                                & F.col("deal_changed_field").isin(list(fields.values())))
-    key = latest_key("deal_change_ts", "deal_field_new_value")
-    data = logged.groupBy("deal_id", F.col("deal_change_ts").alias("valid_from")).agg(
-        *[F.max(F.when(F.col("deal_changed_field") == F.lit(f), key)).alias(f"_{name}") for name, f in fields.items()])
-    day = day_bucket("valid_from")
-    for name in fields:
-        data = with_running(data, ["deal_id"], "valid_from", F.col(f"_{name}"), "max", day, f"_at_{name}")
-    data = with_neighbor(data, ["deal_id"], [("valid_from", True)], ["valid_from"], day, "_next", "next")
-    return data.select("deal_id", "valid_from", F.col("_next.valid_from").alias("valid_to"),
-                       *[F.col(f"_at_{name}.v").alias(name) for name in fields])
+    value = F.col("deal_field_new_value")
+    # Wrapped in a struct, a logged NULL differs from a field without a row.
+    latest = latest_by_time(
+        logged.withColumnRenamed("deal_change_ts", "valid_from"), "deal_id", "valid_from", [("valid_from", True), (value, False)],
+        {name: F.when(F.col("deal_changed_field") == F.lit(f), F.struct(value.alias("v"))) for name, f in fields.items()},
+        day_bucket("valid_from"), "valid_to")
+    return latest.select("deal_id", "valid_from", "valid_to", *[F.col(f"{name}.v").alias(name) for name in fields])
 
 
 def stage_conversion_monthly(stg_changes: DataFrame, stages: DataFrame, days: int = CONVERSION_DAYS) -> DataFrame:

@@ -5,16 +5,16 @@ Each audit returns its findings as a DataFrame. Per-deal questions are
 answered with aggregates (``min``/``max`` of ordered structs, conditional
 sums) rather than self-joins, so map-side partial aggregation collapses a hot
 deal before any shuffle; the one order-dependent audit (stage regressions)
-uses the bucketed neighbour operator.
+counts within each day first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscope.functions import strict_int
-from dealscope.operators.ordered import day_bucket, with_neighbor
+from dealscope.operators.ordered import day_bucket
 from dealscope.plans.models import ADD_TIME, LOST_REASON, STAGE_ID, USER_ID
 
 # Class labels of the overlap audits.
@@ -127,14 +127,15 @@ def initial_stage_distribution(stg_changes: DataFrame) -> DataFrame:
     """Deals counted by their first logged stage value (as text).
 
     First means earliest time (NULL last), ties to the smallest text (NULL
-    last); found with ``min`` of an ordered struct, so no window is needed.
+    last). Each deal's rows are cut down to the earliest time of each value
+    before the shuffle; texts are compared among those few only.
     """
-    rows = stg_changes.where(F.col("deal_changed_field") == F.lit(STAGE_ID))
-    t, v = F.col("deal_change_ts"), F.col("deal_field_new_value")
-    first = rows.groupBy("deal_id").agg(
-        F.min(F.struct(t.isNull().alias("tn"), t.alias("t"), v.isNull().alias("vn"), v.alias("v"))).alias("_f"))
-    return (first.groupBy(F.col("_f.v").alias("initial_deal_stage"))
-            .agg(F.count(F.lit(1)).alias("cnt")))
+    value = F.col("deal_field_new_value")
+    earliest = (stg_changes.where(F.col("deal_changed_field") == F.lit(STAGE_ID))
+                .groupBy("deal_id", value).agg(F.min("deal_change_ts").alias("_t")))
+    order = Window.partitionBy("deal_id").orderBy(F.asc_nulls_last("_t"), F.asc_nulls_last(value))
+    return (earliest.withColumn("_n", F.row_number().over(order)).where(F.col("_n") == 1)
+            .groupBy(value.alias("initial_deal_stage")).agg(F.count(F.lit(1)).alias("cnt")))
 
 
 def last_change_distribution(stg_changes: DataFrame) -> DataFrame:
@@ -157,16 +158,24 @@ def stage_regressions(stg_changes: DataFrame) -> DataFrame:
     """Per deal, how often the integer stage drops below the one logged just before it.
 
     Rows are ordered by time (NULL last), ties by the integer value (NULL
-    last). The previous row is found per (deal, day) with the carry across
-    days, so a deal with a huge history spreads over many tasks.
+    last). Drops are counted within each (deal, day), so a deal with a huge
+    history spreads over many tasks. A day's first and last stage are all
+    that the count across days needs.
     """
     rows = (stg_changes.where(F.col("deal_changed_field") == F.lit(STAGE_ID))
-            .select("deal_id", "deal_change_ts",
+            .select("deal_id", "deal_change_ts", day_bucket("deal_change_ts").alias("_bucket"),
                     strict_int("deal_field_new_value", "stage").alias("_v")))
-    with_prev = with_neighbor(rows, ["deal_id"], [("deal_change_ts", True), ("_v", True)], ["_v"],
-                              day_bucket("deal_change_ts"), "_prev", "previous")
-    return (with_prev.where(F.col("_v") < F.col("_prev._v"))
-            .groupBy("deal_id").agg(F.count(F.lit(1)).alias("count_violations")))
+    order = Window.partitionBy("deal_id", "_bucket").orderBy(F.asc_nulls_last("deal_change_ts"), F.asc_nulls_last("_v"))
+    rows = rows.select("deal_id", "_bucket", "_v", F.lag("_v").over(order).alias("_prev"),
+                       F.lag(F.lit(1)).over(order).alias("_before"), F.lead(F.lit(1)).over(order).alias("_after"))
+    days = rows.groupBy("deal_id", "_bucket").agg(
+        F.count_if(F.col("_v") < F.col("_prev")).alias("_drops"),
+        F.max(F.when(F.col("_before").isNull(), F.col("_v"))).alias("_first"),
+        F.max(F.when(F.col("_after").isNull(), F.col("_v"))).alias("_last"))
+    last = F.lag("_last").over(Window.partitionBy("deal_id").orderBy(F.asc_nulls_last("_bucket")))
+    drops = F.col("_drops") + F.when(F.col("_first") < last, 1).otherwise(0)
+    return (days.withColumn("_drops", drops).groupBy("deal_id").agg(F.sum("_drops").alias("count_violations"))
+            .where(F.col("count_violations") > 0))
 
 
 def late_owner_assignments(stg_changes: DataFrame) -> DataFrame:

@@ -289,7 +289,7 @@ class FunnelStore:
         if not path_exists(spark, f"{pending}/_SUCCESS"):
             new.select("month").distinct().write.mode("overwrite").parquet(pending)
         batch_months = {r.month for r in spark.read.schema("month string").parquet(pending).collect()}
-        (new.select(*ENTRY_SCHEMA.fieldNames()).repartition("month").write.mode("append")
+        (new.select(*ENTRY_SCHEMA.fieldNames()).hint("rebalance", "month").write.mode("append")
          .partitionBy("month").parquet(self._p("entries")))
 
         old_bounds = self._read("bounds", BOUNDS_SCHEMA).where(F.col("batch") != F.lit(batch_id))
@@ -312,7 +312,7 @@ class FunnelStore:
             rows = (grid.join(counts, ["month", "stage_id"], "left")
                     .select(F.col("stage_kpi_name").alias("kpi_name"), F.col("stage_step").alias("funnel_step"),
                             F.coalesce("_n", F.lit(0)).cast("bigint").alias("deals_count"), "month"))
-            (rows.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (rows.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("month").parquet(self._p("funnel")))
         _write_marker(spark, self._p(f"applied/{batch_id}"))
         return True
@@ -374,7 +374,7 @@ class ChangeLogStore:
             part = rows[c].eqNullSafe(merged[c])
             cond = part if cond is None else cond & part
         new = rows.join(merged, cond, "left_anti")
-        new.repartition("change_month").write.mode("append").partitionBy("change_month").parquet(self._p("log"))
+        new.hint("rebalance", "change_month").write.mode("append").partitionBy("change_month").parquet(self._p("log"))
         _write_marker(self.spark, self._p(f"merged/{delivery_id}"))
         return True
 

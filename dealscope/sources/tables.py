@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,8 @@ def read_csv_table(spark: SparkSession, path: str, name: str, multi_line: bool =
     return (spark.read.schema(SCHEMAS[name])
             .option("header", True)
             .option("escape", '"')
-            .option("nullValue", "\u0000")
+            .option("charToEscapeQuoteEscaping", '"')  # else NUL characters in quoted text are lost
+            .option("nullValue", f"null-{uuid.uuid4().hex}")  # a mark that no text holds
             .option("emptyValue", "")
             .option("mode", "FAILFAST")
             .option("multiLine", multi_line)

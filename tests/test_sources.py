@@ -26,6 +26,14 @@ def test_csv_with_crlf_upper_header_quotes_and_json(spark, scratch):
     assert rows[73].field_key == "keeper"
 
 
+def test_control_characters_are_kept(spark, scratch):
+    path = os.path.join(scratch, "stages.csv")
+    with open(path, "w") as f:
+        f.write('stage_id,stage_name\n1,"\x00"\n2,\x00\n3,""\n4,\n5,null\n6,"a\x00""b"\n')
+    rows = {r.stage_id: r.stage_name for r in read_csv_table(spark, path, "stages").collect()}
+    assert rows == {1: "\x00", 2: "\x00", 3: "", 4: None, 5: "null", 6: 'a\x00"b'}
+
+
 def test_bad_csv_row_fails_the_load(spark, scratch):
     path = os.path.join(scratch, "stages.csv")
     with open(path, "w") as f:
