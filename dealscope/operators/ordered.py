@@ -98,19 +98,21 @@ def latest_by_time(df: DataFrame, key: str, time: str, order: OrderSpec, values:
 
 
 def with_running(df: DataFrame, keys: Sequence[str], order: str | Column, value: Column,
-                 agg: str, bucket: Column, out: str) -> DataFrame:
+                 agg: str, bucket: Column, out: str, earlier_only: bool = False) -> DataFrame:
     """Add ``out``: ``agg`` of ``value`` over all rows of the same key whose ``order`` is at or
     before the row's (peers at the same instant included).
 
     ``agg`` is ``max``, ``min`` or ``sum``. Keys and ``order`` must be
     non-NULL; ``bucket`` must be non-decreasing in ``order``. NULL values are
-    ignored like in the plain aggregate.
+    ignored like in the plain aggregate. ``earlier_only`` leaves out the row
+    itself; ``order`` must then be unique for each key.
     """
     keys = list(keys)
     ordc = _c(order)
     d = df.withColumn("_ord", ordc).withColumn("_bk", bucket).withColumn("_val", value)
-    w = (Window.partitionBy(*keys, "_bk").orderBy("_ord")
-         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    w = Window.partitionBy(*keys, "_bk").orderBy("_ord")
+    w = (w.rowsBetween(Window.unboundedPreceding, -1) if earlier_only
+         else w.rangeBetween(Window.unboundedPreceding, Window.currentRow))
     wb = (Window.partitionBy(*keys).orderBy("_bk")
           .rowsBetween(Window.unboundedPreceding, -1))
     fn = {"max": F.max, "min": F.min, "sum": F.sum}[agg]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dealscope.operators import checks
-from dealscope.plans import analytics, audits, jobs, models, profile, quality, staging
+from dealscope.plans import analytics, audits, jobs, lifecycles, models, people, profile, quality, staging
 from dealscope.session import new_work_dir
 from dealscope.sources.schemas import SCHEMAS
 from dealscope.sources.tables import CrmTables
@@ -370,3 +370,27 @@ def stage_conversion_monthly(spark: SparkSession, root: str) -> DataFrame:
 def profile_sources(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return profile.profile_columns({name: getattr(t, name) for name in SCHEMAS})
+
+
+def rolling_active_deals(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycles.rolling_active_deals(staging.stg_deal_changes(_t(spark, root).deal_changes))
+
+
+def stage_survival_curves(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return lifecycles.stage_survival_curves(staging.stg_deal_changes(t.deal_changes), t.stages)
+
+
+def audit_deal_lifecycles(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycles.audit_deal_lifecycles(staging.stg_deal_changes(_t(spark, root).deal_changes))
+
+
+def deal_mismatch_drivers(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return lifecycles.deal_mismatch_drivers(t.activity, t.deal_changes)
+
+
+def consolidate_duplicate_users(spark: SparkSession, root: str) -> DataFrame:
+    """Merge duplicate users into a new folder under the shared checkpoint root; returns the surviving records."""
+    t = _t(spark, root)
+    return people.consolidate_duplicate_users(t.users, t.activity, t.deal_changes, new_work_dir(spark, "people"))
