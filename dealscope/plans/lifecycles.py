@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscope.functions import month_text
-from dealscope.operators.ordered import day_bucket, with_neighbor, with_running
+from dealscope.operators.ordered import day_bucket, latest_by_time, with_neighbor, with_running
 from dealscope.plans.models import ADD_TIME, LOST_REASON, STAGE_ID, USER_ID
 
 # A deal is active for so many days, counting the day of its change.
 ACTIVE_DAYS = 90
 FIRST_STAGE = "1"
+# A deal without a change for so many hours has stalled.
+STALLED_HOURS = 30 * 24
 
 
 def _dated(stg_changes: DataFrame) -> DataFrame:
@@ -110,3 +112,30 @@ def deal_mismatch_drivers(activity: DataFrame, deal_changes: DataFrame) -> DataF
     deals, unmatched = F.count(F.lit(1)), F.count_if("_unmatched")
     return (found.join(matched, "deal_id").groupBy("source_table", "dimension", "slice_value")
             .agg(deals.alias("deals"), unmatched.alias("unmatched_deals"), (unmatched / deals).alias("unmatched_share")))
+
+
+def change_instants(stg_changes: DataFrame) -> DataFrame:
+    """One row for each deal and change time: its largest owner text, wrapped to keep a logged NULL, and whether it was lost."""
+    field, value = F.col("deal_changed_field"), F.col("deal_field_new_value")
+    owner = F.when(field == F.lit(USER_ID), F.struct(value.isNotNull().alias("nn"), value.alias("v")))
+    return (stg_changes.where(F.col("deal_change_ts").isNotNull()).groupBy("deal_id", "deal_change_ts")
+            .agg(F.max(owner).alias("owner"), F.max(field == F.lit(LOST_REASON)).alias("lost")))
+
+
+def stalls(instants: DataFrame, hours: int = STALLED_HOURS) -> DataFrame:
+    """Stretches of ``hours`` or more without a change of an open deal, from ``change_instants``.
+
+    The last stretch of a deal reaches to the latest change of the whole log and has no ``resumed_at``.
+    """
+    latest = instants.agg(F.max("deal_change_ts").alias("t")).scalar()
+    states = latest_by_time(
+        instants.where(F.col("deal_id").isNotNull()), "deal_id", "deal_change_ts", [("deal_change_ts", True)],
+        {"owner": F.col("owner"), "lost": F.when(F.col("lost"), True)}, day_bucket("deal_change_ts"), "resumed_at")
+    end = F.coalesce("resumed_at", latest)
+    return (states.where(F.col("lost").isNull() & (end >= F.col("deal_change_ts") + F.make_dt_interval(hours=F.lit(hours))))
+            .select("deal_id", F.col("deal_change_ts").alias("last_change_time"), "resumed_at", F.col("owner.v").alias("owner_value")))
+
+
+def stalled_deals(stg_changes: DataFrame) -> DataFrame:
+    """Every time an open deal went 30 days or more without a change, and its owner then."""
+    return stalls(change_instants(stg_changes))

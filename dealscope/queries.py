@@ -394,3 +394,7 @@ def consolidate_duplicate_users(spark: SparkSession, root: str) -> DataFrame:
     """Merge duplicate users into a new folder under the shared checkpoint root; returns the surviving records."""
     t = _t(spark, root)
     return people.consolidate_duplicate_users(t.users, t.activity, t.deal_changes, new_work_dir(spark, "people"))
+
+
+def stalled_deals(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycles.stalled_deals(staging.stg_deal_changes(_t(spark, root).deal_changes))

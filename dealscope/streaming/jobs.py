@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dealscope.functions import latest_key, month_start, month_text
 from dealscope.operators.sizing import broadcast_if_small
-from dealscope.plans import models, staging
+from dealscope.plans import lifecycles, models, staging
 from dealscope.plans.models import ADD_TIME, STAGE_ID, USER_ID
 from dealscope.sources.schemas import ACTIVITY, DEAL_CHANGES
 
@@ -224,6 +224,23 @@ def read_late_owner_alerts(spark: SparkSession, sink_path: str) -> DataFrame:
                            (F.col("max_add_time") > F.col("min_non_add_time")).alias("add_time_comes_later"))
 
 
+def start_stalled_deals(changes: DataFrame, sink_path: str, checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
+    """Keep each deal's change times with owner and loss as state, and write those that a batch touches.
+
+    State is kept by deal and time, so late rows find their place and a busy deal is spread over many tasks.
+    """
+    instants = lifecycles.change_instants(staging.stg_deal_changes(changes))
+    writer = (instants.writeStream.outputMode("update").foreachBatch(_per_batch_writer(sink_path))
+              .option("checkpointLocation", checkpoint_path))
+    return _run(writer, available_now)
+
+
+def read_stalled_deals(spark: SparkSession, sink_path: str) -> DataFrame:
+    """All stalls as of the latest change seen so far; those that go on have no ``resumed_at``."""
+    updates = spark.read.parquet(sink_path)
+    return lifecycles.stalls(updates.groupBy("deal_id", "deal_change_ts").agg(F.max("owner").alias("owner"), F.max("lost").alias("lost")))
+
+
 # ------------------------------------------------------- quality counts
 
 CHANGE_COLUMNS = ("deal_id", "change_time", "changed_field_key", "new_value")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -120,3 +120,25 @@ def test_windowed_entries_drop_rows_of_closed_months(spark, scratch):
     got = {r.dt_month_string: r.cnt_deals for r in st.read_stage_entries_windowed(spark, scratch + "/out").collect()}
     # June's first row closes January at the end of the next batch: deal 3 still counts, deal 6 comes too late.
     assert got == {"2024-01": 2, "2024-06": 3}
+
+
+def test_stalls_follow_late_rows_and_restarts(spark, scratch):
+    def change(day, field="status", value="x", deal=1):
+        return deal, datetime(2024, 1, 1) + timedelta(days=day), field, value
+
+    folder, out, checkpoint = scratch + "/in", scratch + "/out", scratch + "/ck"
+
+    def run(*rows_):
+        _arrive(spark, "deal_changes", rows_, folder)
+        st.run_to_end(st.start_stalled_deals(st.file_stream(spark, folder, "deal_changes", 1), out, checkpoint))
+        day = lambda t: t and (t - datetime(2024, 1, 1)).days
+        return sorted((r.deal_id, day(r.last_change_time), day(r.resumed_at), r.owner_value) for r in st.read_stalled_deals(spark, out).collect())
+
+    assert run(change(0, "user_id", "7"), change(29, deal=None)) == []
+    # The log goes on for 30 days without the deal: it has stalled, though no change of its own says so.
+    assert run(change(30, deal=2)) == [(1, 0, None, "7")]
+    assert run(change(70), change(100, deal=2), change(100, "lost_reason", "1", deal=3), change(140)) == [
+        (1, 0, 70, "7"), (1, 70, 140, "7"), (2, 30, 100, None), (2, 100, None, None)]
+    # Late rows split one stall, remove another and bring a new owner.
+    assert run(change(35, "user_id", "8"), change(90), change(115), change(0, "user_id", "7")) == [
+        (1, 0, 35, "7"), (1, 35, 70, "8"), (2, 30, 100, None), (2, 100, None, None)]
