@@ -1,7 +1,7 @@
--- Deals counted by their first logged stage value.
-WITH r AS (
-    SELECT deal_id, new_value,
-           row_number() OVER (PARTITION BY deal_id ORDER BY change_time ASC NULLS LAST, new_value ASC NULLS LAST) AS rn
-    FROM deal_changes WHERE changed_field_key = 'stage_id'
+-- Deals per first stage value. The smallest of (time, value) is the first row; flags put NULLs last.
+SELECT first.v AS initial_deal_stage, count(*) AS cnt
+FROM (
+    SELECT min({'no_t': change_time IS NULL, 't': change_time, 'no_v': new_value IS NULL, 'v': new_value}) AS first
+    FROM deal_changes WHERE changed_field_key = 'stage_id' GROUP BY deal_id
 )
-SELECT new_value AS initial_deal_stage, CAST(count(*) AS BIGINT) AS cnt FROM r WHERE rn = 1 GROUP BY 1
+GROUP BY first.v

@@ -1,45 +1,17 @@
--- Monthly sales funnel: distinct deals entering each step per month, zero-filled over the month spine.
-WITH steps AS (
-    SELECT CAST(row_number() OVER (ORDER BY sort_key, stage_step) AS BIGINT) AS stage_id,
-           stage_step, stage_kpi_name, stage_fk, activity_fk
-    FROM (
-        SELECT CAST(stage_id AS VARCHAR) AS stage_step, stage_name AS stage_kpi_name,
-               CAST(stage_id AS VARCHAR) AS stage_fk, '' AS activity_fk,
-               CAST(stage_id AS DECIMAL(11, 1)) AS sort_key
-        FROM stages
-        UNION ALL SELECT '2.1', 'Sales Call 1', '', 'meeting', 2.5
-        UNION ALL SELECT '3.1', 'Sales Call 2', '', 'sc_2', 3.5
-    )
-),
-bounds AS (
-    SELECT min(t) AS lo, max(t) AS hi
-    FROM (SELECT due_to AS t FROM activity UNION ALL SELECT change_time FROM deal_changes)
-),
-months AS (
-    SELECT strftime(m, '%Y-%m') AS month
-    FROM bounds, generate_series(date_trunc('month', lo), date_trunc('month', hi), INTERVAL 1 MONTH) AS g(m)
-),
-stage_counts AS (
-    SELECT strftime(date_trunc('month', c.change_time), '%Y-%m') AS month, s.stage_id,
-           count(DISTINCT c.deal_id) AS n
-    FROM deal_changes c JOIN steps s ON c.new_value = s.stage_fk
-    WHERE c.changed_field_key = 'stage_id'
-    GROUP BY 1, 2
-),
-call_counts AS (
-    SELECT strftime(date_trunc('month', a.due_to), '%Y-%m') AS month, s.stage_id,
-           count(DISTINCT a.deal_id) AS n
-    FROM activity a
-    JOIN activity_types t ON a.type = t.type
-    JOIN steps s ON s.activity_fk = a.type AND s.activity_fk <> ''
-    WHERE a.done AND lower(t.active) = 'yes'
-    GROUP BY 1, 2
+-- The monthly funnel as a count over single facts: a deal that reached a step in a month. One fact without a deal
+-- for every month and step makes the zeros.
+WITH step(funnel_step, kpi_name) AS (
+    SELECT CAST(stage_id AS VARCHAR), stage_name FROM stages UNION ALL VALUES ('2.1', 'Sales Call 1'), ('3.1', 'Sales Call 2')
+), fact AS (
+    -- A stage change; one to an empty stage counts for both calls.
+    SELECT change_time AS t, unnest(CASE new_value WHEN '' THEN ['2.1', '3.1'] ELSE [new_value] END) AS funnel_step, deal_id, 'change' AS origin
+    FROM deal_changes WHERE changed_field_key = 'stage_id' AND new_value NOT IN ('2.1', '3.1')
+    UNION ALL
+    SELECT due_to, CASE type WHEN 'meeting' THEN '2.1' ELSE '3.1' END, deal_id, 'call' FROM activity
+    WHERE done AND type IN ('meeting', 'sc_2') AND type IN (SELECT type FROM activity_types WHERE lower(active) = 'yes')
+    UNION ALL
+    SELECT unnest(generate_series(date_trunc('month', min(t)), max(t), INTERVAL 1 MONTH)), funnel_step, NULL, 'none'
+    FROM step, (SELECT change_time AS t FROM deal_changes UNION ALL SELECT due_to FROM activity) GROUP BY funnel_step
 )
-SELECT m.month,
-       s.stage_kpi_name AS kpi_name,
-       s.stage_step AS funnel_step,
-       CAST(coalesce(sc.n, 0) + coalesce(cc.n, 0) AS BIGINT) AS deals_count
-FROM months m
-CROSS JOIN steps s
-LEFT JOIN stage_counts sc ON sc.month = m.month AND sc.stage_id = s.stage_id
-LEFT JOIN call_counts cc ON cc.month = m.month AND cc.stage_id = s.stage_id
+SELECT strftime(t, '%Y-%m') AS month, kpi_name, funnel_step, count(DISTINCT (origin, deal_id)) FILTER (deal_id IS NOT NULL) AS deals_count
+FROM fact JOIN step USING (funnel_step) WHERE t IS NOT NULL GROUP BY ALL
