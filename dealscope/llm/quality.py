@@ -9,9 +9,7 @@ SQL expressions.
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +18,8 @@ from dealscope.session import stored
 
 SYMBOLS = "#*$%&|<>"
 KEEP_PROBABILITY = 0.5
-# Of a rule's bad votes, at least this share is taken to be right.
-TRUST_IN_BAD_VOTES = 0.95
+TRUST = 0.75  # share of a rule's bad votes that are taken to be right before anything is known
+SMALL_CLASS = 20.0  # texts that a class needs before its own votes count more than the usual ones
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -57,87 +55,69 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         F.size(F.array_distinct("w")).cast("long").alias("n_distinct_words"), "text_hash")
 
 
-def _vote(bad: Column, good: Column | None = None) -> Column:
-    return F.when(bad, -1).when(F.lit(False) if good is None else good, 1).otherwise(0)
+def _vote(bad: Column, good: Column) -> Column:
+    return F.when(bad, -1).when(good, 1).otherwise(0)
 
 
 def rule_votes() -> dict[str, Column]:
     """The rules as columns over ``text_statistics``. Ratios are of the document's own size.
 
-    Most rules look for one kind of bad text; where they find none, they abstain. Length speaks only
-    for long texts: being short is no fault.
+    Each rule knows one kind of bad text, votes good where a text is plainly ordinary in that respect, and
+    abstains in between. Being short is no fault, so length only speaks for a text.
     """
     n, chars = F.greatest(F.col("n_words"), F.lit(1)), F.greatest(F.col("word_chars"), F.lit(1))
     mean_length, distinct = F.col("word_chars") / n, F.col("n_distinct_words") / n
+    symbols, capitals, repeats = F.col("n_symbols") / chars, F.col("n_upper") / chars, F.col("n_repeat_words") / n
     return {
         "length": _vote(F.lit(False), F.col("n_words") >= 100),
         "word_length": _vote((mean_length < 2) | (mean_length > 14), mean_length.between(3, 10)),
-        "symbols": _vote(F.col("n_symbols") / chars > 0.05),
-        "capitals": _vote(F.col("n_upper") / chars > 0.4),
-        "lines": _vote(F.col("n_dup_lines") * 3 > F.col("n_lines")),
-        "repeats": _vote(F.col("n_repeat_words") / n > 0.5),
-        "vocabulary": _vote(distinct < 0.1),
+        "symbols": _vote(symbols > 0.05, symbols < 0.01),
+        "capitals": _vote(capitals > 0.4, capitals < 0.1),
+        "lines": _vote(F.col("n_dup_lines") * 3 > F.col("n_lines"), F.col("n_dup_lines") == 0),
+        "repeats": _vote(repeats > 0.5, repeats < 0.1),
+        "vocabulary": _vote(distinct < 0.1, distinct > 0.3),
     }
 
 
-@dataclass
-class VoteModel:
-    """Share of good documents, and for each rule the chance of each vote (-1, 0, 1) on a good and on a bad one.
-
-    ``finds_bad`` tells which rules have cast a bad vote.
-    """
-
-    prior: float
-    on_good: list[dict[int, float]]
-    on_bad: list[dict[int, float]]
-    finds_bad: list[bool]
-
-    def evidence(self, rule: int, vote: int) -> float:
-        """What a vote adds to the log-odds of a good document.
-
-        A good vote never counts against it, nor a bad one for it, nor the silence of a rule that finds nothing bad.
-        """
-        odds = math.log(self.on_good[rule][vote] / self.on_bad[rule][vote])
-        return max(0.0, odds) if vote > 0 else odds if vote == 0 and self.finds_bad[rule] else min(0.0, odds)
-
-    def posterior(self, votes: tuple[int, ...]) -> float:
-        odds = math.log(self.prior / (1 - self.prior)) + sum(self.evidence(r, v) for r, v in enumerate(votes))
-        return 1 / (1 + math.exp(-odds))
-
-
-def fit_votes(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50) -> VoteModel:
-    """Estimate the rules' accuracies from counted vote patterns by expectation-maximisation.
+def fit_votes(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50) -> list[float]:
+    """The probability that a text is good, for each of some counted vote patterns, by expectation-maximisation.
 
-    Starts from the belief that a document with a bad vote is bad. A rule that often finds bad texts also
-    says a little by abstaining.
+    Bad texts differ in kind, so each rule has a class for the texts that it rejects rightly; one more
+    class holds the good texts, those rejected by mistake included. A class is described by how often each
+    rule votes which way on its texts. So a bad vote loses weight where the other rules judge like on good texts
+    and unlike on most that the rule rejects; where they tell nothing, ``TRUST`` decides. A text without any bad
+    vote is good, however many bad ones there are.
     """
-    n_rules = len(patterns[0][0]) if patterns else 0
-    chance = [0.05 if -1 in votes else 0.95 for votes, _ in patterns]
-    finds_bad = [any(votes[r] < 0 for votes, _ in patterns) for r in range(n_rules)]
-    model = VoteModel(0.5, [], [], finds_bad)
+    if not patterns:
+        return []
+    votes, counts = np.array([v for v, _ in patterns]), np.array([n for _, n in patterns], float)
+    rejected = votes < 0
+    n_bad, n_rejected = rejected.sum(1, keepdims=True), counts @ rejected
+    mistaken = (1 - TRUST) ** n_bad
+    share = np.hstack([mistaken, (1 - mistaken) * rejected / np.maximum(n_bad, 1)])  # of each class in each pattern
+    possible = np.hstack([np.ones_like(n_bad, bool), rejected])
     for _ in range(rounds):
-        good = sum(p * n for p, (_, n) in zip(chance, patterns))
-        total = sum(n for _, n in patterns)
-        model = VoteModel((good + 1) / (total + 2), [], [], finds_bad)
-        for r in range(n_rules):
-            for share, table in ((lambda p: p, model.on_good), (lambda p: 1 - p, model.on_bad)):
-                votes = {v: 0.5 for v in (-1, 0, 1)}
-                for p, (pattern, n) in zip(chance, patterns):
-                    votes[pattern[r]] += share(p) * n
-                table.append(votes)
-            # Kinds of bad text differ; without this floor a fit may take one kind for the whole bad class.
-            moved = max(0.0, TRUST_IN_BAD_VOTES * (model.on_good[r][-1] + model.on_bad[r][-1]) - model.on_bad[r][-1])
-            model.on_good[r][-1] -= moved
-            model.on_bad[r][-1] += moved
-            for tables in (model.on_good, model.on_bad):
-                total_votes = sum(tables[r].values())
-                tables[r] = {v: x / total_votes for v, x in tables[r].items()}
-        chance = [model.posterior(votes) for votes, _ in patterns]
-    return model
+        weight = share * counts[:, None]
+        size = weight.sum(0)
+        # Half of what is known about a rule stays the first belief; else a fit without evidence would drift.
+        good = {vote: (weight[:, 0] @ (votes == vote) + 0.5) / (size[0] + 1.5) for vote in (0, 1)}
+        good[-1] = ((weight[:, 0] @ rejected + (1 - TRUST) * n_rejected) / 2 + 0.5) / (size[0] + 1.5)
+        fits = np.tile(np.log(np.r_[size[0] + 1.5, (size[1:] + TRUST * n_rejected) / 2 + 0.5]), (len(votes), 1))
+        for vote, usual in good.items():
+            cast = votes == vote
+            fits[:, 0] += cast @ np.log(usual)
+            # Small classes vote as good texts do until they show otherwise. A class's own rule always rejects.
+            chance = (weight[:, 1:].T @ cast + SMALL_CLASS * usual) / (size[1:, None] + SMALL_CLASS)
+            np.fill_diagonal(chance, 1.0)
+            fits[:, 1:] += cast @ np.log(chance).T
+        fits = np.where(possible, fits, -np.inf)
+        share = np.exp(fits - fits.max(1, keepdims=True))
+        share /= share.sum(1, keepdims=True)
+    return share[:, 0].tolist()
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
-    """Statistics of every document with ``quality`` (posterior, 0 to 1) and ``kept``.
+    """Statistics of every document with ``quality`` (probability that it is good, 0 to 1) and ``kept``.
 
     The fit sees all documents, as counts of vote patterns: at most 3 to the
     power of the number of rules, however many documents there are. Rows with
@@ -148,10 +128,10 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     voted = stats.select("*", *[c.cast("int").alias(f"vote_{name}") for name, c in rules.items()])
     names = [f"vote_{name}" for name in rules]
     patterns = [(tuple(r[:-1]), r[-1]) for r in voted.groupBy(*names).count().orderBy(*names).collect()]
-    model = fit_votes(patterns)
-    odds = F.lit(math.log(model.prior / (1 - model.prior)))
-    for i, name in enumerate(names if patterns else []):
-        odds = odds + (F.when(F.col(name) > 0, model.evidence(i, 1)).when(F.col(name) < 0, model.evidence(i, -1))
-                       .otherwise(model.evidence(i, 0)))
-    return (voted.withColumn("quality", 1 / (1 + F.exp(-odds)))
+    # Patterns are numbered in base 3, and the list of their probabilities is a constant.
+    quality = ["0"] * 3 ** len(names)
+    for (votes, _), good in zip(patterns, fit_votes(patterns)):
+        quality[sum((vote + 1) * 3 ** i for i, vote in enumerate(votes))] = repr(good)
+    number = sum((F.col(name) + 1) * 3 ** i for i, name in enumerate(names))
+    return (voted.withColumn("quality", F.get(F.split(F.lit(" ".join(quality)), " "), number).cast("double"))
             .withColumn("kept", F.col("quality") >= KEEP_PROBABILITY))
