@@ -2,11 +2,13 @@
 
 Every document has a fractional number of copies, its source's target over
 the source's size. The whole part is given; the fractions are rounded in
-pairs: mass moves between two documents, in either direction with fair odds,
-until one of them is whole. Mass is counted in words, so a source's expected
-words stay exact and only one document of each group is left open. Open
-documents of all groups meet on the next level of a reduction tree, until
-each source has at most one.
+pairs: words move between two sides, in either direction with fair odds, until
+one of them is whole. So a source's words stay as they are.
+
+Documents that are a large part of their source come first, each paired with
+all shorter ones together, which take up the difference. The others are paired
+in groups. The document that a group leaves open meets those of other groups
+on the next level of a reduction tree, until each source has at most one.
 """
 
 from __future__ import annotations
@@ -15,7 +17,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from dealscope.operators.sizing import DEFAULT_MAX_BROADCAST_ROWS
 from dealscope.session import stored
 
 WEIGHTS = (3, 1, 2)
@@ -48,6 +52,37 @@ def source_targets(sizes: dict[str | None, int], weights: tuple[int, ...] = WEIG
     return targets
 
 
+def settle_large(size: np.ndarray, part: float, others: float, seed: int) -> tuple[np.ndarray, float]:
+    """Round documents that all have the same fraction ``part``, from large to small.
+
+    Each is paired with all shorter ones together, ``others`` more words included: words move from one side to
+    the other, in either direction with fair odds, until the document is whole. Only one that outweighs
+    all shorter ones, or the very last, stays open. Returns the fractions, and the one that the others now share.
+    """
+    rounded, draws = np.zeros(len(size)), np.random.Generator(np.random.PCG64(seed)).random(len(size))
+    rest = float(size.sum()) + others
+    order = np.argsort(-size, kind="stable")
+    for i, own in zip(order.tolist(), size[order].tolist()):
+        rest -= own
+        up, down = min((1 - part) * own, part * rest), min(part * own, (1 - part) * rest)
+        rounded[i] = part
+        if up + down > 0:
+            moved = up if draws[i] * (up + down) < down else -down
+            rounded[i] += moved / own
+            part = min(max(part - moved / rest, 0.0), 1.0)
+        if abs(rounded[i] - round(rounded[i])) < 1e-9:
+            rounded[i] = round(rounded[i])
+    return rounded, part
+
+
+def _settle_large(rows: pa.Table) -> pa.Table:
+    rows = rows.sort_by([("size", "descending"), ("doc_id", "ascending")])
+    size = rows["size"].to_numpy()
+    part, small_part = settle_large(size, rows["part"][0].as_py(), float(rows["source_size"][0].as_py() - size.sum()), int(size.sum()))
+    return (rows.set_column(rows.schema.get_field_index("part"), "part", pa.array(part))
+            .append_column("small_part", pa.array(np.full(len(size), small_part))))
+
+
 def round_pairs(size: np.ndarray, part: np.ndarray, seed: int) -> np.ndarray:
     """Round all but at most one of the fractions to 0 or 1, keeping ``sum(size * part)``."""
     part, draws = part.copy(), np.random.Generator(np.random.PCG64(seed)).random(len(part))
@@ -72,7 +107,6 @@ def round_pairs(size: np.ndarray, part: np.ndarray, seed: int) -> np.ndarray:
 
 
 def _round_group(rows: pa.Table) -> pa.Table:
-    # From large to small: the document left open at the end is then a short one.
     rows = rows.sort_by([("size", "descending"), ("doc_id", "ascending")])
     size = rows["size"].to_numpy()
     seed = rows["level"][0].as_py() * 1_000_003 + rows["group"][0].as_py() * 8191 + int(size.sum())
@@ -86,8 +120,9 @@ def choose_copies(docs: DataFrame, size: Column, weights: tuple[int, ...] = WEIG
 
     ``size`` measures a row (NULL counts as 0, and rows of size 0 are never
     taken). Repeated and NULL ids are rounded as rows of their own. Draws
-    depend on the rows alone, so reruns agree. Large sources are cut into
-    groups of about ``GROUP_ROWS`` rows; an empty table gives an empty result.
+    depend on the rows alone, so reruns agree. Documents with more than a ``GROUP_ROWS``-th of their source's
+    words, of which there are fewer than that, are settled first. The others are cut into groups of about
+    ``GROUP_ROWS`` rows; an empty table gives an empty result.
     The list of sources is held on the driver, one small row each.
     """
     spark = docs.sparkSession
@@ -99,13 +134,21 @@ def choose_copies(docs: DataFrame, size: Column, weights: tuple[int, ...] = WEIG
     plan = spark.createDataFrame(
         [(s, int(v[0]), float(targets[s]), float(targets[s] / v[0]) if v[0] else 0.0) for s, v in per_source.items()],
         "s string, source_size long, target double, ratio double")
-    rows = (rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("s"))).drop("s")
+    plan = F.broadcast(plan) if len(per_source) <= DEFAULT_MAX_BROADCAST_ROWS else plan
+    rows = (rows.join(plan, F.col("source").eqNullSafe(F.col("s"))).drop("s")
             .withColumn("whole", F.floor("ratio").cast("int"))
             .withColumn("part", F.when(F.col("size") > 0, F.col("ratio") - F.floor("ratio")).otherwise(0.0))
             .drop("ratio"))
+    is_large = F.col("size") * GROUP_ROWS > F.col("source_size")
+    large_schema = T.StructType([*rows.schema.fields, T.StructField("small_part", T.DoubleType())])
+    large = stored(rows.where(is_large).groupBy("source").applyInArrow(_settle_large, large_schema), "mix-large")
+    small_part = large.groupBy(F.col("source").alias("s")).agg(F.first("small_part").alias("small_part"))
+    small_part = F.broadcast(small_part) if len(per_source) <= DEFAULT_MAX_BROADCAST_ROWS else small_part
+    rows = (rows.where(~is_large).join(small_part, F.col("source").eqNullSafe(F.col("s")), "left").drop("s")
+            .withColumn("part", F.when(F.col("size") > 0, F.coalesce("small_part", "part")).otherwise(0.0)).drop("small_part"))
     n_groups = -(-max([n for _, n in per_source.values()], default=0) // GROUP_ROWS) or 1
     current = rows.withColumn("group", F.pmod(F.xxhash64("doc_id", "size"), F.lit(n_groups)))
-    done, level = None, 0
+    done, level = large.drop("small_part").withColumns({"group": F.lit(0).cast("long"), "level": F.lit(0)}), 0
     while True:
         current = current.withColumn("level", F.lit(level))
         rounded = stored(current.groupBy("source", "group").applyInArrow(_round_group, current.schema),
@@ -114,15 +157,15 @@ def choose_copies(docs: DataFrame, size: Column, weights: tuple[int, ...] = WEIG
             last = rounded
             break
         closed = rounded.where((F.col("part") == 0) | (F.col("part") == 1))
-        done = closed if done is None else done.unionByName(closed)
+        done = done.unionByName(closed)
         n_groups, level = -(-n_groups // GROUP_ROWS), level + 1
         current = (rounded.where((F.col("part") > 0) & (F.col("part") < 1))
                    .withColumn("group", F.pmod(F.col("group"), F.lit(n_groups))))
-    # A source's last open document is rounded by its own fair draw.
+    # A source's last open document is rounded by its own fair draw: a short one, unless a large one outweighs the rest.
     draw = F.pmod(F.xxhash64("doc_id", "size", F.lit("last")), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    last = last.withColumn("part", F.when(F.col("part").isin(0.0, 1.0), F.col("part"))
+    done = done.unionByName(last)
+    done = done.withColumn("part", F.when(F.col("part").isin(0.0, 1.0), F.col("part"))
                            .otherwise((draw < F.col("part")).cast("double")))
-    done = last if done is None else done.unionByName(last)
     return done.select("doc_id", "source", "size", "source_size", "target",
                        (F.col("whole") + F.col("part").cast("int")).alias("copies"))
 

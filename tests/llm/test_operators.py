@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -120,6 +121,33 @@ def test_rounding_keeps_words_and_is_fair():
     rounded = [mixing.round_pairs(size, part, seed) for seed in range(4000)]
     assert all(abs((r * size).sum() - (part * size).sum()) < 1e-6 and ((r > 0) & (r < 1)).sum() <= 1 for r in rounded)
     assert np.abs(np.mean(rounded, 0) - part).max() < 0.04
+    large = [mixing.settle_large(size, 0.3, 400.0, seed) for seed in range(4000)]
+    assert all(set(r) <= {0.0, 1.0} and (r * size).sum() + 400 * rest == pytest.approx(0.3 * 431) for r, rest in large)
+    assert np.abs(np.mean([r for r, _ in large], 0) - 0.3).max() < 0.04
+
+
+@pytest.mark.parametrize("longest", [20_000, 60_000])
+def test_a_long_document_leaves_no_difference(spark, longest):
+    rnd = random.Random(longest)
+    rows = [(i, "s", rnd.randint(1, 80)) for i in range(4000)] + [(9000, "s", longest), (9001, "s", longest // 9), (9002, "t", 50_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, n long")
+    got = [r for r in mixing.choose_copies(docs, F.col("n")).collect() if r.source == "s"]
+    assert sum(r.copies * r.size for r in got) == pytest.approx(got[0].target, rel=0.002) and max(r.copies for r in got) <= 2
+
+
+def test_clean_texts_are_kept_however_many_are_bad():
+    clean = {(1, 1, 1, 1, 1, 1, 1): 0.6, (0, 1, 1, 1, 1, 1, 1): 0.3, (0, 1, 0, 1, 1, 1, 0): 0.1}
+    faults = [tuple(-1 if i == k else int(i != 6) for i in range(7)) for k in (2, 3, 4, 5)]
+    for bad in (0.01, 0.1, 0.3, 0.5, 0.9):
+        patterns = [(v, int(100_000 * (1 - bad) * p)) for v, p in clean.items()] + [(v, int(25_000 * bad)) for v in faults]
+        good = quality.fit_votes(patterns)
+        assert min(good[:3]) > 0.99 and max(good[3:]) < 0.5
+
+
+def test_a_rule_loses_trust_where_the_others_contradict_it():
+    # The second rule's bad votes fall on texts that the third calls bad too, but for a few that it calls good like all good ones.
+    good = quality.fit_votes([((1, 1, 1), 900), ((0, 1, 1), 80), ((0, -1, -1), 500), ((1, -1, 1), 20)])
+    assert good[0] == good[1] == 1 and good[2] < 0.1 < good[3]
 
 
 def test_bad_text_is_told_from_good(spark):
@@ -143,6 +171,23 @@ def test_short_clean_prose_is_kept(spark):
     assert kept == set(range(360))
 
 
+def plain_statistics(text: str | None) -> tuple:
+    found = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    windows = [tuple(found[i:i + 3]) for i in range(len(found) - 2)]
+    often = {w for w, n in Counter(windows).items() if n > 1}
+    lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+    return (len(found), sum(map(len, found)), sum(c in "#*$%&|<>" for w in found for c in w), len(lines) - len(set(lines)),
+            len({i + k for i, w in enumerate(windows) if w in often for k in range(3)}))
+
+
+def test_statistics_equal_a_plain_count(spark):
+    rnd = random.Random(8)
+    texts = ["".join(rnd.choices("ab #é\n|A \t", k=rnd.randint(0, 120))) for _ in range(300)] + ODD_TEXTS
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], DOCS)
+    for r in quality.text_statistics(docs).collect():
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == plain_statistics(texts[r.doc_id])
+
+
 def test_repeats_are_counted_in_whole_texts(spark):
     text = "a b c d a b c\nx\n\nx\n \n x"
     row = quality.text_statistics(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
