@@ -1,9 +1,11 @@
-"""Removing repeated word sequences by an index of word windows.
-
-The pieces of a bucket form its reference, laid out by document and indexed by
-the place where each word window first occurs. Every window is looked up, and
-that alone decides what repeats. Windows that continue at neighbouring places
-of the reference form a factor, whose words are compared one by one.
+"""Removing repeated word sequences by relative Lempel-Ziv parsing.
+
+The pieces of a bucket are each other's reference: an index tells in which
+document each word window stands first. A piece is parsed from left to right.
+If an earlier document holds the window at hand, the match is extended as far
+as it goes and becomes a factor; all windows inside it are repeats. The next
+look-up is for the window that runs over the factor's end. Windows that no
+earlier document holds are passed one by one.
 """
 
 from __future__ import annotations
@@ -21,32 +23,53 @@ from dealscope.llm.text import SpanHash, blocks, word_spans, word_symbols
 MATCH_WORDS = 13
 
 
-def factors(pieces: Pieces, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All windows' places in the pieces, their places in the reference, and where each factor begins."""
-    by_doc = np.argsort(pieces.docs, kind="stable")
-    place = ranges(pieces.starts[by_doc], pieces.n_windows[by_doc])  # reference order: documents by id
-    name = SpanHash(pieces.symbols).spans(place, place + window)
-    order = np.argsort(name, kind="stable")
-    sorted_names = name[order]
-    head = np.r_[True, sorted_names[1:] != sorted_names[:-1]]
-    target = np.empty_like(place)
-    target[order] = np.repeat(place[order[head]], np.diff(np.r_[np.flatnonzero(head), len(order)]))
-    goes_on = (place[1:] == place[:-1] + 1) & (target[1:] == target[:-1] + 1)
-    return place, target, np.r_[0, np.flatnonzero(~goes_on) + 1]
+class Reference:
+    """The pieces of a bucket with an index of their word windows."""
+
+    def __init__(self, pieces: Pieces, window: int):
+        self.window, self.spans = window, SpanHash(pieces.symbols)
+        by_doc = np.argsort(pieces.docs, kind="stable")
+        place = ranges(pieces.starts[by_doc], pieces.n_windows[by_doc])  # all windows, documents by id
+        self.names, first = np.unique(self.spans.spans(place, place + window), return_index=True)
+        self.places = place[first]
+        length = np.diff(np.r_[pieces.starts, len(pieces.symbols)])
+        self.doc = np.repeat(pieces.docs, length)
+        self.left = np.repeat(pieces.starts + pieces.n_windows, length) - np.arange(len(pieces.symbols))  # windows up to a piece's end
+
+    def find(self, places: np.ndarray) -> np.ndarray:
+        """Where the windows at some places stand first."""
+        return self.places[np.searchsorted(self.names, self.spans.spans(places, places + self.window))]
+
+    def extend(self, places: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The number of windows from each place on that are equal at the other place; the first ones are."""
+        length, most = np.ones(len(places), np.int64), np.minimum(self.left[places], self.left[others])
+        step = 1 << int(most.max(initial=1)).bit_length()
+        while step := step // 2:
+            at = np.flatnonzero(length + step <= most)
+            size = length[at] + step + self.window - 1
+            equal = self.spans.spans(places[at], places[at] + size) == self.spans.spans(others[at], others[at] + size)
+            length[at[equal]] += step
+        return length
 
 
 def first_docs(pieces: Pieces, window: int) -> np.ndarray:
-    """For each window of the pieces, the smallest document with an equal word sequence."""
-    place, target, begin = factors(pieces, window)
-    length = np.diff(np.r_[begin, len(place)])
-    # A factor's words are compared one by one: those at its windows and the rest of its last window.
-    own, other = ranges(place[begin], length + window - 1), ranges(target[begin], length + window - 1)
-    if not np.array_equal(pieces.symbols[own], pieces.symbols[other]):
-        raise RuntimeError("two different word windows have the same 64-bit hash")
-    owner = np.repeat(pieces.docs, np.diff(np.r_[pieces.starts, len(pieces.symbols)]))
-    doc = np.empty(len(pieces.symbols), np.int64)
-    doc[place] = owner[target]
-    return doc[ranges(pieces.starts, pieces.n_windows)]
+    """For each window of the pieces, a document of smaller id that holds it too, or else the piece's own."""
+    reference, found = Reference(pieces, window), np.repeat(pieces.docs, pieces.n_windows)
+    shift = np.cumsum(pieces.n_windows) - pieces.n_windows - pieces.starts  # from a window's place to its number
+    at, end, parsed = pieces.starts.copy(), pieces.starts + pieces.n_windows, np.arange(len(pieces.docs))
+    while len(parsed):
+        here, factor = at[parsed], np.ones(len(parsed), np.int64)
+        source = reference.find(here)
+        known = np.flatnonzero(reference.doc[source] < pieces.docs[parsed])
+        here, source = here[known], source[known]
+        factor[known] = length = reference.extend(here, source)
+        words = length + window - 1
+        if not np.array_equal(pieces.symbols[ranges(here, words)], pieces.symbols[ranges(source, words)]):
+            raise RuntimeError("two different word sequences have the same 64-bit hash")
+        found[ranges(here + shift[parsed[known]], length)] = np.repeat(reference.doc[source], length)
+        at[parsed] += factor
+        parsed = parsed[at[parsed] < end[parsed]]
+    return found
 
 
 def word_search(window: int = MATCH_WORDS) -> RepeatSearch:

@@ -48,7 +48,7 @@ class RepeatSearch:
 
     ``symbols`` turns UTF-8 rows into symbols of type ``dtype`` and row offsets, ``hashes`` gives
     symbols their 64-bit numbers, and ``first_docs`` gives for each window of some pieces, in
-    order, the smallest document holding an equal one.
+    order, a document of smaller id that holds an equal one, or else the piece's own.
     """
 
     window: int

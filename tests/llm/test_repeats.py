@@ -85,11 +85,13 @@ def test_merged_transforms_find_all_equal_strings():
     assert len(set().union(*groups)) == len(groups)
 
 
-def test_factors_go_on_while_the_reference_does():
-    words = np.array([1, 2, 3, 4, 5, 2, 3, 4, 5, 9], np.uint64)
-    pieces = Pieces(words, np.array([0, 5]), np.array([4, 4]), np.array([1, 2]), np.array([0, 0]))
-    place, target, begin = phrase_dedup.factors(pieces, 2)
-    assert target.tolist() == [0, 1, 2, 3, 1, 2, 3, 8] and begin.tolist() == [0, 4, 7]
+def test_factors_go_on_while_the_reference_does(monkeypatch):
+    words = np.array([1, 2, 3, 4, 5, 2, 3, 4, 5, 9, 1, 2], np.uint64)
+    pieces = Pieces(words, np.array([0, 5]), np.array([4, 6]), np.array([1, 2]), np.array([0, 0]))
+    asked, find = [], phrase_dedup.Reference.find
+    monkeypatch.setattr(phrase_dedup.Reference, "find", lambda self, places: asked.extend(places) or find(self, places))
+    assert phrase_dedup.first_docs(pieces, 2).tolist() == [1, 1, 1, 1, 1, 1, 1, 2, 2, 1]
+    assert asked == [0, 5, 1, 8, 2, 9, 3, 10]  # the windows at 6 and 7 lie in a factor
 
 
 @pytest.mark.parametrize("n, percent", [(3, 90), (5, 80), (1, 50)])
