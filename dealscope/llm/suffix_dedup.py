@@ -22,6 +22,7 @@ from dealscope.llm.repeats import Pieces, RepeatSearch, Shard, ranges, remove_re
 from dealscope.llm.text import BYTE_SYMBOLS, mix
 
 MATCH_BYTES = 50
+NEW_COLUMNS = ("n_bytes", "n_removed", "n_spans", "kept")
 _MOST_ROUNDS = 5  # refinements of the merge; each adds an equal part of the match length
 
 
@@ -113,8 +114,8 @@ def remove_repeated_bytes(docs: DataFrame, window: int = MATCH_BYTES, whole_char
     character that loses a byte goes as a whole, so ``kept`` is valid text. NULL text counts as empty. Columns of
     ``docs`` with the new names are replaced. Rows without id lose what others hold, not the reverse.
     """
-    docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept")
-    schema = T.StructType(docs.schema.fields + [T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")]
+    docs = docs.drop(*NEW_COLUMNS)
+    schema = T.StructType(docs.schema.fields + [T.StructField(c, T.LongType()) for c in NEW_COLUMNS[:3]]
                           + [T.StructField("kept", T.BinaryType())])
     names = docs.columns
 
@@ -133,6 +134,6 @@ def remove_repeated_bytes(docs: DataFrame, window: int = MATCH_BYTES, whole_char
         ends = np.r_[0, np.cumsum(size - removed)].astype(np.int32)
         kept = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(shard.data[~gone].tobytes())])
         return pa.table([*[shard.rows[c] for c in names], pa.array(size), pa.array(removed), pa.array(spans), kept],
-                        names=[*names, "n_bytes", "n_removed", "n_spans", "kept"])
+                        names=[*names, *NEW_COLUMNS])
 
     return remove_repeats(docs, byte_search(window), finish, schema)

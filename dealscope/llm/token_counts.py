@@ -2,12 +2,14 @@
 
 Distinct pre-tokens of a batch lie side by side in ragged arrays. In each step
 every pre-token merges its best-ranked neighbouring pair, all at the same
-time; when no pair is left, the surviving symbols are its tokens.
+time; when no pair is left, the surviving symbols are its tokens. Very long
+pre-tokens, which would need very many steps, merge from a queue of pairs instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from dealscope.llm.piece_model import PieceModel, load_pieces, pre_tokens
 
 # Counts of so many distinct pre-tokens are remembered in a worker before it starts afresh.
 CACHE_SIZE = 400_000
+LONG_PRE_TOKEN = 1000  # characters
 _NONE = np.iinfo(np.int32).max
 
 
@@ -44,6 +47,7 @@ class MergeTable:
         self.keys = np.array(sorted(pairs), np.int64)
         self.made = np.array([pairs[k] for k in self.keys.tolist()], np.int64)
         self.rank = rank[self.made]
+        self._pairs: dict[int, tuple[int, int]] = {}  # the same for single look-ups, made when needed
 
     def look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         key = left * self.base + right
@@ -51,9 +55,44 @@ class MergeTable:
         hit = (self.keys[at] == key) & (left >= 0) & (right >= 0)
         return np.where(hit, self.rank[at], _NONE), np.where(hit, self.made[at], -1)
 
+    def count_long(self, text: str) -> int:
+        """Number of tokens of one long pre-token; the time grows little faster than its length."""
+        pairs = self._pairs = self._pairs or dict(zip(self.keys.tolist(), zip(self.rank.tolist(), self.made.tolist())))
+        symbols = [self.number.get(c, -1) for c in text]
+        total = sum(len(c.encode()) - 1 for c, s in zip(text, symbols) if s < 0) + len(symbols)
+        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
+
+        def pair(i: int) -> tuple | None:
+            """Rank, place and contents of the pair that begins at a place, if it forms a piece."""
+            j = after[i]
+            if j == len(symbols) or symbols[i] < 0 or symbols[j] < 0:
+                return None
+            key = symbols[i] * self.base + symbols[j]
+            return (pairs[key][0], i, key) if key in pairs else None
+
+        queue = [p for p in map(pair, range(len(symbols))) if p]
+        heapify(queue)
+        while queue:
+            found = heappop(queue)
+            i = found[1]
+            if symbols[i] < 0 or pair(i) != found:  # one of its symbols has changed since
+                continue
+            j = after[i]
+            symbols[i], symbols[j], after[i] = pairs[found[2]][1], -1, after[j]
+            if after[i] < len(symbols):
+                before[after[i]] = i
+            total -= 1
+            for p in (pair(before[i]) if before[i] >= 0 else None, pair(i)):
+                if p:
+                    heappush(queue, p)
+        return total
+
     def count(self, texts: list[str]) -> np.ndarray:
         """Number of tokens of each text. A character that is no piece counts its UTF-8 bytes."""
         out, number = np.zeros(len(texts), np.int64), self.number
+        for i in [i for i, t in enumerate(texts) if len(t) > LONG_PRE_TOKEN]:
+            out[i] = self.count_long(texts[i])
+        texts = ["" if len(t) > LONG_PRE_TOKEN else t for t in texts]
         chars = "".join(texts)
         symbol = np.fromiter((number.get(c, -1) for c in chars), np.int64, len(chars))
         owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])

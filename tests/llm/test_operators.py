@@ -19,7 +19,7 @@ from dealscope.llm.text import word_count
 
 DOCS = "doc_id long, text string, lang string, source string, slot int"
 ODD_TEXTS = [None, "", " ", "\n\n", "a", "  two  blanks ", "▁ literal ▁▁ marks", "tab\tand\r\nline", "<s> </s> <unk> <0x0A>", "日本語 text 😀 é",
-             "aaaaaaaaaaaaaaaaaaaaaaa", " " * 40 + "x" + " " * 17, "word " * 3000, "ababab\x00ab", "x" * 3000]
+             "aaaaaaaaaaaaaaaaaaaaaaa", " " * 40 + "x" + " " * 17, "word " * 3000, "ababab\x00ab", "x" * 3000, "".join(random.Random(9).choices("abcdefghé", k=5000))]
 
 
 def model_path() -> str:
@@ -240,3 +240,33 @@ def test_languages_without_letter_case(spark):
     short = language_id.fit([(text(lang, 5), lang) for lang in letters for _ in range(60)])
     got = {r.doc_id: r.lang_pred for r in language_id.identify_languages(spark.createDataFrame(rows, DOCS), short).collect()}
     assert got == {r[0]: r[2] for r in rows}
+
+
+def test_all_stages_keep_the_columns_they_find(spark, tmp_path):
+    """Five stages over made-up documents whose columns bear the names that the stages use themselves."""
+    rnd = random.Random(11)
+    prose = lambda n: " ".join("".join(rnd.choices("abcdefghijklmnop", k=rnd.randint(2, 8))) for _ in range(n))
+    passage, copied = prose(60), prose(200)
+    texts = [prose(rnd.randint(80, 200)) for _ in range(60)] + [copied] * 4 + [f"{prose(90)} {passage} {prose(90)}" for _ in range(4)]
+    texts += ["### $$$ " * 100, None, "", texts[0]]
+    extra = ["text_hash", "bad_id", "n_bytes", "n_removed", "n_spans", "kept", "component_id", "copies", "size", "target", "piece_ids"]
+    rows = [(i, t, "en", rnd.choice(["a", "b", None]), len(t or ""), *[f"own {i}"] * len(extra)) for i, t in enumerate(texts)]
+    rows[70] = (None, *rows[70][1:])
+    schema = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{c} string" for c in extra)
+    docs = before = spark.createDataFrame(rows, schema)
+    for i, (_, stage) in enumerate(corpus_pipeline.STAGES):
+        stage(spark, docs, "").write.parquet(str(tmp_path / str(i)))
+        docs = spark.read.parquet(str(tmp_path / str(i)))
+        assert i == 4 or docs.schema == before.schema
+        assert all(r[c] == f"own {r.doc_id}" for r in docs.where("doc_id IS NOT NULL").collect() for c in extra if i < 4 or c != "piece_ids")
+        kept = [r.doc_id for r in docs.collect()]
+        if i < 3:
+            assert set(range(60)) <= set(kept) and 68 not in kept
+        if i in (1, 2):
+            assert [d for d in kept if d is not None and 60 <= d < 64 or d == 71] == [60]
+        if i == 2:
+            assert sum(passage in r.text for r in docs.collect()) == 1
+    assert docs.where("size(piece_ids) = 0").count() == 0
+    empty = before.limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, empty, "").count() == 0
