@@ -23,57 +23,56 @@ from dealscope.llm.text import BYTE_SYMBOLS, mix
 
 MATCH_BYTES = 50
 NEW_COLUMNS = ("n_bytes", "n_removed", "n_spans", "kept")
+_TRANSFORM_BYTES = 12_000  # shards that begin within so many bytes of a group share a transform
 _MOST_ROUNDS = 5  # refinements of the merge; each adds an equal part of the match length
 
 
-class CyclicText:
-    """The text of each shard closed to a ring, so that every byte has a full suffix."""
-
-    def __init__(self, data: np.ndarray, begin: np.ndarray, end: np.ndarray):
-        self.symbols, size = BYTE_SYMBOLS[data], end - begin
-        self.at = np.arange(len(data), dtype=np.int32)
-        self.end, self.begin, self.size = (np.repeat(x.astype(np.int32), size) for x in (end, begin, size))
-
-    def ahead(self, step: int) -> np.ndarray:
-        to = self.at + np.int32(step)
-        return np.where(to >= self.end, to - self.size, to)
-
-    def behind(self, step: int) -> np.ndarray:
-        to = self.at - np.int32(step)
-        return np.where(to < self.begin, to + self.size, to)
-
-    def codes(self, length: int) -> np.ndarray:
-        """A small number for the ``length`` bytes from each place on; equal for equal bytes, alike in all shards."""
-        value, have = self.symbols, 1
+def prefix_names(shards: list[np.ndarray], length: int) -> list[np.ndarray]:
+    """For each place of each shard, a small number for the ``length`` bytes from there on; equal for equal bytes."""
+    values = []
+    for data in shards:
+        symbols = BYTE_SYMBOLS[data]
+        value, have = symbols, 1
         for bit in bin(length)[3:]:  # double the length, and add one byte where the binary digit is 1
-            value = mix(value * np.uint64(0x9E3779B97F4A7C15) + value[self.ahead(have)])
+            value = mix(value * np.uint64(0x9E3779B97F4A7C15) + np.roll(value, -have))
             have *= 2
             if bit == "1":
-                value = mix(value * np.uint64(0xC2B2AE3D27D4EB4F) + self.symbols[self.ahead(have)])
+                value = mix(value * np.uint64(0xC2B2AE3D27D4EB4F) + np.roll(symbols, -have))
                 have += 1
-        order = np.argsort(value)
-        value = value[order]
-        rank = np.cumsum(np.r_[False, value[1:] != value[:-1]])
-        out = np.empty(len(order), np.uint16 if rank[-1] < 1 << 16 else np.uint32)
-        out[order] = rank
-        return out
+        values.append(value)
+    value = np.concatenate(values)
+    order = np.argsort(value)
+    value = value[order]
+    rank = np.cumsum(np.r_[False, value[1:] != value[:-1]])
+    out = np.empty(len(order), np.uint16 if rank[-1] < 1 << 16 else np.uint32)
+    out[order] = rank
+    return np.split(out, np.cumsum([len(data) for data in shards])[:-1])
+
 
+def transform(names: np.ndarray, step: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
+    """One shard's suffixes in order of their first ``rounds * step`` bytes, and the names of the bytes before each."""
+    suffixes = np.argsort(np.roll(names, -step * (rounds - 1)), kind="stable")
+    for part in range(rounds - 2, -1, -1):
+        suffixes = suffixes[np.argsort(np.roll(names, -step * part)[suffixes], kind="stable")]
+    return suffixes, np.roll(names, step)[suffixes]
 
-def merged_intervals(text: CyclicText, shard: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """All places in merged suffix order, and where each interval of suffixes with ``depth`` equal bytes begins."""
+
+def merged_intervals(shards: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """All places of the shards, laid end to end, in merged suffix order, and where each interval of suffixes with ``depth`` equal bytes begins.
+
+    The text of each shard is closed to a ring, so that every byte has a full suffix.
+    """
     rounds = max(r for r in range(1, _MOST_ROUNDS + 1) if depth % r == 0)
-    step = depth // rounds
-    codes = text.codes(step)
-    # Each shard's own suffix order: by the last part of the first ``depth`` bytes, ..., by the first, by shard.
-    suffixes = text.at
-    for after in range(depth - step, -1, -step):
-        suffixes = suffixes[np.argsort(codes[text.ahead(after)][suffixes], kind="stable")]
-    suffixes = suffixes[np.argsort(shard[suffixes], kind="stable")]
-    transform = codes[text.behind(step)][suffixes]
-    origin, interval = shard, np.zeros(len(shard), np.int32)  # the interleaving, at first shard after shard
+    step, sizes = depth // rounds, [len(data) for data in shards]
+    suffixes, before = zip(*(transform(names, step, rounds) for names in prefix_names(shards, step)))
+    suffixes = np.concatenate(suffixes) + np.repeat(np.cumsum(sizes) - sizes, sizes)
+    before = np.concatenate(before)
+    # The interleaving says which shard the next suffix comes from; at first shard follows shard.
+    origin = np.repeat(np.arange(len(shards), dtype=np.uint16 if len(shards) < 1 << 16 else np.uint32), sizes)
+    interval = np.zeros(len(origin), np.int32)
     for _ in range(rounds):
-        preceding = np.empty_like(transform)
-        preceding[np.argsort(origin, kind="stable")] = transform
+        preceding = np.empty_like(before)
+        preceding[np.argsort(origin, kind="stable")] = before
         move = np.argsort(preceding, kind="stable")
         origin, interval, preceding = origin[move], interval[move], preceding[move]
         interval = np.cumsum(np.r_[False, (preceding[1:] != preceding[:-1]) | (interval[1:] != interval[:-1])], dtype=np.int32)
@@ -83,12 +82,14 @@ def merged_intervals(text: CyclicText, shard: np.ndarray, depth: int) -> tuple[n
 
 
 def first_docs(pieces: Pieces, window: int) -> np.ndarray:
-    """For each window of the pieces, the smallest document with an equal string."""
-    names, begin = np.unique(pieces.shards, return_index=True)
+    """For each window of the pieces, the smallest document with an equal string.
+
+    Shards with few bytes here share a transform with their neighbours.
+    """
+    _, begin = np.unique(pieces.shards, return_index=True)
     begin = pieces.starts[begin]
-    end = np.r_[begin[1:], len(pieces.symbols)]
-    shard = np.repeat(np.arange(len(names), dtype=np.uint16 if len(names) < 1 << 16 else np.uint32), end - begin)
-    order, intervals = merged_intervals(CyclicText(pieces.symbols, begin, end), shard, window)
+    _, first = np.unique(begin // _TRANSFORM_BYTES, return_index=True)
+    order, intervals = merged_intervals(np.split(pieces.symbols, begin[first[1:]]), window)
     places = ranges(pieces.starts, pieces.n_windows)
     doc = np.full(len(pieces.symbols), np.iinfo(np.int64).max)
     doc[places] = np.repeat(pieces.docs, pieces.n_windows)

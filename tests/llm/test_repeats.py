@@ -76,15 +76,24 @@ def test_repeated_phrases_match_brute_force(spark):
 
 def test_merged_transforms_find_all_equal_strings():
     data = np.frombuffer(b"abcabcabcabdabcabcxx" * 3 + b"abcabcabcabz" * 2, np.uint8)
-    shard = np.repeat(np.arange(4, dtype=np.uint16), 21)
-    begin = np.arange(4) * 21
-    order, starts = suffix_dedup.merged_intervals(suffix_dedup.CyclicText(data, begin, begin + 21), shard, 10)
-    ring = lambda i: bytes(data[i // 21 * 21 + (i - i // 21 * 21 + k) % 21] for k in range(10))
+    order, starts = suffix_dedup.merged_intervals(np.split(data, [21, 42, 63]), 10)
+    ring = lambda i: bytes(data[i // 21 * 21 + (i % 21 + k) % 21] for k in range(10))
     groups = [{ring(int(i)) for i in part} for part in np.split(order, starts[1:])]
     assert sorted(order.tolist()) == list(range(84)) and all(len(g) == 1 for g in groups)
     assert len(set().union(*groups)) == len(groups)
 
 
+def test_merging_keeps_the_order_within_each_shard():
+    data = np.random.Generator(np.random.PCG64(3)).integers(97, 99, 300, np.uint8)
+    shards = np.split(data, [90, 200])
+    order, _ = suffix_dedup.merged_intervals(shards, 10)
+    names = suffix_dedup.prefix_names(shards, 2)
+    own = [suffix_dedup.transform(n, 2, 5)[0] + at for n, at in zip(names, (0, 90, 200))]
+    for (a, b), suffixes in zip(((0, 90), (90, 200), (200, 300)), own):
+        assert order[(order >= a) & (order < b)].tolist() == suffixes.tolist()
+    assert order.tolist() != np.concatenate(own).tolist()  # equal strings of different shards meet only by the merge
+
+
 def test_factors_go_on_while_the_reference_does(monkeypatch):
     words = np.array([1, 2, 3, 4, 5, 2, 3, 4, 5, 9, 1, 2], np.uint64)
     pieces = Pieces(words, np.array([0, 5]), np.array([4, 6]), np.array([1, 2]), np.array([0, 0]))
