@@ -16,6 +16,8 @@ ACTIVE_DAYS = 90
 FIRST_STAGE = "1"
 # A deal without a change for so many hours has stalled.
 STALLED_HOURS = 30 * 24
+# Changes of a deal further apart than this belong to different bursts of work.
+SESSION_GAP_HOURS = 24
 
 
 def _dated(stg_changes: DataFrame) -> DataFrame:
@@ -41,23 +43,28 @@ def rolling_active_deals(stg_changes: DataFrame, days: int = ACTIVE_DAYS) -> Dat
         "day", F.sum(F.coalesce("n", F.lit(0))).over(Window.orderBy("day")).cast("bigint").alias("active_deals"))
 
 
-def stage_survival_curves(stg_changes: DataFrame, stages: DataFrame) -> DataFrame:
-    """For each stage, the share of deals still in it after n full days, estimated by Kaplan and Meier.
-
-    A stay ends with the deal's next stage or lost-reason row. Stays without one are still open; they
-    count among those at risk for as long as the log shows them.
-    """
+def stage_instants(stg_changes: DataFrame, stages: DataFrame) -> DataFrame:
+    """One row for each deal and time at which it enters a stage or is lost, with the set of known stages entered, ``_ids``."""
     dated, value = _dated(stg_changes), F.col("deal_field_new_value")
     known = stages.select(F.col("stage_id").cast("string").alias("_id")).distinct()
     events = (dated.where(F.col("deal_changed_field").isin(STAGE_ID, LOST_REASON))
               .withColumn("_id", F.when(F.col("deal_changed_field") == F.lit(STAGE_ID), value))
               .join(known.withColumn("_known", F.lit(True)), "_id", "left"))
     # An instant holds at most one entry for each stage of the lookup.
-    instants = events.groupBy("deal_id", "deal_change_ts").agg(F.collect_set(F.when(F.col("_known"), F.col("_id"))).alias("_ids"))
+    return events.groupBy("deal_id", "deal_change_ts").agg(F.collect_set(F.when(F.col("_known"), F.col("_id"))).alias("_ids"))
+
+
+def stage_survival_curves(stg_changes: DataFrame, stages: DataFrame) -> DataFrame:
+    """For each stage, the share of deals still in it after n full days, estimated by Kaplan and Meier.
+
+    A stay ends with the deal's next stage or lost-reason row. Stays without one are still open; they
+    count among those at risk for as long as the log shows them.
+    """
+    instants = stage_instants(stg_changes, stages)
     instants = with_neighbor(instants, ["deal_id"], [("deal_change_ts", True)], ["deal_change_ts"],
                              day_bucket("deal_change_ts"), "_next", "next")
     left = F.col("_next.deal_change_ts")
-    latest = dated.agg(F.max("deal_change_ts").alias("t")).scalar()
+    latest = _dated(stg_changes).agg(F.max("deal_change_ts").alias("t")).scalar()
     lengths = (instants.select(F.explode(F.col("_ids").cast("array<int>")).alias("stage_id"), left.isNotNull().alias("_ended"),
                                F.timestamp_diff("DAY", "deal_change_ts", F.coalesce(left, latest)).cast("int").alias("day"))
                .groupBy("stage_id", "day").agg(F.count(F.lit(1)).alias("_stays"), F.count_if("_ended").alias("exits")))
@@ -67,6 +74,20 @@ def stage_survival_curves(stg_changes: DataFrame, stages: DataFrame) -> DataFram
     return at_risk.select("stage_id", "day", "at_risk", "exits", survival.alias("survival"))
 
 
+def deal_work_sessions(stg_changes: DataFrame, gap_hours: int = SESSION_GAP_HOURS) -> DataFrame:
+    """Bursts of work on a deal: runs of change times, each at most ``gap_hours`` after the one before.
+
+    Several changes at one instant, and rows that were loaded twice, count once.
+    """
+    times = _dated(stg_changes).select("deal_id", "deal_change_ts").distinct()
+    times = with_neighbor(times, ["deal_id"], [("deal_change_ts", True)], ["deal_change_ts"], day_bucket("deal_change_ts"), "_previous")
+    goes_on = F.col("deal_change_ts") <= F.col("_previous.deal_change_ts") + F.make_dt_interval(hours=F.lit(gap_hours))
+    begins = F.when(F.coalesce(goes_on, F.lit(False)), None).otherwise(F.col("deal_change_ts"))
+    sessions = with_running(times, ["deal_id"], "deal_change_ts", begins, "max", day_bucket("deal_change_ts"), "started_at")
+    return (sessions.groupBy("deal_id", "started_at").agg(F.max("deal_change_ts").alias("ended_at"), F.count(F.lit(1)).alias("change_times"))
+            .select("deal_id", "started_at", "ended_at", "change_times"))
+
+
 def audit_deal_lifecycles(stg_changes: DataFrame) -> DataFrame:
     """Each lifecycle of a deal id tested against the expected patterns: starts at the first stage, moves
     forward only, has its owner before its stages, and ends when it is lost.

@@ -46,6 +46,32 @@ def consolidate_duplicate_users(users: DataFrame, activity: DataFrame, deal_chan
             .select(F.col("id").alias("user_id"), "name", "email", "merged_users", "activities", "owner_changes"))
 
 
+def similar_user_names(users: DataFrame) -> DataFrame:
+    """Pairs of names that one typing error turns into each other: a character added, missing or wrong, or two neighbours swapped.
+
+    Such names have a text in common that each of them yields by leaving out one character or none. Only names with a
+    common text are compared, and a text of n characters is common to at most n + 1 names for each character in use.
+    Case, outer blanks and runs of blanks don't count. Each name stands for all its users: the smallest id and their number.
+    """
+    name = F.lower(F.trim(F.regexp_replace("name", r"\s+", " ")))
+    names = (users.select("id", name.alias("name")).where("name != ''")
+             .groupBy("name").agg(F.min("id").alias("user_id"), F.count(F.lit(1)).alias("users")))
+    size, at = F.length("name"), F.col("_at")
+    rest = F.concat(F.substring("name", F.lit(1), at - 1), F.substring("name", at + 1, size))
+    texts = (names.select("name", "user_id", size.alias("_size"), F.explode(F.sequence(F.lit(0), size)).alias("_at"))
+             .select("user_id", "_size", "_at", F.when(at > 0, F.substring("name", at, F.lit(1))).alias("_left_out"),
+                     F.xxhash64(F.when(at > 0, rest).otherwise(F.col("name"))).alias("_text")))
+    a, b = texts.alias("a"), texts.alias("b")
+    longer = (F.col("a._size") == F.col("b._size") + 1) & (F.col("b._at") == 0)
+    wrong = (F.col("a._at") == F.col("b._at")) & (F.col("a.user_id") < F.col("b.user_id"))
+    swapped = (F.col("a._at") == F.col("b._at") + 1) & (F.col("b._at") > 0) & (F.col("a._left_out") == F.col("b._left_out"))
+    found = a.join(b, (F.col("a._text") == F.col("b._text")) & (longer | ((F.col("a._size") == F.col("b._size")) & (wrong | swapped))))
+    pairs = found.select(F.least("a.user_id", "b.user_id").alias("user_id"), F.greatest("a.user_id", "b.user_id").alias("similar_user_id")).distinct()
+    others = names.select(F.col("user_id").alias("similar_user_id"), F.col("name").alias("similar_name"), F.col("users").alias("similar_users"))
+    return (pairs.join(names, "user_id").join(others, "similar_user_id").where(F.levenshtein("name", "similar_name", 2) > 0)
+            .select("user_id", "name", "users", "similar_user_id", "similar_name", "similar_users"))
+
+
 class UserHistory:
     """A stored history of the user directory: one row for each version of a user's name and e-mail.
 

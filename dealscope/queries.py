@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dealscope.operators import checks
-from dealscope.plans import analytics, audits, jobs, lifecycles, models, people, profile, quality, staging
+from dealscope.plans import analytics, audits, forecasts, jobs, lifecycles, models, people, profile, quality, staging
 from dealscope.session import new_work_dir
 from dealscope.sources.schemas import SCHEMAS
 from dealscope.sources.tables import CrmTables
@@ -398,3 +398,21 @@ def consolidate_duplicate_users(spark: SparkSession, root: str) -> DataFrame:
 
 def stalled_deals(spark: SparkSession, root: str) -> DataFrame:
     return lifecycles.stalled_deals(staging.stg_deal_changes(_t(spark, root).deal_changes))
+
+
+def deal_work_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycles.deal_work_sessions(staging.stg_deal_changes(_t(spark, root).deal_changes))
+
+
+def similar_user_names(spark: SparkSession, root: str) -> DataFrame:
+    return people.similar_user_names(_t(spark, root).users)
+
+
+def stage_time_forecast(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return forecasts.stage_time_forecast(staging.stg_deal_changes(t.deal_changes), t.stages)
+
+
+def deal_loss_prediction(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return forecasts.deal_loss_prediction(staging.stg_deal_changes(t.deal_changes), t.stages)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date
 
 import pytest
 
-from dealscope.plans.people import UserHistory, consolidate_duplicate_users
+from dealscope.plans.people import UserHistory, consolidate_duplicate_users, similar_user_names
 from dealscope.sources.schemas import SCHEMAS
 from dealscope.sources.tables import read_table
 from tests.helpers import rows, ts
@@ -47,3 +48,22 @@ def test_versions_begin_and_end_with_loads(spark, scratch):
         (1, "Ada", None, first, third), (1, "Ada", "a@example.com", third, None),
         (2, "Bo", "b@example.com", first, second), (2, "Bo ", "b@example.com", second, None),
         (3, None, None, first, second), (3, None, None, third, None)], key=lambda r: tuple((x is None, type(x).__name__, x if x is not None else 0) for x in r))
+
+
+def one_error_apart(a: str, b: str) -> bool:
+    """Whether one added, missing or wrong character, or one swap of neighbours, turns ``a`` into ``b``."""
+    letters = set(a + b)
+    changed = {a[:i] + c + a[i + k:] for i in range(len(a) + 1) for c in letters | {""} for k in (0, 1)}
+    return a != b and b in changed | {a[:i] + a[i + 1] + a[i] + a[i + 2:] for i in range(len(a) - 1)}
+
+
+def test_similar_names_match_brute_force(spark):
+    rnd = random.Random(4)
+    names = ["".join(rnd.choices("abé ", k=rnd.randint(0, 6))) for _ in range(150)] + ["x" * 600, "x" * 299 + "y" + "x" * 300, None, " Ab  a", "AB A"]
+    users = spark.createDataFrame([(i, n, None, NOW) for i, n in enumerate(names)], SCHEMAS["users"])
+    ids = {}
+    for i, n in enumerate(names):
+        if n and n.strip():
+            ids.setdefault(" ".join(n.lower().split()), []).append(i)
+    expected = [(ids[a][0], a, len(ids[a]), ids[b][0], b, len(ids[b])) for a in ids for b in ids if ids[a][0] < ids[b][0] and one_error_apart(a, b)]
+    assert rows(similar_user_names(users)) == sorted(expected)
