@@ -171,17 +171,23 @@ def training_sample(docs: DataFrame, usable: Column, per_language: int = SAMPLE_
     chosen = (labelled.select("doc_id", "lang").withColumn("n", F.row_number().over(order))
               .where(F.col("n") <= per_language).select("doc_id"))
     ids = [r.doc_id for r in chosen.collect()]
-    rows = labelled.where(F.col("doc_id").isin(ids)).select("doc_id", "text", "lang").collect() if ids else []
-    return [(r.text, r.lang) for r in sorted(rows)]
+    # However often an id repeats, one of its rows comes to the driver.
+    one = F.min(F.struct("text", "lang")).alias("row")
+    rows = labelled.where(F.col("doc_id").isin(ids)).groupBy("doc_id").agg(one).collect() if ids else []
+    return [(r.row.text, r.row.lang) for r in sorted(rows)]
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, label_words: bool = False) -> DataFrame:
     """``doc_id, lang_pred, score`` of every row, from its whole text.
 
     ``score`` is the mean probability of the predicted language over the words
     with letters. Texts that are NULL or have no letter get ``und`` and 0; so
-    does every text if the model knows no language.
+    does every text if the model knows no language. With ``label_words``, the
+    column ``words`` lists the words with letters, in small letters and in
+    order, each with the language it is most probably in.
     """
+    schema = "doc_id long, lang_pred string, score double" + (", words array<struct<word: string, lang: string>>" if label_words else "")
+
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int] = {}
         table = model.emissions([])
@@ -197,15 +203,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 table = np.concatenate([table, model.emissions(new)])
                 length = np.array([len(w) for w in words])
                 factors = table[np.fromiter((known[x] for w in words for x in w), np.int64, int(length.sum()))]
-                label, score = np.full(len(texts), -1), np.zeros(len(texts))
+                label, score, word_label = np.full(len(texts), -1), np.zeros(len(texts)), np.full(len(factors), -1)
                 some = np.flatnonzero(length) if model.languages else []
                 if len(some):
                     first = (np.cumsum(length) - length)[some]
                     chains = Chains(factors, model.transitions, first, length[some])
-                    mean = np.add.reduceat(chains.smooth(chains.forward()), first, dtype=float) / length[some][:, None]
+                    by_word = chains.smooth(chains.forward())
+                    word_label = by_word.argmax(1)
+                    mean = np.add.reduceat(by_word, first, dtype=float) / length[some][:, None]
                     label[some], score[some] = mean.argmax(1), np.minimum(mean.max(1), 1.0)
-                names = [model.languages[i] if i >= 0 else UNDETERMINED for i in label.tolist()]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(names, pa.string()), pa.array(score)],
-                                                 ["doc_id", "lang_pred", "score"])
-
-    return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
+                name = lambda labels: pa.array([model.languages[i] if i >= 0 else UNDETERMINED for i in labels.tolist()], pa.string())
+                columns = {"doc_id": batch.column("doc_id").cast(pa.int64()), "lang_pred": name(label), "score": pa.array(score)}
+                if label_words:
+                    flat = pa.StructArray.from_arrays([pa.array([x for w in words for x in w], pa.string()), name(word_label)], ["word", "lang"])
+                    columns["words"] = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(length)], pa.int32()), flat)
+                yield pa.RecordBatch.from_pydict(columns)
+
+    return docs.select("doc_id", "text").mapInArrow(predict, schema)
