@@ -56,22 +56,20 @@ def settle_large(size: np.ndarray, part: float, others: float, seed: int) -> tup
     """Round documents that all have the same fraction ``part``, from large to small.
 
     Each is paired with all shorter ones together, ``others`` more words included: words move from one side to
-    the other, in either direction with fair odds, until the document is whole. Only one that outweighs
-    all shorter ones, or the very last, stays open. Returns the fractions, and the one that the others now share.
+    the other, in either direction with fair odds, until the document is whole. Where the others can make up for one
+    direction only, it is taken; where for none, the one that ends nearer to the target. Returns the whole fractions,
+    and the one that the others now share.
     """
     rounded, draws = np.zeros(len(size)), np.random.Generator(np.random.PCG64(seed)).random(len(size))
     rest = float(size.sum()) + others
     order = np.argsort(-size, kind="stable")
     for i, own in zip(order.tolist(), size[order].tolist()):
         rest -= own
-        up, down = min((1 - part) * own, part * rest), min(part * own, (1 - part) * rest)
-        rounded[i] = part
-        if up + down > 0:
-            moved = up if draws[i] * (up + down) < down else -down
-            rounded[i] += moved / own
-            part = min(max(part - moved / rest, 0.0), 1.0)
-        if abs(rounded[i] - round(rounded[i])) < 1e-9:
-            rounded[i] = round(rounded[i])
+        up, down = (1 - part) * own, part * own  # words that make the document whole, from or to the others
+        too_few, too_many = max(up - part * rest, 0.0), max(down - (1 - part) * rest, 0.0)
+        rounded[i] = too_few < too_many if too_few or too_many else draws[i] < part
+        if rest > 0:
+            part = min(max(part - (up if rounded[i] else -down) / rest, 0.0), 1.0)
     return rounded, part
 
 
@@ -161,7 +159,7 @@ def choose_copies(docs: DataFrame, size: Column, weights: tuple[int, ...] = WEIG
         n_groups, level = -(-n_groups // GROUP_ROWS), level + 1
         current = (rounded.where((F.col("part") > 0) & (F.col("part") < 1))
                    .withColumn("group", F.pmod(F.col("group"), F.lit(n_groups))))
-    # A source's last open document is rounded by its own fair draw: a short one, unless a large one outweighs the rest.
+    # A source's last open document, a short one, is rounded by its own fair draw.
     draw = F.pmod(F.xxhash64("doc_id", "size", F.lit("last")), F.lit(1 << 20)) / F.lit(float(1 << 20))
     done = done.unionByName(last)
     done = done.withColumn("part", F.when(F.col("part").isin(0.0, 1.0), F.col("part"))

@@ -135,6 +135,15 @@ def test_a_long_document_leaves_no_difference(spark, longest):
     assert sum(r.copies * r.size for r in got) == pytest.approx(got[0].target, rel=0.002) and max(r.copies for r in got) <= 2
 
 
+def test_a_document_that_outweighs_the_others_ends_near_the_target():
+    for seed in range(50):
+        # 8,000 words with a target of 30 percent: 2,000 for the others come nearer than 6,000 for the long one.
+        assert mixing.settle_large(np.array([6000.0]), 0.3, 2000.0, seed) == (np.array([0.0]), 1.0)
+        # Only without the long one can the others meet the target; then the only one left is rounded.
+        assert mixing.settle_large(np.array([5000.0]), 0.2, 5000.0, seed) == (np.array([0.0]), pytest.approx(0.4))
+        assert mixing.settle_large(np.array([10.0]), 0.7, 0.0, seed)[0] == [1.0]
+
+
 def test_clean_texts_are_kept_however_many_are_bad():
     clean = {(1, 1, 1, 1, 1, 1, 1): 0.6, (0, 1, 1, 1, 1, 1, 1): 0.3, (0, 1, 0, 1, 1, 1, 0): 0.1}
     faults = [tuple(-1 if i == k else int(i != 6) for i in range(7)) for k in (2, 3, 4, 5)]
@@ -222,10 +231,19 @@ def test_languages_of_held_out_and_mixed_text(spark):
     rows += [(100, text("xx", 40) + " " + text("yy", 15), "xx", None, None), (101, None, "und", None, None), (102, "12 -- 7", "und", None, None)]
     got = {r.doc_id: r for r in language_id.identify_languages(spark.createDataFrame(rows, DOCS), model).collect()}
     assert all(got[r[0]].lang_pred == r[2] and 0 <= got[r[0]].score <= 1 for r in rows)
+    labelled = {r.doc_id: r for r in language_id.identify_languages(spark.createDataFrame(rows, DOCS), model, label_words=True).collect()}
+    assert all(labelled[i][:3] == tuple(got[i]) for i in got) and labelled[101].words == labelled[102].words == []
+    assert [w.word for w in labelled[100].words] == rows[60][1].split()
+    assert sum(w.lang == lang for w, lang in zip(labelled[100].words, ["xx"] * 40 + ["yy"] * 15)) >= 53
     nothing = language_id.identify_languages(spark.createDataFrame(rows, DOCS), language_id.fit([])).collect()
     assert {r.lang_pred for r in nothing} == {"und"}
 
 
+def test_a_repeated_id_is_learned_once(spark):
+    docs = spark.createDataFrame([(1, "b", "xx", None, None)] * 50 + [(1, "a", "xx", None, None), (2, "c", "yy", None, None), (3, None, "yy", None, None)], DOCS)
+    assert language_id.training_sample(docs, F.lit(True)) == [("a", "xx"), ("c", "yy")]
+
+
 def test_languages_without_letter_case(spark):
     rnd = random.Random(8)
     # Made-up languages: two share a script without letter case, one puts no blanks between words, one is Latin.
