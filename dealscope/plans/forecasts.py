@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dealscope.plans.lifecycles import stage_instants, stage_survival_curves
 from dealscope.plans.models import LOST_REASON, STAGE_ID, USER_ID
+from dealscope.session import stored
 
 # Shares of comparable deals that have left the stage by the three forecast times.
 EARLY, MEDIAN, LATE = 0.25, 0.5, 0.75
@@ -91,7 +92,8 @@ def deal_loss_prediction(stg_changes: DataFrame, stages: DataFrame, days: int =
     was logged within ``days`` after. It then judges the deals that are open at the end of the log. The features are age, time since the last change, numbers of changes and of owner changes, and the furthest stage
     (0: none). Without any deal to learn from, the probability is NULL.
     """
-    deals = _looks(stg_changes, stages, days)
+    # Training reads the deals many times, so they are worked out once.
+    deals = stored(_looks(stg_changes, stages, days), "deal-looks")
     scaled = deals.select("*", *[F.log1p(F.col(c).cast("double")).alias(f"_{c}") for c in _COUNTS])
     past, now = scaled.where(F.col("look") > 0), scaled.where(F.col("look") == 0)
     columns = ["deal_id", "furthest_stage", *_COUNTS]

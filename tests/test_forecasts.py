@@ -61,3 +61,7 @@ def test_no_past_deal_means_no_probability(spark):
     stages = spark.createDataFrame([(1, "Lead")], "stage_id int, stage_name string")
     assert forecasts.deal_loss_prediction(log.limit(0), stages).count() == 0
     assert [r.deal_id for r in forecasts.deal_loss_prediction(log, stages).collect()] == [1]
+
+
+def test_training_does_not_read_the_log_again(log):
+    assert not any("deal_changes" in path for path in forecasts.deal_loss_prediction(*log).inputFiles())
