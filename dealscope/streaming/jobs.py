@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dealscope.functions import latest_key, month_start, month_text
 from dealscope.operators.sizing import broadcast_if_small
@@ -42,10 +42,29 @@ def file_stream(spark: SparkSession, path: str, table: str, max_files_per_trigge
     return reader.parquet(path)
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
+# State grows with the log, beyond what executors can hold in memory, so it is kept on their disks.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def _run(spark: SparkSession, writer: DataStreamWriter, available_now: bool) -> StreamingQuery:
+    """Start a query with its state on disk, unless the session names a state store; the query keeps these settings."""
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    given = spark.conf.getAll
+    ours = {} if "spark.sql.streaming.stateStore.providerClass" in given else {k: v for k, v in STATE_ON_DISK.items() if k not in given}
+    for key, value in ours.items():
+        spark.conf.set(key, value)
+    try:
+        return writer.start()
+    finally:
+        for key in ours:
+            spark.conf.unset(key)
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
@@ -95,7 +114,7 @@ def start_streaming_funnel(changes: DataFrame, activity: DataFrame, activity_typ
     facts = funnel_fact_stream(changes, activity, activity_types, stages)
     writer = (facts.writeStream.format("parquet").option("path", sink_path)
               .option("checkpointLocation", checkpoint_path).outputMode("append"))
-    return _run(writer, available_now)
+    return _run(changes.sparkSession, writer, available_now)
 
 
 def read_streaming_funnel(spark: SparkSession, sink_path: str, stages: DataFrame) -> DataFrame:
@@ -131,7 +150,7 @@ def start_activity_completion(activity: DataFrame, activity_types: DataFrame, st
              .dropDuplicates(["dt_month_string", "stage_kpi_name", "stage_id", "deal_id"]))
     writer = (facts.writeStream.format("parquet").option("path", sink_path)
               .option("checkpointLocation", checkpoint_path).outputMode("append"))
-    return _run(writer, available_now)
+    return _run(activity.sparkSession, writer, available_now)
 
 
 def read_activity_completion(spark: SparkSession, sink_path: str) -> DataFrame:
@@ -165,9 +184,9 @@ def start_change_log_ingest(changes: DataFrame, deal_fields: DataFrame, log_path
     valid = (checked.where(F.col("reason").isNull()).drop("reason")
              .dropDuplicates(["deal_id", "change_time", "changed_field_key", "new_value"]))
     invalid = checked.where(F.col("reason").isNotNull())
-    q1 = _run(valid.writeStream.format("parquet").option("path", log_path)
+    q1 = _run(changes.sparkSession, valid.writeStream.format("parquet").option("path", log_path)
               .option("checkpointLocation", f"{checkpoint_root}/log").outputMode("append"), available_now)
-    q2 = _run(invalid.writeStream.format("parquet").option("path", quarantine_path)
+    q2 = _run(changes.sparkSession, invalid.writeStream.format("parquet").option("path", quarantine_path)
               .option("checkpointLocation", f"{checkpoint_root}/quarantine").outputMode("append"), available_now)
     return [q1, q2]
 
@@ -188,7 +207,7 @@ def start_deal_current_stage(changes: DataFrame, sink_path: str, checkpoint_path
     state = rows.groupBy("deal_id").agg(F.max(latest_key("change_time", "new_value")).alias("latest"))
     writer = (state.writeStream.outputMode("update").foreachBatch(_per_batch_writer(sink_path))
               .option("checkpointLocation", checkpoint_path))
-    return _run(writer, available_now)
+    return _run(changes.sparkSession, writer, available_now)
 
 
 def read_deal_current_stage(spark: SparkSession, sink_path: str) -> DataFrame:
@@ -212,7 +231,7 @@ def start_late_owner_alerts(changes: DataFrame, sink_path: str, checkpoint_path:
 
     writer = (state.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint_path))
-    return _run(writer, available_now)
+    return _run(changes.sparkSession, writer, available_now)
 
 
 def read_late_owner_alerts(spark: SparkSession, sink_path: str) -> DataFrame:
@@ -232,7 +251,7 @@ def start_stalled_deals(changes: DataFrame, sink_path: str, checkpoint_path: str
     instants = lifecycles.change_instants(staging.stg_deal_changes(changes))
     writer = (instants.writeStream.outputMode("update").foreachBatch(_per_batch_writer(sink_path))
               .option("checkpointLocation", checkpoint_path))
-    return _run(writer, available_now)
+    return _run(changes.sparkSession, writer, available_now)
 
 
 def read_stalled_deals(spark: SparkSession, sink_path: str) -> DataFrame:
@@ -276,7 +295,7 @@ def start_quality_counts(changes: DataFrame, activity: DataFrame, deal_fields: D
         writer = (stream.agg(*aggs).writeStream.outputMode("complete")
                   .foreachBatch(_complete_writer(f"{sink_root}/{name}"))
                   .option("checkpointLocation", f"{checkpoint_root}/{name}"))
-        queries.append(_run(writer, available_now))
+        queries.append(_run(changes.sparkSession, writer, available_now))
     return queries
 
 
@@ -317,7 +336,7 @@ def start_stage_entries_windowed(changes: DataFrame, stages: DataFrame, sink_pat
                 .agg(F.count(F.lit(1)).alias("cnt_deals")))
     writer = (windowed.writeStream.format("parquet").option("path", sink_path)
               .option("checkpointLocation", checkpoint_path).outputMode("append"))
-    return _run(writer, available_now)
+    return _run(changes.sparkSession, writer, available_now)
 
 
 def read_stage_entries_windowed(spark: SparkSession, sink_path: str) -> DataFrame:

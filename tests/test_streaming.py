@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from dealscope import queries as q
@@ -142,3 +143,29 @@ def test_stalls_follow_late_rows_and_restarts(spark, scratch):
     # Late rows split one stall, remove another and bring a new owner.
     assert run(change(35, "user_id", "8"), change(90), change(115), change(0, "user_id", "7")) == [
         (1, 0, 35, "7"), (1, 35, 70, "8"), (2, 30, 100, None), (2, 100, None, None)]
+
+
+STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+@pytest.fixture()
+def plain_session(spark):
+    """The session as if it named no state store."""
+    before = spark.conf.get(STORE)
+    spark.conf.unset(STORE)
+    yield spark
+    spark.conf.set(STORE, before)
+
+
+def _state_store(spark, checkpoint):
+    return next(r.value for r in spark.read.text(checkpoint + "/offsets/0").collect() if STORE in r.value)
+
+
+def test_ingest_keeps_its_state_on_disk(plain_session, scratch):
+    t = q._t(plain_session, write_tables(plain_session, scratch + "/src", GOLDEN))
+    _arrive(plain_session, "deal_changes", GOLDEN["deal_changes"], scratch + "/in")
+    changes = st.file_stream(plain_session, scratch + "/in", "deal_changes")
+    for query in st.start_change_log_ingest(changes, t.deal_fields, scratch + "/log", scratch + "/quarantine", scratch + "/ck"):
+        st.run_to_end(query)
+    assert "RocksDB" in _state_store(plain_session, scratch + "/ck/log")
+    assert STORE not in plain_session.conf.getAll
