@@ -46,6 +46,17 @@ def day_bucket(ts: str | Column) -> Column:
     return F.to_date(_c(ts))
 
 
+def by_key_and_day(df: DataFrame, key: str, time: str) -> DataFrame:
+    """The rows with a key and a time, with ``_day`` added and dealt out by both.
+
+    Grouping by key, ``_day`` and more, or windows over them, then need no further shuffle. As
+    several such steps share a task and its memory, there are more and smaller tasks than usual.
+    """
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    return (df.where(F.col(key).isNotNull() & F.col(time).isNotNull())
+            .withColumn("_day", day_bucket(time)).repartition(n_parts, key, "_day"))
+
+
 def with_neighbor(df: DataFrame, keys: Sequence[str], order: OrderSpec, carry: Sequence[str],
                   bucket: Column, out: str, direction: str = "previous") -> DataFrame:
     """Add ``out``: a struct of ``carry`` columns from the previous (or next) row of the same key.

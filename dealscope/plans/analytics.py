@@ -22,7 +22,7 @@ from dealscope.functions import hours_between, latest_key, month_start, month_te
 from dealscope.operators.calendar import month_sequence, time_bounds, with_months
 from dealscope.operators.checks import is_json
 from dealscope.operators.graph import connected_components
-from dealscope.operators.ordered import day_bucket, latest_by_time, with_neighbor, with_running
+from dealscope.operators.ordered import by_key_and_day, day_bucket, latest_by_time, with_neighbor, with_running
 from dealscope.operators.sizing import broadcast_if_small
 from dealscope.plans import audits, models
 from dealscope.plans.models import ADD_TIME, LOST_REASON, STAGE_ID, USER_ID
@@ -327,15 +327,17 @@ def open_deals_per_owner_month_end(stg_changes: DataFrame, stg_activities: DataF
 
 
 def deal_generations(stg_changes: DataFrame) -> DataFrame:
-    """Split reused deal ids into lifecycles, one per distinct creation instant."""
-    rows = (stg_changes.where(F.col("deal_id").isNotNull() & F.col("deal_change_ts").isNotNull())
-            .select("deal_id", "deal_change_ts", "deal_changed_field", "deal_field_new_value").distinct())
-    instants = rows.groupBy("deal_id", "deal_change_ts").agg(
+    """Split reused deal ids into lifecycles, one per distinct creation instant.
+
+    The log is dealt out by deal and day, so that counts for an instant or a day need no shuffle of their own.
+    """
+    rows = (by_key_and_day(stg_changes, "deal_id", "deal_change_ts")
+            .select("deal_id", "_day", "deal_change_ts", "deal_changed_field", "deal_field_new_value").distinct())
+    instants = rows.groupBy("deal_id", "_day", "deal_change_ts").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.max(F.when(F.col("deal_changed_field") == F.lit(ADD_TIME), 1).otherwise(0)).alias("_created"))
     # An instant's generation is the number of creation instants up to it.
-    data = with_running(instants, ["deal_id"], "deal_change_ts", F.col("_created"), "sum",
-                        day_bucket("deal_change_ts"), "_gen")
+    data = with_running(instants, ["deal_id"], "deal_change_ts", F.col("_created"), "sum", F.col("_day"), "_gen")
     return (data.groupBy("deal_id", F.col("_gen").cast("int").alias("generation"))
             .agg(F.max(F.when(F.col("_created") == 1, F.col("deal_change_ts"))).alias("started_at"),
                  F.sum("_rows").alias("rows"),
