@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscope.functions import month_text
-from dealscope.operators.ordered import day_bucket, latest_by_time, with_neighbor, with_running
+from dealscope.operators.ordered import by_key_and_day, day_bucket, latest_by_time, with_neighbor, with_running
 from dealscope.plans.models import ADD_TIME, LOST_REASON, STAGE_ID, USER_ID
 
 # A deal is active for so many days, counting the day of its change.
@@ -96,20 +96,31 @@ def audit_deal_lifecycles(stg_changes: DataFrame) -> DataFrame:
     """
     field, value = F.col("deal_changed_field"), F.col("deal_field_new_value")
     stage = F.when(field == F.lit(STAGE_ID), value.cast("bigint"))
-    instants = _dated(stg_changes).groupBy("deal_id", F.col("deal_change_ts").alias("_t")).agg(
+    instants = by_key_and_day(stg_changes, "deal_id", "deal_change_ts").groupBy("deal_id", "_day", F.col("deal_change_ts").alias("_t")).agg(
         F.max(F.when(field == F.lit(ADD_TIME), 1).otherwise(0)).alias("_created"),
         F.max(field.eqNullSafe(F.lit(STAGE_ID))).alias("_staged"),
         F.max((field == F.lit(STAGE_ID)) & (value == F.lit(FIRST_STAGE))).alias("_first_stage"),
         F.min(stage).alias("_lowest"), F.max(stage).alias("_highest"),
         F.max(field.eqNullSafe(F.lit(USER_ID))).alias("_owned"), F.max(field.eqNullSafe(F.lit(LOST_REASON))).alias("_lost"))
-    numbered = with_running(instants, ["deal_id"], "_t", F.col("_created"), "sum", day_bucket("_t"), "generation")
-    passed = with_running(numbered, ["deal_id", "generation"], "_t", F.col("_highest"), "max", day_bucket("_t"), "_before", earlier_only=True)
+    # Within a day, ``_part`` 0 goes on from earlier days and every creation begins another part.
+    in_day = Window.partitionBy("deal_id", "_day").orderBy("_t")
+    in_part = Window.partitionBy("deal_id", "_day", "_part").orderBy("_t").rowsBetween(Window.unboundedPreceding, -1)
     entered = F.when(F.col("_staged"), F.col("_t"))
-    lives = passed.groupBy("deal_id", F.col("generation").cast("int").alias("generation")).agg(
-        F.coalesce(F.min_by("_first_stage", entered), F.lit(False)).alias("starts_at_stage_1"),
-        (F.count_if(F.col("_lowest") < F.col("_before")) == 0).alias("moves_forward"),
-        F.coalesce(F.max(F.when(F.col("_owned"), F.col("_t"))) <= F.min(entered), F.lit(True)).alias("owner_before_stages"),
-        F.max_by("_lost", "_t").alias("ends_lost"))
+    parts = (instants.withColumn("_part", F.sum("_created").over(in_day)).withColumn("_before", F.max("_highest").over(in_part))
+             .groupBy("deal_id", "_day", "_part").agg(
+                 F.min("_t").alias("_from"), F.max("_created").alias("_created"), F.min(entered).alias("_entered"),
+                 F.min_by("_first_stage", entered).alias("_first_stage"), F.count_if(F.col("_lowest") < F.col("_before")).alias("_drops"),
+                 F.min("_lowest").alias("_lowest"), F.max("_highest").alias("_highest"),
+                 F.max(F.when(F.col("_owned"), F.col("_t"))).alias("_owned"), F.max_by("_lost", "_t").alias("_lost")))
+    numbered = with_running(parts, ["deal_id"], "_from", F.col("_created"), "sum", F.col("_day"), "generation")
+    # A lifecycle has one part for each of its days.
+    earlier = Window.partitionBy("deal_id", "generation").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    lives = (numbered.withColumn("generation", F.col("generation").cast("int")).withColumn("_before", F.max("_highest").over(earlier))
+             .groupBy("deal_id", "generation").agg(
+                 F.coalesce(F.min_by("_first_stage", "_entered"), F.lit(False)).alias("starts_at_stage_1"),
+                 (F.count_if((F.col("_drops") > 0) | (F.col("_lowest") < F.col("_before"))) == 0).alias("moves_forward"),
+                 F.coalesce(F.max("_owned") <= F.min("_entered"), F.lit(True)).alias("owner_before_stages"),
+                 F.max_by("_lost", "_day").alias("ends_lost")))
     # The second lifecycle proves reuse; only the first ones have to look for it.
     around = Window.partitionBy("deal_id", F.greatest("generation", F.lit(2)))
     return lives.select("deal_id", "generation", (F.max("generation").over(around) >= 2).alias("is_reused"),

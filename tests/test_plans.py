@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from dealscope import queries as q
+from tests.fixtures import GOLDEN, write_tables
 
 
 def _plan(df) -> str:
@@ -44,3 +45,9 @@ def test_per_deal_windows_are_split_by_day(spark, data_dir):
     windows = [line for line in text.split("\n") if "Window [" in line]
     assert windows
     assert any("_bucket" in line for line in windows)
+
+
+@pytest.mark.parametrize("name, most", [("deal_generations", 4), ("audit_deal_lifecycles", 5)])
+def test_lifecycle_reports_shuffle_seldom(spark, scratch, name, most):
+    plan = _plan(getattr(q, name)(spark, write_tables(spark, scratch, GOLDEN)))
+    assert plan.count("Exchange hashpartitioning") <= most
