@@ -222,6 +222,24 @@ def test_search_matches_brute_force(spark):
     assert topk.exact_top_k(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_search_over_many_blocks_broadcasts_no_copies(spark, monkeypatch):
+    monkeypatch.setattr(topk, "QUERY_ROWS", 7)
+    monkeypatch.setattr(topk, "CANDIDATE_ROWS", (200, 200))
+    monkeypatch.setattr(topk, "_PART", 8)
+    vectors = np.random.Generator(np.random.PCG64(4)).integers(-40, 40, (900, 6))
+    vectors[100:400] = vectors[100]
+    df = spark.createDataFrame([(i, (v / 64).tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = topk.exact_top_k(df, F.col("vec_id") % 20 == 0, k=5)
+    scores = vectors @ vectors.T
+    best = lambda q: sorted((i for i in range(900) if i != q), key=lambda i: (-scores[q, i], i))[:5]
+    assert {tuple(r) for r in found.collect()} == {(q, n + 1, i, int(scores[q, i])) for q in range(0, 900, 20) for n, i in enumerate(best(q))}
+    plan = found._jdf.queryExecution().sparkPlan().toString().splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-*"))
+    joins = [i for i, line in enumerate(plan) if "BroadcastHashJoin" in line]
+    below = lambda i: next((j for j in range(i + 1, len(plan)) if depth(plan[j]) <= depth(plan[i])), len(plan))
+    assert not any("Generate" in line for i in joins for line in plan[i:below(i)])
+
+
 def test_languages_of_held_out_and_mixed_text(spark):
     rnd = random.Random(6)
     endings = {"xx": ["ung", "heit", "en"], "yy": ["ado", "mente", "ar"]}  # two made-up languages
