@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from dealscope.llm.text import LOWERED_SYMBOLS, SpanHash, blocks, mix, text_buffers, word_symbols
 from dealscope.operators.graph import component_roots
+from dealscope.operators.sizing import broadcast_if_small
 from dealscope.session import stored
 
 SHINGLE_WORDS = 5
@@ -35,6 +36,7 @@ BUCKET_BYTES = 32 << 20
 # routing: whatever the sample holds, no link is lost.
 SAMPLE_DOCUMENTS, COMMON_IN = 8192, 4
 MOST_COMMON = 200_000
+BROADCAST_IDS = 2_000_000  # up to so many ids go to the texts; with more, the texts are shuffled
 _COORDINATES = 32
 _LEAF = 16
 
@@ -304,6 +306,7 @@ def similar_documents(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = PE
     members = classes.join(hoods, F.col("first_id") == F.col("node")).select("first_id", "n_shingles", F.col("component").alias("hood"))
     volume = members.groupBy("hood").agg(F.sum("n_shingles").alias("volume"), F.count("*").alias("n")).where("n > 1")
     members = members.join(volume, "hood").select("first_id", "hood", F.ceil(F.col("volume") / BLOCK_SHINGLES).cast("int").alias("n_blocks")).distinct()
+    members = broadcast_if_small(stored(members, "members"), BROADCAST_IDS)
     sets = docs.join(members, docs.doc_id == members.first_id).select("doc_id", "text", "hood", "n_blocks").mapInArrow(
         take_sets, "doc_id long, hood long, n_blocks int, shingles binary, n_shingles long").where("n_shingles > 0")
     # A neighbourhood of several blocks has a task for each pair of blocks.

@@ -306,3 +306,16 @@ def test_all_stages_keep_the_columns_they_find(spark, tmp_path):
     empty = before.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, "").count() == 0
+
+
+def test_texts_are_not_shuffled_to_drop_near_copies(spark):
+    docs = spark.createDataFrame([(i, "one two three four five six " + "abc"[i % 3]) for i in range(6)], "doc_id long, text string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+        plan = kept._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert {r.doc_id for r in kept.collect()} == {0, 1, 2}
