@@ -154,6 +154,28 @@ def change_instants(stg_changes: DataFrame) -> DataFrame:
             .agg(F.max(owner).alias("owner"), F.max(field == F.lit(LOST_REASON)).alias("lost")))
 
 
+def change_periods(stg_changes: DataFrame, hours: int = STALLED_HOURS) -> DataFrame:
+    """One row for each deal and calendar period of ``hours``: first and last change, latest owner, and whether it was lost.
+
+    No stall begins and ends within a period, so its other changes need not be kept.
+    """
+    field, value, t = F.col("deal_changed_field"), F.col("deal_field_new_value"), F.col("deal_change_ts")
+    period = F.floor((F.unix_date(F.to_date(t)) * 24 + F.hour(t)) / hours)
+    owner = F.when(field == F.lit(USER_ID), F.struct(t.alias("t"), value.isNotNull().alias("nn"), value.alias("v")))
+    return (stg_changes.where(t.isNotNull()).groupBy("deal_id", period.alias("period"))
+            .agg(F.min(t).alias("first"), F.max(t).alias("last"), F.max(owner).alias("owner"), F.max(field == F.lit(LOST_REASON)).alias("lost")))
+
+
+def period_instants(periods: DataFrame) -> DataFrame:
+    """The first and the last change of each of ``change_periods``, which may be given in parts, as ``stalls`` takes them."""
+    whole = periods.groupBy("deal_id", "period").agg(F.min("first").alias("first"), F.max("last").alias("last"),
+                                                     F.max("owner").alias("owner"), F.max("lost").alias("lost"))
+    ends = F.when(F.col("first") < F.col("last"), F.array("first", "last")).otherwise(F.array("last"))
+    at_end = F.col("deal_change_ts") == F.col("last")
+    return (whole.withColumn("deal_change_ts", F.explode(ends))
+            .select("deal_id", "deal_change_ts", F.when(at_end, F.col("owner")).alias("owner"), F.when(at_end, F.col("lost")).alias("lost")))
+
+
 def stalls(instants: DataFrame, hours: int = STALLED_HOURS) -> DataFrame:
     """Stretches of ``hours`` or more without a change of an open deal, from ``change_instants``.
 

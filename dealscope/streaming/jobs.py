@@ -244,20 +244,19 @@ def read_late_owner_alerts(spark: SparkSession, sink_path: str) -> DataFrame:
 
 
 def start_stalled_deals(changes: DataFrame, sink_path: str, checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
-    """Keep each deal's change times with owner and loss as state, and write those that a batch touches.
+    """Keep each deal's first and last change of every period, with owner and loss, as state, and write what a batch touches.
 
-    State is kept by deal and time, so late rows find their place and a busy deal is spread over many tasks.
+    A period is as long as the shortest stall. Late rows find their place, and a busy deal is spread over many tasks.
     """
-    instants = lifecycles.change_instants(staging.stg_deal_changes(changes))
-    writer = (instants.writeStream.outputMode("update").foreachBatch(_per_batch_writer(sink_path))
+    periods = lifecycles.change_periods(staging.stg_deal_changes(changes))
+    writer = (periods.writeStream.outputMode("update").foreachBatch(_per_batch_writer(sink_path))
               .option("checkpointLocation", checkpoint_path))
     return _run(changes.sparkSession, writer, available_now)
 
 
 def read_stalled_deals(spark: SparkSession, sink_path: str) -> DataFrame:
     """All stalls as of the latest change seen so far; those that go on have no ``resumed_at``."""
-    updates = spark.read.parquet(sink_path)
-    return lifecycles.stalls(updates.groupBy("deal_id", "deal_change_ts").agg(F.max("owner").alias("owner"), F.max("lost").alias("lost")))
+    return lifecycles.stalls(lifecycles.period_instants(spark.read.parquet(sink_path)))
 
 
 # ------------------------------------------------------- quality counts

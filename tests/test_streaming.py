@@ -145,6 +145,15 @@ def test_stalls_follow_late_rows_and_restarts(spark, scratch):
         (1, 0, 35, "7"), (1, 35, 70, "8"), (2, 30, 100, None), (2, 100, None, None)]
 
 
+def test_stalls_keep_one_state_row_for_each_period(spark, scratch):
+    start = datetime(2024, 1, 1)
+    times = [start + timedelta(hours=5 * i) for i in range(300)] + [start + timedelta(days=200)]
+    _arrive(spark, "deal_changes", [(1, t, "user_id", str(i)) for i, t in enumerate(times)], scratch + "/in")
+    st.run_to_end(st.start_stalled_deals(st.file_stream(spark, scratch + "/in", "deal_changes"), scratch + "/out", scratch + "/ck"))
+    assert spark.read.parquet(scratch + "/out").count() <= 5
+    assert [tuple(r) for r in st.read_stalled_deals(spark, scratch + "/out").collect()] == [(1, times[-2], times[-1], "299")]
+
+
 STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
