@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from dealscope.functions import strict_int
 from dealscope.operators.ordered import day_bucket
+from dealscope.operators.sizing import in_small_tasks
 from dealscope.plans.models import ADD_TIME, LOST_REASON, STAGE_ID, USER_ID
 
 # Class labels of the overlap audits.
@@ -165,6 +166,8 @@ def stage_regressions(stg_changes: DataFrame) -> DataFrame:
     rows = (stg_changes.where(F.col("deal_changed_field") == F.lit(STAGE_ID))
             .select("deal_id", "deal_change_ts", day_bucket("deal_change_ts").alias("_bucket"),
                     strict_int("deal_field_new_value", "stage").alias("_v")))
+    n_rows = stg_changes.count()
+    rows = in_small_tasks(rows, n_rows, "deal_id", "_bucket")
     order = Window.partitionBy("deal_id", "_bucket").orderBy(F.asc_nulls_last("deal_change_ts"), F.asc_nulls_last("_v"))
     rows = rows.select("deal_id", "_bucket", "_v", F.lag("_v").over(order).alias("_prev"),
                        F.lag(F.lit(1)).over(order).alias("_before"), F.lead(F.lit(1)).over(order).alias("_after"))
@@ -172,6 +175,7 @@ def stage_regressions(stg_changes: DataFrame) -> DataFrame:
         F.count_if(F.col("_v") < F.col("_prev")).alias("_drops"),
         F.max(F.when(F.col("_before").isNull(), F.col("_v"))).alias("_first"),
         F.max(F.when(F.col("_after").isNull(), F.col("_v"))).alias("_last"))
+    days = in_small_tasks(days, n_rows, "deal_id")
     last = F.lag("_last").over(Window.partitionBy("deal_id").orderBy(F.asc_nulls_last("_bucket")))
     drops = F.col("_drops") + F.when(F.col("_first") < last, 1).otherwise(0)
     return (days.withColumn("_drops", drops).groupBy("deal_id").agg(F.sum("_drops").alias("count_violations"))

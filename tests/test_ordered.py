@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import random
+import re
+from datetime import datetime
 
 import pandas as pd
 from pyspark.sql import functions as F
 
+from dealscope.operators import sizing
 from dealscope.operators.ordered import day_bucket, with_neighbor, with_running
+from dealscope.plans import audits
 from tests.helpers import ts
 
 
@@ -88,3 +92,13 @@ def test_running_count_of_distinct_event_times(spark):
     expected = {(k, t, len({tt for kk, tt, vv in data if kk == k and tt <= t and vv is not None and vv % 2 == 1}))
                 for k, t, _ in data}
     assert {(r.k, r.t, r.run) for r in got.collect()} == expected
+
+
+def test_regressions_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10)
+    log = spark.createDataFrame([(i % 7, datetime(2024, 1, 1 + i // 20), "stage_id", str(9 - i // 20 % 3)) for i in range(300)],
+                                "deal_id long, deal_change_ts timestamp_ntz, deal_changed_field string, deal_field_new_value string")
+    found = audits.stage_regressions(log)
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan) == ["30", "30"]
+    assert {tuple(r) for r in found.collect()} == {(deal, 10) for deal in range(7)}
