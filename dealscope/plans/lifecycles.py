@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dealscope.functions import month_text
 from dealscope.operators.ordered import by_key_and_day, day_bucket, latest_by_time, with_neighbor, with_running
+from dealscope.operators.sizing import in_small_tasks
 from dealscope.plans.models import ADD_TIME, LOST_REASON, STAGE_ID, USER_ID
 
 # A deal is active for so many days, counting the day of its change.
@@ -77,15 +78,24 @@ def stage_survival_curves(stg_changes: DataFrame, stages: DataFrame) -> DataFram
 def deal_work_sessions(stg_changes: DataFrame, gap_hours: int = SESSION_GAP_HOURS) -> DataFrame:
     """Bursts of work on a deal: runs of change times, each at most ``gap_hours`` after the one before.
 
-    Several changes at one instant, and rows that were loaded twice, count once.
+    Several changes at one instant, and rows that were loaded twice, count once. Runs within a day are
+    found first, so that a deal with a huge history spreads over many tasks and the days of a deal meet as a few rows.
     """
-    times = _dated(stg_changes).select("deal_id", "deal_change_ts").distinct()
-    times = with_neighbor(times, ["deal_id"], [("deal_change_ts", True)], ["deal_change_ts"], day_bucket("deal_change_ts"), "_previous")
-    goes_on = F.col("deal_change_ts") <= F.col("_previous.deal_change_ts") + F.make_dt_interval(hours=F.lit(gap_hours))
-    begins = F.when(F.coalesce(goes_on, F.lit(False)), None).otherwise(F.col("deal_change_ts"))
-    sessions = with_running(times, ["deal_id"], "deal_change_ts", begins, "max", day_bucket("deal_change_ts"), "started_at")
-    return (sessions.groupBy("deal_id", "started_at").agg(F.max("deal_change_ts").alias("ended_at"), F.count(F.lit(1)).alias("change_times"))
-            .select("deal_id", "started_at", "ended_at", "change_times"))
+    n_rows = stg_changes.count()
+    gap = F.make_dt_interval(hours=F.lit(gap_hours))
+    times = _dated(stg_changes).select("deal_id", day_bucket("deal_change_ts").alias("_day"), "deal_change_ts")
+    times = in_small_tasks(times, n_rows, "deal_id", "_day").distinct()
+    in_day = Window.partitionBy("deal_id", "_day").orderBy("deal_change_ts")
+    apart = F.col("deal_change_ts") > F.lag("deal_change_ts").over(in_day) + gap
+    runs = (times.withColumn("_apart", apart).withColumn("_run", F.count_if("_apart").over(in_day))
+            .groupBy("deal_id", "_day", "_run").agg(F.min("deal_change_ts").alias("_from"), F.max("deal_change_ts").alias("ended_at"),
+                                                    F.count(F.lit(1)).alias("change_times")))
+    runs = in_small_tasks(runs.drop("_day", "_run"), n_rows, "deal_id")
+    of_deal = Window.partitionBy("deal_id").orderBy("_from")
+    goes_on = F.col("_from") <= F.lag("ended_at").over(of_deal) + gap
+    return (runs.withColumn("_begins", F.when(goes_on, None).otherwise(F.col("_from")))
+            .withColumn("started_at", F.max("_begins").over(of_deal))
+            .groupBy("deal_id", "started_at").agg(F.max("ended_at").alias("ended_at"), F.sum("change_times").alias("change_times")))
 
 
 def audit_deal_lifecycles(stg_changes: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dealscope.operators import sizing
 from dealscope.operators.ordered import day_bucket, with_neighbor, with_running
-from dealscope.plans import audits
+from dealscope.plans import audits, lifecycles
 from tests.helpers import ts
 
 
@@ -102,3 +102,11 @@ def test_regressions_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     plan = found._jdf.queryExecution().sparkPlan().toString()
     assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan) == ["30", "30"]
     assert {tuple(r) for r in found.collect()} == {(deal, 10) for deal in range(7)}
+
+
+def test_sessions_run_on_over_midnight_and_break_within_a_day(spark):
+    times = ["2024-01-01 20:00:00", "2024-01-01 20:00:00", "2024-01-02 01:00:00", "2024-01-02 08:00:00", "2024-01-02 14:00:00"]
+    log = spark.createDataFrame([(1, ts(t), "stage_id", "1") for t in times] + [(1, None, "stage_id", "1"), (None, ts(times[0]), "stage_id", "1")],
+                                "deal_id long, deal_change_ts timestamp_ntz, deal_changed_field string, deal_field_new_value string")
+    assert sorted(tuple(r) for r in lifecycles.deal_work_sessions(log, gap_hours=6).collect()) == [
+        (1, ts(times[0]), ts(times[2]), 2), (1, ts(times[3]), ts(times[4]), 2)]

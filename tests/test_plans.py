@@ -47,7 +47,7 @@ def test_per_deal_windows_are_split_by_day(spark, data_dir):
     assert any("_bucket" in line for line in windows)
 
 
-@pytest.mark.parametrize("name, most", [("deal_generations", 4), ("audit_deal_lifecycles", 5)])
+@pytest.mark.parametrize("name, most", [("deal_generations", 4), ("audit_deal_lifecycles", 5), ("deal_work_sessions", 2)])
 def test_lifecycle_reports_shuffle_seldom(spark, scratch, name, most):
     plan = _plan(getattr(q, name)(spark, write_tables(spark, scratch, GOLDEN)))
     assert plan.count("Exchange hashpartitioning") <= most
