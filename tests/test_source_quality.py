@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealscope import queries as q
+from dealscope.operators import sizing
 from dealscope.operators.checks import is_json, not_null, quality_report, relationship
 from dealscope.operators.graph import component_roots
 from dealscope.plans import jobs
 from dealscope.plans.analytics import _distinct_estimate
+from dealscope.plans.profile import profile_columns
 from dealscope.session import path_exists
 from dealscope.sources.tables import read_csv_table
 from tests.fixtures import GOLDEN, write_tables
@@ -94,6 +96,16 @@ def test_profile_of_columns(spark, scratch):
     assert got[("users", "modified")].min_time == ts("2024-01-01 00:00:00")
 
 
+def test_values_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10)
+    table = spark.createDataFrame([(i % 7 or None, "ab" * (i % 3), i % 2 == 0) for i in range(300)], "a long, b string, c boolean")
+    found = profile_columns({"t": table, "empty": table.limit(0)})
+    assert "30), REPARTITION_BY_NUM" in found._jdf.queryExecution().sparkPlan().toString()
+    got = {(r.table_name, r.column_name): tuple(r)[2:9] for r in found.collect()}
+    assert got == {("t", "a"): (300, 43, 6, None, None, 1, 6), ("t", "b"): (300, 0, 3, 0, 4, None, None), ("t", "c"): (300, 0, 2, None, None, None, None),
+                   **{("empty", c): (0, 0, 0, None, None, None, None) for c in "abc"}}
+
+
 def _files(folder: str) -> set[str]:
     return {f"{d}/{f}" for d, _, names in os.walk(folder) for f in names if f.startswith("part-")}
 
