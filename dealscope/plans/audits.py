@@ -128,22 +128,27 @@ def initial_stage_distribution(stg_changes: DataFrame) -> DataFrame:
     """Deals counted by their first logged stage value (as text).
 
     First means earliest time (NULL last), ties to the smallest text (NULL
-    last). Each deal's rows are cut down to the earliest time of each value
-    before the shuffle; texts are compared among those few only.
+    last). The first value of each (deal, day) is found before a deal's days meet.
     """
-    value = F.col("deal_field_new_value")
-    earliest = (stg_changes.where(F.col("deal_changed_field") == F.lit(STAGE_ID))
-                .groupBy("deal_id", value).agg(F.min("deal_change_ts").alias("_t")))
-    order = Window.partitionBy("deal_id").orderBy(F.asc_nulls_last("_t"), F.asc_nulls_last(value))
-    return (earliest.withColumn("_n", F.row_number().over(order)).where(F.col("_n") == 1)
-            .groupBy(value.alias("initial_deal_stage")).agg(F.count(F.lit(1)).alias("cnt")))
+    n_rows = stg_changes.count()
+    order = [F.asc_nulls_last("deal_change_ts"), F.asc_nulls_last("deal_field_new_value")]
+
+    def first(rows: DataFrame, *keys: str) -> DataFrame:
+        rows = in_small_tasks(rows, n_rows, *keys)
+        return rows.withColumn("_n", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col("_n") == 1).drop("_n")
+
+    rows = (stg_changes.where(F.col("deal_changed_field") == F.lit(STAGE_ID))
+            .select("deal_id", "deal_change_ts", "deal_field_new_value", day_bucket("deal_change_ts").alias("_bucket")))
+    return (first(first(rows, "deal_id", "_bucket"), "deal_id")
+            .groupBy(F.col("deal_field_new_value").alias("initial_deal_stage")).agg(F.count(F.lit(1)).alias("cnt")))
 
 
 def last_change_distribution(stg_changes: DataFrame) -> DataFrame:
     """Rows at each deal's latest change time, counted per field (ties and repeats all count)."""
     rows = stg_changes.where(F.col("deal_id").isNotNull() & F.col("deal_change_ts").isNotNull())
     latest = rows.groupBy("deal_id").agg(F.max("deal_change_ts").alias("deal_change_ts"))
-    at_latest = rows.join(latest, ["deal_id", "deal_change_ts"], "left_semi")
+    keys, n_rows = ["deal_id", "deal_change_ts"], stg_changes.count()
+    at_latest = in_small_tasks(rows, n_rows, *keys).join(in_small_tasks(latest, n_rows, *keys), keys, "left_semi")
     return (at_latest.groupBy(F.col("deal_changed_field").alias("last_deal_change_key_field"))
             .agg(F.count(F.lit(1)).alias("cnt_deals")))
 

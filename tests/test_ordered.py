@@ -104,6 +104,15 @@ def test_regressions_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     assert {tuple(r) for r in found.collect()} == {(deal, 10) for deal in range(7)}
 
 
+def test_first_and_last_changes_are_found_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10)
+    log = spark.createDataFrame([(i % 7, datetime(2024, 1, 1 + i // 20), "stage_id", str(9 - i // 20 % 3)) for i in range(300)],
+                                "deal_id long, deal_change_ts timestamp_ntz, deal_changed_field string, deal_field_new_value string")
+    for found, expected in ((audits.initial_stage_distribution(log), ("9", 7)), (audits.last_change_distribution(log), ("stage_id", 20))):
+        assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", found._jdf.queryExecution().sparkPlan().toString()) == ["30", "30"]
+        assert [tuple(r) for r in found.collect()] == [expected]
+
+
 def test_sessions_run_on_over_midnight_and_break_within_a_day(spark):
     times = ["2024-01-01 20:00:00", "2024-01-01 20:00:00", "2024-01-02 01:00:00", "2024-01-02 08:00:00", "2024-01-02 14:00:00"]
     log = spark.createDataFrame([(1, ts(t), "stage_id", "1") for t in times] + [(1, None, "stage_id", "1"), (None, ts(times[0]), "stage_id", "1")],
