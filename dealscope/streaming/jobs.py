@@ -19,6 +19,9 @@ Exactness comes from the state design rather than from arrival order:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -77,6 +80,16 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
 
 # ------------------------------------------------------------- the funnel
 
+def _new_months(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each month once for each task, out of one column of months."""
+    seen: set = set()
+    for batch in batches:
+        new = [m for m in batch.column(0).unique().to_pylist() if m is not None and m not in seen]
+        seen.update(new)
+        if new:
+            yield pa.record_batch([pa.array(new, pa.date32())], ["month"])
+
+
 def funnel_fact_stream(changes: DataFrame, activity: DataFrame, activity_types: DataFrame,
                        stages: DataFrame) -> DataFrame:
     """Distinct funnel facts from both streams, plus one spine row per month seen.
@@ -84,7 +97,8 @@ def funnel_fact_stream(changes: DataFrame, activity: DataFrame, activity_types:
     Fact rows: (month, stage_id, deal_id, part) for stage entries
     (``part`` = stage) and completed calls (``part`` = call). Spine rows:
     (month, NULL, NULL, spine) for the month of every timed row of either
-    stream. Deduplication keeps each fact once per stream lifetime.
+    stream; a task sends each month on once only. Deduplication keeps each
+    fact once per stream lifetime.
     """
     steps = models.funnel_steps(staging.stg_deal_stages(stages))
     s_chg = staging.stg_deal_changes(changes)
@@ -98,13 +112,14 @@ def funnel_fact_stream(changes: DataFrame, activity: DataFrame, activity_types:
     call_facts = (models.completed_calls(enriched, steps)
                   .select(month_text("activity_due_month").alias("month"), "stage_id", "deal_id",
                           F.lit("call").alias("part")))
-    spine = (changes.select(month_text("change_time").alias("month"))
-             .unionByName(activity.select(month_text("due_to").alias("month")))
-             .select("month", F.lit(None).cast("bigint").alias("stage_id"),
+    spine = (changes.select(F.trunc("change_time", "month").alias("month"))
+             .unionByName(activity.select(F.trunc("due_to", "month").alias("month")))
+             .mapInArrow(_new_months, "month date")
+             .select(month_text("month").alias("month"), F.lit(None).cast("bigint").alias("stage_id"),
                      F.lit(None).cast("bigint").alias("deal_id"), F.lit("spine").alias("part")))
     facts = stage_facts.unionByName(call_facts).where(
         F.col("month").isNotNull() & F.col("deal_id").isNotNull())
-    return facts.unionByName(spine.where(F.col("month").isNotNull())).dropDuplicates(
+    return facts.unionByName(spine).dropDuplicates(
         ["month", "stage_id", "deal_id", "part"])
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -178,3 +179,9 @@ def test_ingest_keeps_its_state_on_disk(plain_session, scratch):
         st.run_to_end(query)
     assert "RocksDB" in _state_store(plain_session, scratch + "/ck/log")
     assert STORE not in plain_session.conf.getAll
+
+
+def test_a_task_sends_each_month_on_once():
+    batches = [pa.record_batch([pa.array([date(2024, m, 1) if m else None for m in months], pa.date32())], ["month"])
+               for months in ([1, 1, None, 2], [2, 1], [], [2, 3, 3])]
+    assert [b.column(0).to_pylist() for b in st._new_months(iter(batches))] == [[date(2024, 1, 1), date(2024, 2, 1)], [date(2024, 3, 1)]]
