@@ -328,6 +328,9 @@ def read_quality_counts(spark: SparkSession, sink_root: str) -> DataFrame:
 
 # ------------------------------------------------ windowed stage entries
 
+DEAL_SETS = 256  # sets that the deals of a month and stage are dealt into
+
+
 def start_stage_entries_windowed(changes: DataFrame, stages: DataFrame, sink_path: str, checkpoint_path: str,
                                  lateness_days: int = 0, available_now: bool = True) -> StreamingQuery:
     """Distinct deals entering each stage per month, emitted once per month when it closes.
@@ -335,7 +338,9 @@ def start_stage_entries_windowed(changes: DataFrame, stages: DataFrame, sink_pat
     The watermark runs on the month start, delayed by 31 days plus the
     allowed lateness, so a month closes after the data has moved past its
     end; rows for a closed month arrive too late and are dropped, which
-    bounds the state to the open months.
+    bounds the state to the open months. A state row holds a set of deals,
+    as a row for each deal costs far more time in a large log. All sets of a
+    month close in one batch, which adds up their sizes.
     """
     steps = models.funnel_steps(staging.stg_deal_stages(stages))
     rows = changes.where((F.col("changed_field_key") == F.lit(STAGE_ID)) & F.col("deal_id").isNotNull()
@@ -343,13 +348,18 @@ def start_stage_entries_windowed(changes: DataFrame, stages: DataFrame, sink_pat
     rows = rows.join(steps.select("stage_fk", "stage_id", "stage_kpi_name"),
                      rows["new_value"] == steps["stage_fk"], "inner")
     delay = f"{31 + lateness_days} days"
-    windowed = (rows.withColumn("month_start", month_start("change_time").cast("timestamp"))
-                .withWatermark("month_start", delay)
-                .dropDuplicates(["month_start", "stage_id", "deal_id"])
-                .groupBy("month_start", "stage_id", "stage_kpi_name")
-                .agg(F.count(F.lit(1)).alias("cnt_deals")))
-    writer = (windowed.writeStream.format("parquet").option("path", sink_path)
-              .option("checkpointLocation", checkpoint_path).outputMode("append"))
+    entry = ["month_start", "stage_id", "stage_kpi_name"]
+    sets = (rows.withColumn("month_start", month_start("change_time").cast("timestamp"))
+            .withWatermark("month_start", delay)
+            .groupBy(*entry, F.pmod(F.xxhash64("deal_id"), F.lit(DEAL_SETS)).alias("deal_set"))
+            .agg(F.size(F.collect_set("deal_id")).alias("deals")))
+    write = _per_batch_writer(sink_path)
+
+    def write_closed(batch: DataFrame, batch_id: int) -> None:
+        write(batch.groupBy(*entry).agg(F.sum("deals").alias("cnt_deals")), batch_id)
+
+    writer = (sets.writeStream.outputMode("append").foreachBatch(write_closed)
+              .option("checkpointLocation", checkpoint_path))
     return _run(changes.sparkSession, writer, available_now)
 
 

@@ -124,6 +124,19 @@ def test_windowed_entries_drop_rows_of_closed_months(spark, scratch):
     assert got == {"2024-01": 2, "2024-06": 3}
 
 
+def test_windowed_entries_keep_deals_in_sets(spark, scratch):
+    src = write_tables(spark, scratch + "/src", GOLDEN)
+    enter = lambda deal, month: (deal, datetime(2024, month, 5), "stage_id", "1")
+    # The second arrival repeats half of the first one's deals; the last one closes January.
+    for part in ([enter(d, 1) for d in range(2000)], [enter(d, 1) for d in range(1000, 3000)], [enter(1, 6)]):
+        _arrive(spark, "deal_changes", part, scratch + "/in")
+    changes = st.file_stream(spark, scratch + "/in", "deal_changes", 1)
+    query = st.run_to_end(st.start_stage_entries_windowed(changes, q._t(spark, src).stages, scratch + "/out", scratch + "/ck"))
+    got = [(r.dt_month_string, r.cnt_deals) for r in st.read_stage_entries_windowed(spark, scratch + "/out").collect()]
+    assert ("2024-01", 3000) in got and len(got) == len(dict(got))
+    assert max(o["numRowsUpdated"] for p in query.recentProgress for o in p["stateOperators"]) <= 256
+
+
 def test_stalls_follow_late_rows_and_restarts(spark, scratch):
     def change(day, field="status", value="x", deal=1):
         return deal, datetime(2024, 1, 1) + timedelta(days=day), field, value
